@@ -162,7 +162,11 @@ def extract_search(line: Column, field: str) -> Column:
 
 def is_six_field_line(line: Column) -> Column:
     """Exactly six tab pieces: 1-2 digit day first and a 4-digit year third."""
-    parts = split_tabs(line)
+    return six_field_pieces(split_tabs(line))
+
+
+def six_field_pieces(parts: Column) -> Column:
+    """``is_six_field_line`` on a line already split at tabs."""
     return F.coalesce(
         (F.size(parts) == 6)
         & F.get(parts, 0).rlike(r"^[0-9]{1,2}\z")

@@ -22,42 +22,50 @@ EVENT_TIME_PATTERN = (
 )
 
 
-# The payload as read: the response time stays a variant so that its JSON type
-# can be checked, and one column catches text the JSON reader cannot parse.
+# The payload read twice by the JSON reader: the text fields with a column that
+# catches text it cannot parse, and the response time alone as a number (a JSON
+# string or boolean there gives NULL without spoiling the other fields).
 _CORRUPT = "_unparsed"
-_DECODE_DDL = (
-    "timestamp STRING, service STRING, endpoint STRING, category STRING, "
-    f"response_time VARIANT, {_CORRUPT} STRING"
+_TEXT_FIELDS_DDL = (
+    f"timestamp STRING, service STRING, endpoint STRING, category STRING, {_CORRUPT} STRING"
 )
-# Text that starts and ends as one object, JSON white space around it allowed.
-_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+_NUMBER_DDL = "response_time DOUBLE"
+_JSON_SPACE = " \t\n\r"
 
 
-def decode_request(text: Column) -> Column:
-    """Struct of the five request fields from JSON text.
+def request_parts(text: Column) -> Column:
+    """Raw decoding of a request payload, to be finished by ``finish_request``.
 
-    Unknown keys are ignored and missing keys are NULL. A text field holding a
-    non-string JSON value keeps that value's JSON text; a response time that is
-    not a JSON number is NULL. Anything that is not one JSON object (malformed,
-    truncated, an array, trailing text) gives NULL in every field.
+    A struct of the text fields, the numeric response time and ``whole``: true
+    when the text is one complete JSON object (the reader accepted it and,
+    white space aside, it starts with ``{`` and ends with ``}``).
     """
-    parsed = F.from_json(
-        text, _DECODE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    fields = F.from_json(
+        text, _TEXT_FIELDS_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    rt = parsed["response_time"]
-    is_number = F.schema_of_variant(rt).rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    fields = [parsed[f].alias(f) for f in REQUEST_FIELDS[:4]]
-    fields.append(F.when(is_number, F.try_variant_get(rt, "$", "double")).alias("response_time"))
-    return F.when(is_json_object(text, parsed), F.struct(*fields))
-
-
-def is_json_object(text: Column, parsed: Column | None = None) -> Column:
-    """True when the text is one complete JSON object; never NULL."""
-    if parsed is None:
-        parsed = F.from_json(
-            text, _DECODE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-        )
-    return F.coalesce(parsed[_CORRUPT].isNull() & text.rlike(_OBJECT_SHAPE), F.lit(False))
+    number = F.from_json(text, _NUMBER_DDL)["response_time"]
+    shape = F.btrim(text, F.lit(_JSON_SPACE))
+    whole = F.coalesce(
+        fields[_CORRUPT].isNull() & shape.startswith("{") & shape.endswith("}"), F.lit(False)
+    )
+    return F.struct(
+        *[fields[f].alias(f) for f in REQUEST_FIELDS[:4]],
+        number.alias("response_time"),
+        whole.alias("whole"),
+    )
+
+
+def finish_request(parts: Column) -> list[Column]:
+    """The five request fields from ``request_parts``; NULL unless the text was one object.
+
+    Non-finite numbers (NaN, infinities) are not response times and give NULL.
+    """
+    whole = parts["whole"]
+    rt = parts["response_time"]
+    finite = ~F.isnan(rt) & (F.abs(rt) < F.lit(float("inf")))
+    cols = [F.when(whole, parts[f]).alias(f) for f in REQUEST_FIELDS[:4]]
+    cols.append(F.when(whole & finite, rt).alias("response_time"))
+    return cols
 
 
 def parse_event_time(ts: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
+from logweave.operators.logs import split_once
 from logweave.session import checkpoint_root
 
 
@@ -16,7 +17,7 @@ def auth_events(records: DataFrame, year: int | None = None) -> DataFrame:
     ``event_time`` is included when ``year`` is given. Lines whose code and
     content do not both fit one of the two kinds give no row.
     """
-    parts = L.split_tabs(L.decode_utf8(F.col("value")))
+    parts = F.col("pieces")
     content = F.get(parts, 7)
     code = F.get(parts, 8)
     is_sign_in = F.coalesce((code == L.SIGN_IN_CODE) & content.rlike(L.SIGN_IN_PATTERN), F.lit(False))
@@ -37,9 +38,11 @@ def auth_events(records: DataFrame, year: int | None = None) -> DataFrame:
     ]
     if year is not None:
         cols.append(L.event_time(F.get(parts, 1), F.get(parts, 2), F.get(parts, 3), year).alias("event_time"))
-    return records.select(
-        "partition", "offset", "timestamp", *cols
-    ).where(F.col("kind").isNotNull())
+    return (
+        split_once(records, ("partition", "offset", "timestamp"))
+        .select("partition", "offset", "timestamp", *cols)
+        .where(F.col("kind").isNotNull())
+    )
 
 
 def sessionize(

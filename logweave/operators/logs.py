@@ -17,6 +17,21 @@ from logweave.functions import logline as L
 PROVENANCE = ("kafka_timestamp", "partition", "offset")
 
 
+def split_once(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records with their decoded ``line`` and its tab ``pieces``, split once.
+
+    The split sits behind a one-row generator, so filters on values derived
+    from the pieces are not pushed below it with the split copied into them.
+    """
+    line = L.decode_utf8(F.col("value"))
+    both = F.struct(line.alias("line"), L.split_tabs(line).alias("pieces"))
+    return records.select(*keep, F.inline(F.array(both)))
+
+
+def _piece(i: int) -> Column:
+    return F.get(F.col("pieces"), i)
+
+
 def processing_stamp(processed_at: Column | None = None) -> Column:
     """Processing time: one value per query (batch) or per micro-batch (stream)."""
     return (processed_at if processed_at is not None else F.current_timestamp()).alias(
@@ -63,9 +78,8 @@ def classify_records(
 
 def assemble_timestamps(records: DataFrame, year: int) -> DataFrame:
     """Month, date and time fields with the event time they name in ``year``."""
-    parts = L.split_tabs(L.decode_utf8(F.col("value")))
-    month, day, time = (F.get(parts, i) for i in (1, 2, 3))
-    return records.select(
+    month, day, time = (_piece(i) for i in (1, 2, 3))
+    return split_once(records).select(
         month.alias("month"),
         day.alias("date"),
         time.alias("time"),
@@ -112,27 +126,26 @@ def filter_parsed(extracted: DataFrame) -> DataFrame:
 
 def parse_six_field_lines(records: DataFrame) -> DataFrame:
     """Typed records from lines in the day, month, year, level, service, message layout."""
-    line = L.decode_utf8(F.col("value"))
-    six = records.select(
-        F.col("timestamp").alias("kafka_timestamp"), "partition", "offset", line.alias("line")
-    ).where(L.is_six_field_line(F.col("line")))
-    parts = L.split_tabs(F.col("line"))
-    day = F.get(parts, 0).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    month = F.get(parts, 1)
+    six = split_once(records, ("timestamp", "partition", "offset")).where(
+        L.six_field_pieces(F.col("pieces"))
+    )
+    day = _piece(0).try_cast("int")
+    year = _piece(2).try_cast("int")
+    month = _piece(1)
+    midnight = F.try_make_timestamp(
+        year, L.month_number(month), day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
     return six.select(
-        "kafka_timestamp",
+        F.col("timestamp").alias("kafka_timestamp"),
         "partition",
         "offset",
         day.alias("day"),
         month.alias("month"),
         year.alias("year"),
-        F.get(parts, 3).alias("level"),
-        F.get(parts, 4).alias("service"),
-        F.get(parts, 5).alias("message"),
-        F.to_date(
-            F.try_make_timestamp(year, L.month_number(month), day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-        ).alias("event_date"),
+        _piece(3).alias("level"),
+        _piece(4).alias("service"),
+        _piece(5).alias("message"),
+        F.to_date(midnight).alias("event_date"),
     )
 
 
@@ -143,8 +156,7 @@ def infer_event_year(records: DataFrame) -> DataFrame:
     closest to the arrival time wins, the earlier one on a tie. Each row is
     resolved on its own, so this never shuffles.
     """
-    parts = L.split_tabs(L.decode_utf8(F.col("value")))
-    month, day, time = (F.get(parts, i) for i in (1, 2, 3))
+    month, day, time = (_piece(i) for i in (1, 2, 3))
     arrival = F.col("timestamp")
     year = F.year(arrival)
     candidates = F.array(
@@ -159,7 +171,7 @@ def infer_event_year(records: DataFrame) -> DataFrame:
     )
     valid = F.filter(candidates, lambda c: c["ts"].isNotNull())
     best = F.array_min(valid)  # smallest gap first; ties go to the earlier time
-    return records.select(
+    return split_once(records, ("partition", "offset", "timestamp")).select(
         "partition",
         "offset",
         arrival.alias("kafka_timestamp"),
@@ -177,24 +189,22 @@ REJECT_REASONS = ("null_value", "too_few_fields", "bad_line_id", "bad_pid", "bad
 
 def check_records(records: DataFrame, year: int) -> DataFrame:
     """Every record with its typed fields and the first failed check (NULL when clean)."""
-    line = L.decode_utf8(F.col("value"))
-    parts = L.split_tabs(line)
-    field = {name: F.get(parts, i) for i, name in enumerate(L.LOG_FIELDS)}
+    field = {name: _piece(i) for i, name in enumerate(L.LOG_FIELDS)}
     line_id = L.digits_fit(field["line_id"], "bigint")
     pid = L.digits_fit(field["pid"], "int")
     ts = L.event_time(field["month"], field["date"], field["time"], year)
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.size(parts) < 10, "too_few_fields")
+        .when(F.size("pieces") < 10, "too_few_fields")
         .when(line_id.isNull(), "bad_line_id")
         .when(pid.isNull(), "bad_pid")
         .when(ts.isNull(), "bad_time")
     )
-    return records.select(
+    return split_once(records, ("partition", "offset", "timestamp", "value")).select(
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
-        line.alias("line"),
+        "line",
         line_id.alias("line_id"),
         ts.alias("event_time"),
         field["level"].alias("level"),
@@ -230,16 +240,15 @@ def logs_to_request_events(records: DataFrame, year: int) -> DataFrame:
     response time come from ``request <METHOD> <path> took <n> ms`` contents
     and are NULL on every other line.
     """
-    parts = L.split_tabs(L.decode_utf8(F.col("value")))
-    month, day, time = (F.get(parts, i) for i in (1, 2, 3))
-    content = F.get(parts, 7)
+    month, day, time = (_piece(i) for i in (1, 2, 3))
+    content = _piece(7)
     ts = L.event_time(month, day, time, year)
     is_request = F.coalesce(content.rlike(L.REQUEST_CONTENT_PATTERN), F.lit(False))
-    return records.select(
+    return split_once(records).select(
         F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-        F.get(parts, 5).alias("service"),
+        _piece(5).alias("service"),
         F.when(is_request, F.regexp_extract(content, L.REQUEST_CONTENT_PATTERN, 2)).alias("endpoint"),
-        L.severity(F.get(parts, 8)).alias("category"),
+        L.severity(_piece(8)).alias("category"),
         F.when(is_request, F.regexp_extract(content, L.REQUEST_CONTENT_PATTERN, 3))
         .try_cast("double")
         .alias("response_time"),
@@ -256,14 +265,13 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def layout_of(records: DataFrame) -> Column:
+def layout_of(pieces: Column, line: Column, value: Column) -> Column:
     """The first recognised layout of a record's line."""
-    line = L.decode_utf8(F.col("value"))
-    n = L.piece_count(line)
+    n = F.size(pieces)
     return (
-        F.when(F.col("value").isNull(), "null")
+        F.when(value.isNull(), "null")
         .when(n >= 10, "ten_field")
-        .when(L.is_six_field_line(line), "six_field")
+        .when(L.six_field_pieces(pieces), "six_field")
         .when(L.syslog_matches(line), "syslog")
         .when(n >= 2, "partial")
         .otherwise("other")
@@ -273,8 +281,10 @@ def layout_of(records: DataFrame) -> Column:
 def parse_quality_report(records: DataFrame) -> DataFrame:
     """Records per arrival day and recognised layout, with each layout's share."""
     counted = (
-        records.select(
-            F.to_date(F.col("timestamp")).alias("arrival_date"), layout_of(records).alias("layout")
+        split_once(records, ("timestamp", "value"))
+        .select(
+            F.to_date(F.col("timestamp")).alias("arrival_date"),
+            layout_of(F.col("pieces"), F.col("line"), F.col("value")).alias("layout"),
         )
         .groupBy("arrival_date", "layout")
         .agg(F.count(F.lit(1)).alias("records"))

@@ -12,6 +12,18 @@ from logweave.operators.ordered import exclusive_running_max
 REQUEST_EVENT_COLUMNS = ("timestamp", "service", "endpoint", "category", "response_time", "event_time")
 
 
+def _parsed_once(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Parses each payload once, behind a one-row generator.
+
+    Later filters on decoded fields (for example ``event_time IS NOT NULL``)
+    would otherwise be pushed below the projection with the JSON parse copied
+    into them; a filter cannot move below a generator that produces the
+    columns it reads, so every payload is parsed exactly once.
+    """
+    parts = R.request_parts(L.decode_utf8(F.col("value")))
+    return messages.select(*keep, F.inline(F.array(F.struct(parts.alias("_parts")))))
+
+
 def decode_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Request events from topic records: the five payload fields and ``event_time``.
 
@@ -19,10 +31,7 @@ def decode_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     NULL fields. ``keep`` names record columns to carry along (for example the
     topic position).
     """
-    data = R.decode_request(L.decode_utf8(F.col("value")))
-    decoded = messages.select(*keep, data.alias("data")).select(
-        *keep, *[F.col("data")[f].alias(f) for f in R.REQUEST_FIELDS]
-    )
+    decoded = _parsed_once(messages, keep).select(*keep, *R.finish_request(F.col("_parts")))
     return decoded.withColumn("event_time", R.parse_event_time(F.col("timestamp")))
 
 
@@ -39,17 +48,15 @@ def validate_requests(messages: DataFrame) -> DataFrame:
     The checks run on the decoded fields in one projection; nothing is trimmed
     or case-folded, and every delivery is checked on its own.
     """
-    text = L.decode_utf8(F.col("value"))
-    checked = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("kafka_timestamp"),
-        R.is_json_object(text).alias("is_object"),
-        R.decode_request(text).alias("data"),
-    ).select(
-        "partition", "offset", "kafka_timestamp", "is_object",
-        *[F.col("data")[f].alias(f) for f in R.REQUEST_FIELDS],
-    ).withColumn("event_time", R.parse_event_time(F.col("timestamp")))
+    positioned = messages.select(
+        "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), "value"
+    )
+    keep = ("partition", "offset", "kafka_timestamp")
+    checked = (
+        _parsed_once(positioned, keep)
+        .select(*keep, F.col("_parts.whole").alias("is_object"), *R.finish_request(F.col("_parts")))
+        .withColumn("event_time", R.parse_event_time(F.col("timestamp")))
+    )
     reason = (
         F.when(~F.col("is_object"), "not_json")
         .when(F.col("timestamp").isNull(), "no_time")

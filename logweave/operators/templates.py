@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
+from logweave.operators.logs import split_once
 
 
 def typed_lines(records: DataFrame, year: int) -> DataFrame:
     """Ten-field lines with an event time; other lines are left out."""
-    parts = L.split_tabs(L.decode_utf8(F.col("value")))
-    field = {name: F.get(parts, i) for i, name in enumerate(L.LOG_FIELDS)}
+    field = {name: F.get(F.col("pieces"), i) for i, name in enumerate(L.LOG_FIELDS)}
     ts = L.event_time(field["month"], field["date"], field["time"], year)
     return (
-        records.select(
-            F.size(parts).alias("_pieces"),
+        split_once(records).select(
+            F.size("pieces").alias("_pieces"),
             ts.alias("event_time"),
             *[field[n].alias(n) for n in ("level", "component", "content", "event_id", "template")],
         )

@@ -45,7 +45,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch scan of one input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Gives a scan at least one partition per core.
+
+    Large inputs already split into many file partitions and are returned
+    unchanged. A small input held in fewer splits than the cluster has cores
+    (one file of one row group is read by one task) is dealt round-robin over
+    the cores, so the parsing that follows runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
