@@ -267,6 +267,17 @@ def incident_alert_precision(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.alert_precision(T.read_incidents(session.prepare(spark), base_dir), alerts)
 
 
+def incident_prediction(
+    spark: SparkSession, base_dir: str, train_before: str = "2026-03-23 00:00:00"
+) -> DataFrame:
+    """Per-minute incident scores from a model trained on the minutes before ``train_before``."""
+    from logweave.operators.prediction import predict_incidents
+
+    return predict_incidents(
+        _events(spark, base_dir), T.read_incidents(session.prepare(spark), base_dir), train_before
+    )
+
+
 # --- metric archive and host files ---------------------------------------------------
 
 def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
