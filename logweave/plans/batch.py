@@ -136,6 +136,17 @@ def level_counts_by_service(spark: SparkSession, base_dir: str, year: int = LOG_
     return TP.level_counts(TP.typed_lines(_logs(spark, base_dir), year))
 
 
+def template_mining(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw line assigned to a learned message template."""
+    return TP.assign_templates(_logs(spark, base_dir))
+
+
+def template_count_anomalies(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Hourly template count vectors scored for anomalies."""
+    lines = TP.typed_lines(_logs(spark, base_dir), year)
+    return TP.count_vector_anomalies(TP.template_window_counts(lines))
+
+
 # --- authentication lines ----------------------------------------------------
 
 def user_login_sessions(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
