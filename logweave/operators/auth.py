@@ -69,14 +69,17 @@ def sessionize(
     def breaks(gap: Column) -> Column:
         return gap >= gap_us if split_at_gap_equal else gap > gap_us
 
-    chunked = events.withColumn(
-        "_chunk", F.floor(F.unix_micros(ts) / F.lit(chunk_seconds * 1_000_000))
+    chunked = events.withColumn("_us", F.unix_micros(ts)).withColumn(
+        "_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000))
     )
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(ts)
-    prev = F.lag(F.unix_micros(ts)).over(in_chunk)
-    starts = F.when(prev.isNull() | breaks(F.unix_micros(ts) - prev), 1).otherwise(0)
-    fragged = chunked.withColumn("_new", starts).withColumn(
-        "_frag", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    # An event opens a fragment when no earlier event of its key and chunk lies
+    # within the gap. Range frames treat events at the same instant alike, so
+    # ties (repeated deliveries) never split or reorder a session.
+    reach = gap_us - 1 if split_at_gap_equal else gap_us
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
+    recent = F.max("_us").over(in_chunk.rangeBetween(-reach, -1))
+    fragged = chunked.withColumn("_new", F.when(recent.isNull(), 1).otherwise(0)).withColumn(
+        "_frag", F.sum("_new").over(in_chunk.rangeBetween(Window.unboundedPreceding, 0))
     )
     fragments = fragged.groupBy(key, "_chunk", "_frag").agg(
         F.min(ts).alias("_fstart"), F.max(ts).alias("_fend")
@@ -88,7 +91,7 @@ def sessionize(
         "session_start",
         F.last("_open", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, 0)),
     ).select(key, "_chunk", "_frag", "session_start")
-    return fragged.join(stitched, [key, "_chunk", "_frag"]).drop("_chunk", "_frag", "_new")
+    return fragged.join(stitched, [key, "_chunk", "_frag"]).drop("_chunk", "_frag", "_new", "_us")
 
 
 def login_sessions(auth: DataFrame, gap_minutes: int = 30) -> DataFrame:

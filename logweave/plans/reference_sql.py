@@ -206,3 +206,364 @@ WITH newest AS (SELECT host, path, max(mtime) AS mtime FROM log_file_lines GROUP
 SELECT DISTINCT l.host, l.path, timezone('UTC', l.mtime) AS mtime, l.line_no, l.line
 FROM log_file_lines l JOIN newest n ON l.host = n.host AND l.path = n.path AND l.mtime = n.mtime
 """
+
+# Raw log lines split at tabs. A payload that is not valid UTF-8 decodes to
+# NULL here; such lines never carry a valid event time or line id, so they
+# drop out of every statement below exactly as they do in the jobs.
+_LOG_PIECES = r"""
+raw AS (
+    SELECT "partition", "offset", "timestamp" AS arrival, value, TRY(decode(value)) AS line
+    FROM log_records
+),
+pieces AS (
+    SELECT *, CASE WHEN line IS NOT NULL THEN string_split(line, chr(9)) END AS p FROM raw
+),
+fields AS (
+    SELECT *, len(p) AS n, p[1] AS line_id, p[2] AS month, p[3] AS day, p[4] AS clock,
+           p[5] AS level, p[6] AS component, p[7] AS pid, p[8] AS content, p[9] AS event_id,
+           p[10] AS template
+    FROM pieces
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(day, '[0-9]{1,2}')
+              AND regexp_full_match(clock, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+              AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                lower(month)) IS NOT NULL
+              AND TRY_CAST(split_part(clock, ':', 1) AS INTEGER) <= 23
+              AND TRY_CAST(split_part(clock, ':', 2) AS INTEGER) <= 59
+              AND TRY_CAST(split_part(clock, ':', 3) AS INTEGER) <= 59
+             THEN TRY(make_timestamp(2026,
+                    list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                                  lower(month)),
+                    TRY_CAST(day AS INTEGER), TRY_CAST(split_part(clock, ':', 1) AS INTEGER),
+                    TRY_CAST(split_part(clock, ':', 2) AS INTEGER), TRY_CAST(split_part(clock, ':', 3) AS INTEGER)))
+        END AS event_time
+    FROM fields
+)"""
+
+# Severity band of a status code text (surrounding characters up to U+0020 removed).
+_SEVERITY = r"""
+    CASE WHEN regexp_full_match(regexp_replace(event_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+')
+         THEN CASE
+            WHEN TRY_CAST(regexp_replace(event_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) BETWEEN 200 AND 299 THEN 'INFO'
+            WHEN TRY_CAST(regexp_replace(event_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) BETWEEN 300 AND 399 THEN 'WARN'
+            WHEN TRY_CAST(regexp_replace(event_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) BETWEEN 400 AND 499 THEN 'ERROR'
+            WHEN TRY_CAST(regexp_replace(event_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) BETWEEN 500 AND 599 THEN 'CRITICAL'
+            ELSE 'UNKNOWN' END
+         ELSE 'UNKNOWN' END"""
+
+TEMPLATE_FREQUENCY_SQL = f"""
+WITH {_LOG_PIECES}
+SELECT CAST(event_time AS DATE) AS event_date, component, event_id, template,
+       CAST(count(*) AS BIGINT) AS lines, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM timed WHERE n >= 10 AND event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+LEVEL_COUNTS_SQL = f"""
+WITH {_LOG_PIECES}
+SELECT date_trunc('hour', event_time) AS hour_start, component, upper(level) AS level,
+       CAST(count(*) AS BIGINT) AS lines
+FROM timed WHERE n >= 10 AND event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+CLEAN_LOG_ROWS_SQL = f"""
+WITH {_LOG_PIECES}
+SELECT "partition", "offset", timezone('UTC', arrival) AS kafka_timestamp,
+       TRY_CAST(line_id AS BIGINT) AS line_id, event_time, level, component, TRY_CAST(pid AS INTEGER) AS pid,
+       content, event_id, template, {_SEVERITY} AS error_category
+FROM timed
+WHERE value IS NOT NULL AND n >= 10
+  AND regexp_full_match(line_id, '[0-9]+') AND TRY_CAST(line_id AS BIGINT) IS NOT NULL
+  AND regexp_full_match(pid, '[0-9]+') AND TRY_CAST(pid AS INTEGER) IS NOT NULL
+  AND event_time IS NOT NULL
+"""
+
+# Auth lines: sign-ins and failed password checks with user and address.
+_AUTH = r"""
+auth AS (
+    SELECT "partition", "offset", component, event_time,
+        CASE WHEN event_id = 'E301' THEN 'sign_in' ELSE 'failure' END AS kind,
+        CASE WHEN event_id = 'E301'
+             THEN regexp_extract(content, '(?s)^user (.*) signed in from (.*)$', 1)
+             ELSE regexp_extract(content, '(?s)^password check failed for (.*) from (.*)$', 1) END AS "user",
+        CASE WHEN event_id = 'E301'
+             THEN regexp_extract(content, '(?s)^user (.*) signed in from (.*)$', 2)
+             ELSE regexp_extract(content, '(?s)^password check failed for (.*) from (.*)$', 2) END AS address
+    FROM timed
+    WHERE (event_id = 'E301' AND regexp_full_match(content, '(?s)user .* signed in from .*'))
+       OR (event_id = 'E302' AND regexp_full_match(content, '(?s)password check failed for .* from .*'))
+)"""
+
+USER_LOGIN_SESSIONS_SQL = f"""
+WITH {_LOG_PIECES}, {_AUTH},
+gaps AS (
+    SELECT *, CASE WHEN max(epoch_us(event_time)) OVER (PARTITION BY "user" ORDER BY epoch_us(event_time)
+                        RANGE BETWEEN 1799999999 PRECEDING AND 1 PRECEDING) IS NULL
+                   THEN 1 ELSE 0 END AS new_session
+    FROM auth WHERE event_time IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY "user" ORDER BY epoch_us(event_time)
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+    FROM gaps
+)
+SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end,
+       CAST(count(*) FILTER (WHERE kind = 'sign_in') AS BIGINT) AS sign_ins,
+       CAST(count(*) FILTER (WHERE kind = 'failure') AS BIGINT) AS failures,
+       CAST(count(DISTINCT address) AS BIGINT) AS addresses
+FROM numbered GROUP BY "user", sid
+"""
+
+AUTH_FAILURE_BURSTS_SQL = f"""
+WITH {_LOG_PIECES}, {_AUTH},
+failures AS (
+    SELECT DISTINCT "partition", "offset", address, "user", event_time
+    FROM auth WHERE kind = 'failure' AND event_time IS NOT NULL
+),
+gaps AS (
+    SELECT *, CASE WHEN max(epoch_us(event_time)) OVER (PARTITION BY address ORDER BY epoch_us(event_time)
+                        RANGE BETWEEN 600000000 PRECEDING AND 1 PRECEDING) IS NULL
+                   THEN 1 ELSE 0 END AS new_run
+    FROM failures
+),
+numbered AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY address ORDER BY epoch_us(event_time)
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rid
+    FROM gaps
+)
+SELECT address, min(event_time) AS burst_start, max(event_time) AS burst_end,
+       CAST(count(*) AS BIGINT) AS failures, CAST(count(DISTINCT "user") AS BIGINT) AS users
+FROM numbered GROUP BY address, rid HAVING count(*) >= 5
+"""
+
+SLOWEST_REQUESTS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+positions AS (SELECT DISTINCT ON ("partition", "offset") * FROM events),
+ranked AS (
+    SELECT CAST(event_time AS DATE) AS event_date, service, response_time, endpoint, "partition", "offset",
+           CAST(row_number() OVER (PARTITION BY CAST(event_time AS DATE), service
+               ORDER BY response_time DESC, "partition", "offset") AS INTEGER) AS rank
+    FROM positions
+    WHERE event_time IS NOT NULL AND service IS NOT NULL AND response_time IS NOT NULL
+)
+SELECT event_date, service, rank, response_time, endpoint, "partition", "offset" FROM ranked WHERE rank <= 10
+"""
+
+_SPIKES = r"""
+per_minute AS (
+    SELECT service, CAST(floor(epoch_us(event_time) / 60000000) AS BIGINT) AS minute,
+           count(*) FILTER (WHERE category = 'CRITICAL') AS errors
+    FROM events WHERE event_time IS NOT NULL AND service IS NOT NULL GROUP BY ALL
+),
+based AS (
+    SELECT *,
+        coalesce(sum(errors) OVER w, 0) AS s, coalesce(sum(errors * errors) OVER w, 0) AS s2
+    FROM per_minute
+    WINDOW w AS (PARTITION BY service ORDER BY minute RANGE BETWEEN 60 PRECEDING AND 1 PRECEDING)
+),
+spikes AS (
+    SELECT make_timestamp(minute * 60000000) AS window_start, service, CAST(errors AS BIGINT) AS errors,
+           s / 60.0 AS baseline_mean, sqrt(greatest((s2 * 60.0 - s * s) / 3600.0, 0.0)) AS baseline_std
+    FROM based
+    WHERE errors >= 3 AND errors > s / 60.0 + 3 * sqrt(greatest((s2 * 60.0 - s * s) / 3600.0, 0.0))
+)"""
+
+ERROR_SPIKES_SQL = f"""
+WITH {_REQUEST_EVENTS}, {_SPIKES}
+SELECT * FROM spikes
+"""
+
+INCIDENT_ALERT_PRECISION_SQL = f"""
+WITH {_REQUEST_EVENTS}, {_SPIKES},
+inc AS (SELECT incident_id, service, timezone('UTC', opened_at) AS opened_at,
+               timezone('UTC', resolved_at) AS resolved_at FROM incidents WHERE service IS NOT NULL),
+pairs AS (
+    SELECT s.service, s.window_start, i.incident_id FROM spikes s JOIN inc i
+      ON s.service = i.service AND s.window_start >= i.opened_at
+     AND (i.resolved_at IS NULL OR s.window_start < i.resolved_at)
+),
+services AS (SELECT service FROM spikes UNION SELECT service FROM inc)
+SELECT v.service,
+       CAST((SELECT count(*) FROM spikes s WHERE s.service = v.service) AS BIGINT) AS alerts,
+       CAST((SELECT count(DISTINCT window_start) FROM pairs p WHERE p.service = v.service) AS BIGINT) AS true_alerts,
+       CAST((SELECT count(*) FROM inc i WHERE i.service = v.service) AS BIGINT) AS incidents,
+       CAST((SELECT count(DISTINCT incident_id) FROM pairs p WHERE p.service = v.service) AS BIGINT) AS detected,
+       CASE WHEN (SELECT count(*) FROM spikes s WHERE s.service = v.service) > 0
+            THEN (SELECT count(DISTINCT window_start) FROM pairs p WHERE p.service = v.service)
+                 / (SELECT count(*) FROM spikes s WHERE s.service = v.service) END AS precision,
+       CASE WHEN (SELECT count(*) FROM inc i WHERE i.service = v.service) > 0
+            THEN (SELECT count(DISTINCT incident_id) FROM pairs p WHERE p.service = v.service)
+                 / (SELECT count(*) FROM inc i WHERE i.service = v.service) END AS recall
+FROM services v
+"""
+
+INCIDENT_IMPACT_SQL = f"""
+WITH {_REQUEST_EVENTS},
+ev AS (SELECT * FROM events WHERE event_time IS NOT NULL AND service IS NOT NULL),
+horizon AS (SELECT max(event_time) AS h FROM ev),
+inc AS (
+    SELECT incident_id, service, timezone('UTC', opened_at) AS opened_at,
+           coalesce(timezone('UTC', resolved_at), (SELECT h FROM horizon) + INTERVAL 1 MICROSECOND) AS ends
+    FROM incidents WHERE service IS NOT NULL
+)
+SELECT i.incident_id, i.service,
+    CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at AND e.event_time < i.ends) AS BIGINT)
+        AS requests_during,
+    CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at AND e.event_time < i.ends
+                                      AND e.category = 'CRITICAL') AS BIGINT) AS criticals_during,
+    avg(e.response_time) FILTER (WHERE e.event_time >= i.opened_at AND e.event_time < i.ends) AS avg_rt_during,
+    CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
+                                      AND e.event_time < i.opened_at) AS BIGINT) AS requests_before,
+    CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
+                                      AND e.event_time < i.opened_at AND e.category = 'CRITICAL') AS BIGINT)
+        AS criticals_before,
+    avg(e.response_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
+                                  AND e.event_time < i.opened_at) AS avg_rt_before
+FROM inc i LEFT JOIN ev e ON e.service = i.service
+GROUP BY i.incident_id, i.service
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+positions AS (SELECT DISTINCT ON ("partition", "offset") * FROM events),
+framed AS (
+    SELECT *, max(event_time) OVER (ORDER BY arrival, "partition", "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+    FROM positions
+)
+SELECT "partition", "offset", timezone('UTC', arrival) AS kafka_timestamp, event_time, frontier,
+       (epoch_us(frontier) - epoch_us(event_time)) / 1000000.0 AS behind_seconds,
+       coalesce(make_timestamp((CAST(floor(epoch_us(event_time) / 60000000) AS BIGINT) + 1) * 60000000)
+                <= frontier - INTERVAL 2 MINUTE, false) AS late
+FROM framed WHERE event_time IS NOT NULL
+"""
+
+VALIDATED_REQUESTS_SQL = f"""
+WITH {_REQUEST_EVENTS.replace('SELECT "partition", "offset", arrival,', 'SELECT "partition", "offset", arrival, j IS NOT NULL AS is_object,', 1)},
+checked AS (
+    SELECT "partition", "offset", timezone('UTC', arrival) AS kafka_timestamp,
+        CASE WHEN NOT is_object THEN 'not_json'
+             WHEN "timestamp" IS NULL THEN 'no_time'
+             WHEN event_time IS NULL THEN 'bad_time'
+             WHEN coalesce(service, '') = '' THEN 'no_service'
+             WHEN coalesce(endpoint, '') = '' THEN 'no_endpoint'
+             WHEN coalesce(category NOT IN ('INFO', 'WARN', 'ERROR', 'CRITICAL', 'UNKNOWN'), true)
+                 THEN 'bad_category'
+             WHEN coalesce(response_time < 0, true) THEN 'bad_response_time'
+        END AS reason
+    FROM events
+)
+SELECT "partition", "offset", kafka_timestamp, reason IS NULL AS valid, reason FROM checked
+"""
+
+NORMALIZED_ENDPOINTS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+counted AS (SELECT endpoint, CAST(count(*) AS BIGINT) AS requests FROM events GROUP BY endpoint),
+routed AS (
+    SELECT *, CASE WHEN endpoint IS NULL THEN NULL ELSE
+        array_to_string(list_transform(string_split(split_part(endpoint, '?', 1), '/'),
+            lambda s: CASE WHEN regexp_full_match(s, '[0-9]+') THEN '{{id}}' ELSE s END), '/') END AS r0
+    FROM counted
+)
+SELECT endpoint, CASE WHEN r0 <> '/' AND ends_with(r0, '/') THEN r0[1:length(r0) - 1] ELSE r0 END AS route,
+       requests
+FROM routed
+"""
+
+DAILY_ARCHIVE_TOTALS_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY cluster, metric_type, window_start, service, endpoint
+                                     ORDER BY batch_id DESC) AS rn
+        FROM metric_updates
+    ) WHERE rn = 1
+),
+counts AS (
+    SELECT cluster, date, metric_type, service, endpoint, CAST(count(*) AS BIGINT) AS windows,
+           CAST(sum(CASE metric_type WHEN 'errors_per_minute' THEN errors
+                                     WHEN 'requests_per_service' THEN requests
+                                     WHEN 'top_endpoints' THEN hits END) AS DOUBLE) AS value
+    FROM cur WHERE metric_type <> 'avg_response_time' GROUP BY ALL
+),
+means AS (
+    SELECT m.cluster, m.date, m.metric_type, m.service, m.endpoint, CAST(count(*) AS BIGINT) AS windows,
+           sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL
+                    THEN m.avg_response_time * r.requests END)
+           / sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL THEN r.requests END)
+               AS value
+    FROM cur m LEFT JOIN cur r
+      ON r.metric_type = 'requests_per_service' AND r.cluster = m.cluster
+     AND r.window_start = m.window_start AND r.service IS NOT DISTINCT FROM m.service
+    WHERE m.metric_type = 'avg_response_time'
+    GROUP BY ALL
+)
+SELECT * FROM counts UNION ALL SELECT * FROM means
+"""
+
+FINAL_MINUTE_METRICS_SQL = f"""
+WITH all_rows AS ({MINUTE_METRICS_SQL}),
+{_REQUEST_EVENTS.strip()},
+mark AS (SELECT max(event_time) - INTERVAL 2 MINUTE AS w FROM events)
+SELECT * FROM all_rows WHERE window_end <= (SELECT w FROM mark)
+"""
+
+DEDUPED_REQUEST_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM request_messages
+"""
+
+RAW_ARCHIVE_SQL = """
+SELECT value FROM log_records WHERE value IS NOT NULL
+"""
+
+ERROR_ALERTS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+per_minute AS (
+    SELECT {_MINUTE} AS window_start, service,
+           CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS errors,
+           CAST(count(*) AS BIGINT) AS requests
+    FROM events WHERE event_time IS NOT NULL AND service IS NOT NULL GROUP BY ALL
+),
+mark AS (SELECT max(event_time) - INTERVAL 2 MINUTE AS w FROM events WHERE service IS NOT NULL)
+SELECT * FROM per_minute
+WHERE errors >= 5 AND errors >= 0.2 * requests
+  AND window_start + INTERVAL 1 MINUTE <= (SELECT w FROM mark)
+"""
+
+# Log lines adapted to request events, then the four per-minute metrics.
+LOG_MINUTE_METRICS_SQL = f"""
+WITH {_LOG_PIECES},
+adapted AS (
+    SELECT event_time, component AS service, {_SEVERITY} AS category,
+        CASE WHEN regexp_full_match(content, 'request [A-Z]+ [^ ]+ took [0-9]+ ms')
+             THEN regexp_extract(content, '^request [A-Z]+ ([^ ]+) took', 1) END AS endpoint,
+        CASE WHEN regexp_full_match(content, 'request [A-Z]+ [^ ]+ took [0-9]+ ms')
+             THEN CAST(regexp_extract(content, ' took ([0-9]+) ms$', 1) AS DOUBLE) END AS response_time
+    FROM timed WHERE event_time IS NOT NULL
+),
+per_service AS (
+    SELECT {_MINUTE} AS window_start, service,
+           CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS errors,
+           CAST(count(*) AS BIGINT) AS requests, avg(response_time) AS avg_response_time
+    FROM adapted GROUP BY ALL
+),
+per_endpoint AS (
+    SELECT {_MINUTE} AS window_start, endpoint, CAST(count(*) AS BIGINT) AS hits FROM adapted GROUP BY ALL
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, service, NULL::VARCHAR AS endpoint,
+       errors, NULL::BIGINT AS requests, NULL::DOUBLE AS avg_response_time, NULL::BIGINT AS hits,
+       'errors_per_minute' AS metric_type, strftime(window_start, '%Y-%m-%d') AS date
+FROM per_service
+UNION ALL
+SELECT window_start, window_start + INTERVAL 1 MINUTE, service, NULL, NULL, requests, NULL, NULL,
+       'requests_per_service', strftime(window_start, '%Y-%m-%d') FROM per_service
+UNION ALL
+SELECT window_start, window_start + INTERVAL 1 MINUTE, service, NULL, NULL, NULL, avg_response_time, NULL,
+       'avg_response_time', strftime(window_start, '%Y-%m-%d') FROM per_service
+UNION ALL
+SELECT window_start, window_start + INTERVAL 1 MINUTE, NULL, endpoint, NULL, NULL, NULL, hits,
+       'top_endpoints', strftime(window_start, '%Y-%m-%d') FROM per_endpoint
+"""

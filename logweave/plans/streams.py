@@ -213,6 +213,18 @@ def aggregate_request_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.latest()
 
 
+def sink_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The combined metrics written as four per-metric datasets by date, read back."""
+    from logweave.operators.requests import decode_requests
+    from logweave.streaming.sinks import write_metric_datasets
+
+    session.prepare(spark)
+    out, _ = _dirs(spark, "by-metric")
+    metrics = M.metrics_all(decode_requests(T.read_request_messages(spark, base_dir)))
+    write_metric_datasets(metrics, out)
+    return _read(spark, out, METRIC_DDL).select(*M.METRIC_COLUMNS)
+
+
 def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts for final service-minutes with at least 5 CRITICAL requests and 20%."""
     session.prepare(spark)

@@ -104,3 +104,22 @@ def latest_by_batch(folder_rows: DataFrame, keys: list[str]) -> DataFrame:
     return folder_rows.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]
     )
+
+
+def write_metric_datasets(metrics: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """The combined metric feed as one dataset per metric type, each partitioned by date.
+
+    The folder is laid out ``metric_type=<name>/date=<yyyy-MM-dd>/``: reading
+    one metric's folder touches only its files, and a date filter prunes the
+    rest. With dynamic overwrite, rewriting a day replaces only that day.
+    Rows are range-partitioned on (metric, date, window) first, so each task
+    writes a contiguous slice into one or two folders: few files per folder,
+    and a busy day is still split over several tasks.
+    """
+    (
+        metrics.repartitionByRange("metric_type", "date", "window_start")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("metric_type", "date")
+        .parquet(path)
+    )

@@ -6,6 +6,7 @@ import pytest
 
 from logweave.plans import batch as B
 from logweave.plans import reference_sql as S
+from logweave.plans import streams as ST
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -23,6 +24,32 @@ CASES = [
     (B.compact_metric_table, S.CURRENT_METRIC_ROWS_SQL),
     (B.incident_resolution_times, S.INCIDENT_RESOLUTION_TIMES_SQL),
     (B.ingest_log_files, S.LATEST_FILE_LINES_SQL),
+    (B.template_frequency, S.TEMPLATE_FREQUENCY_SQL),
+    (B.level_counts_by_service, S.LEVEL_COUNTS_SQL),
+    (B.clean_logs, S.CLEAN_LOG_ROWS_SQL),
+    (B.user_login_sessions, S.USER_LOGIN_SESSIONS_SQL),
+    (B.auth_failure_bursts, S.AUTH_FAILURE_BURSTS_SQL),
+    (B.slowest_requests_top_k, S.SLOWEST_REQUESTS_SQL),
+    (B.error_spike_detection, S.ERROR_SPIKES_SQL),
+    (B.incident_alert_precision, S.INCIDENT_ALERT_PRECISION_SQL),
+    (B.incident_impact, S.INCIDENT_IMPACT_SQL),
+    (B.late_arrivals, S.LATE_ARRIVALS_SQL),
+    (B.validate_request_messages, S.VALIDATED_REQUESTS_SQL),
+    (B.normalize_endpoints, S.NORMALIZED_ENDPOINTS_SQL),
+    (B.archive_daily_totals, S.DAILY_ARCHIVE_TOTALS_SQL),
+    (B.classified_logs_to_metrics, S.LOG_MINUTE_METRICS_SQL),
+]
+
+STREAM_CASES = [
+    (ST.stream_metrics_update, S.MINUTE_METRICS_SQL),
+    (ST.sink_metrics_table, S.MINUTE_METRICS_SQL),
+    (ST.aggregate_request_metrics, S.MINUTE_METRICS_SQL),
+    (ST.sink_by_metric, S.MINUTE_METRICS_SQL),
+    (ST.stream_metrics_append, S.FINAL_MINUTE_METRICS_SQL),
+    (ST.sink_metrics_json, S.FINAL_MINUTE_METRICS_SQL),
+    (ST.stream_dedupe_messages, S.DEDUPED_REQUEST_RECORDS_SQL),
+    (ST.sink_raw_archive, S.RAW_ARCHIVE_SQL),
+    (ST.stream_error_alerts, S.ERROR_ALERTS_SQL),
 ]
 
 
@@ -33,3 +60,9 @@ def test_job_matches_reference_sql(spark, data_root, dataset, job, sql):
     if not os.path.isdir(base):
         pytest.skip(f"{dataset} is not available")
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, data_root, job, sql):
+    base = os.path.join(data_root, "sf0.01")
+    assert_same(job(spark, base), duck(base), sql)
