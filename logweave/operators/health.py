@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.requests import CRITICAL, ERROR, normalize_route
-from logweave.operators.joins import null_safe_join
 
 
 def _is(category: str) -> Column:
@@ -18,29 +17,27 @@ def _timed(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_time").isNotNull())
 
 
-def exact_percentile(
-    values: DataFrame, group_cols: list[str], value_col: str, fraction: float, out_col: str
+def percentile_from_counts(
+    counted: DataFrame, group_cols: list[str], value_col: str, count_col: str, fraction: float,
+    out_col: str,
 ) -> DataFrame:
     """Smallest value r of each group with at least ``fraction`` of the values <= r.
 
-    Values are first counted per (group, value), which shrinks repeated values
-    and spreads a hot group over many shuffle keys; the running count then
-    walks each group's distinct values in order. The comparison is done in
-    integers (parts per million) so no rounding decides a borderline rank.
+    ``counted`` holds one row per (group, value) with its multiplicity, so
+    repeated values are already merged and a hot group is spread over many
+    shuffle keys. A running count then walks each group's distinct values in
+    order; the comparison is done in integers (parts per million) so no
+    rounding decides a borderline rank.
     """
     ppm = int(round(fraction * 1_000_000))
-    counted = (
-        values.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    present = counted.where(F.col(value_col).isNotNull())
     group = Window.partitionBy(*group_cols)
     running = group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.select(
+    ranked = present.select(
         *group_cols,
         value_col,
-        F.sum("_n").over(running).alias("_cum"),
-        F.sum("_n").over(group).alias("_total"),
+        F.sum(count_col).over(running).alias("_cum"),
+        F.sum(count_col).over(group).alias("_total"),
     )
     return (
         ranked.where(F.col("_cum") * 1_000_000 >= F.col("_total") * ppm)
@@ -49,22 +46,65 @@ def exact_percentile(
     )
 
 
-def service_health_daily(events: DataFrame) -> DataFrame:
-    """Per UTC day and service: counts, error rate, mean and exact p95 response time."""
-    timed = _timed(events).withColumn("event_date", F.to_date("event_time"))
+def exact_percentile(
+    values: DataFrame, group_cols: list[str], value_col: str, fraction: float, out_col: str
+) -> DataFrame:
+    """``percentile_from_counts`` over raw values."""
+    counted = (
+        values.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return percentile_from_counts(counted, group_cols, value_col, "_n", fraction, out_col)
+
+
+def service_health_daily(events: DataFrame, fraction: float = 0.95) -> DataFrame:
+    """Per UTC day and service: counts, error rate, mean and exact p95 response time.
+
+    Events are first aggregated to (day, service, response time) with their
+    counts, which merges repeated values and spreads a hot service-day over
+    many shuffle keys. One window pass over each service-day's distinct values
+    (in order) then yields both the totals and the running count that locates
+    the percentile: one scan, two shuffles, no join.
+    """
     keys = ["event_date", "service"]
-    daily = timed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(_is(ERROR)).alias("errors"),
-        F.count_if(_is(CRITICAL)).alias("criticals"),
-        F.avg("response_time").alias("avg_response_time"),
-    )
-    p95 = exact_percentile(timed, keys, "response_time", 0.95, "p95_response_time")
-    return null_safe_join(daily, p95, keys, "left").select(
+    ppm = int(round(fraction * 1_000_000))
+    by_value = (
+        _timed(events)
+        .groupBy(F.to_date("event_time").alias("event_date"), "service", "response_time")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(_is(ERROR)).alias("errors"),
+            F.count_if(_is(CRITICAL)).alias("criticals"),
+        )
+    )
+    timed_n = F.when(F.col("response_time").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(F.col("response_time").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    walked = by_value.select(
         *keys,
-        "requests",
+        "response_time",
+        "n",
         "errors",
         "criticals",
+        F.sum(timed_n).over(running).alias("cum"),
+        F.sum(timed_n).over(group).alias("timed"),
+    )
+    reached = F.col("response_time").isNotNull() & (F.col("cum") * 1_000_000 >= F.col("timed") * ppm)
+    daily = walked.groupBy(*keys).agg(
+        F.sum("n").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.sum("criticals").alias("criticals"),
+        (F.sum(F.col("response_time") * F.col("n")) / F.sum(timed_n)).alias("avg_response_time"),
+        F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
+    )
+    return daily.select(
+        *keys,
+        F.col("requests").cast("bigint").alias("requests"),
+        F.col("errors").cast("bigint").alias("errors"),
+        F.col("criticals").cast("bigint").alias("criticals"),
         ((F.col("errors") + F.col("criticals")) / F.col("requests")).alias("error_rate"),
         "avg_response_time",
         "p95_response_time",

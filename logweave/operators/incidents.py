@@ -21,25 +21,18 @@ def resolution_times(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _after_latest(df: DataFrame, ts: str):
-    """One microsecond after the newest ``ts`` as a literal (a single scalar), or None."""
-    latest = df.agg(F.max(F.unix_micros(ts))).first()[0]
-    return None if latest is None else F.timestamp_micros(F.lit(latest + 1))
-
-
 def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
     """Traffic, CRITICAL count and mean response time during each incident and the hour before.
 
-    An open incident lasts to the newest event time seen, inclusive. Both
-    phases are intervals joined to events by service and hour bucket.
+    An open incident lasts to the newest event time seen, inclusive, so it
+    takes every later event of its service. Both phases are intervals joined
+    to events by service and hour bucket.
     """
     timed = events.where(F.col("event_time").isNotNull() & F.col("service").isNotNull())
-    horizon = _after_latest(timed, "event_time")
     attributed = incidents.where(F.col("service").isNotNull())
-    open_end = horizon if horizon is not None else F.col("opened_at")
     during = attributed.select(
         "incident_id", "service", F.lit("during").alias("phase"),
-        F.col("opened_at").alias("_start"), F.coalesce("resolved_at", open_end).alias("_end"),
+        F.col("opened_at").alias("_start"), F.col("resolved_at").alias("_end"),
     )
     before = attributed.select(
         "incident_id", "service", F.lit("before").alias("phase"),
@@ -85,12 +78,7 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
 def alert_precision(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per service: alerts inside an incident of their service, and incidents alerted on."""
     attributed = incidents.where(F.col("service").isNotNull())
-    horizon = _after_latest(alerts, "window_start")
-    far = horizon if horizon is not None else F.col("opened_at")
-    spans = attributed.select(
-        "incident_id", "service", "opened_at",
-        F.coalesce("resolved_at", F.greatest(far, F.col("opened_at"))).alias("_end"),
-    )
+    spans = attributed.select("incident_id", "service", "opened_at", F.col("resolved_at").alias("_end"))
     pairs = interval_join(
         alerts.select("service", "window_start"), spans, "service", "window_start", "opened_at", "_end"
     ).select("service", "window_start", "incident_id")

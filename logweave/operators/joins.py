@@ -28,19 +28,23 @@ def interval_join(
 ) -> DataFrame:
     """Points joined to the intervals of the same key that contain them.
 
-    A point at time t matches an interval when ``start <= t < end``. Each
-    interval is copied once per time bucket it touches and each point carries
-    its own bucket, so the equi-join on (key, bucket) compares a point only
-    with intervals active in its bucket: a hot key is split by time and the
-    work stays proportional to the matches, not to points x intervals.
-    ``end`` must not be NULL (close open intervals before calling).
+    A point at time t matches an interval when ``start <= t < end``; a NULL
+    ``end`` leaves the interval open, matching every later point.
+
+    A closed interval is copied once per time bucket it touches and each point
+    carries its own bucket, so the equi-join on (key, bucket) compares a point
+    only with intervals active in its bucket: a hot key is split by time and
+    the work follows the matches, not points x intervals. Open intervals (for
+    example incidents not yet resolved, a handful per key) are joined on the
+    key alone and filtered by their start.
     """
     bucket_us = bucket_seconds * 1_000_000
 
     def bucket(ts: Column) -> Column:
         return F.floor(F.unix_micros(ts) / F.lit(bucket_us))
 
-    spread = intervals.withColumn(
+    closed = intervals.where(F.col(end).isNotNull() & (F.col(end) > F.col(start)))
+    spread = closed.withColumn(
         "_bucket",
         F.explode(
             F.sequence(
@@ -49,10 +53,14 @@ def interval_join(
                 bucket(F.col(end) - F.expr("INTERVAL 1 MICROSECOND")),
             )
         ),
-    ).where(F.col(end) > F.col(start))
+    )
     located = points.withColumn("_bucket", bucket(F.col(point_time)))
-    return (
+    in_closed = (
         located.join(spread, [key, "_bucket"])
         .where((F.col(point_time) >= F.col(start)) & (F.col(point_time) < F.col(end)))
         .drop("_bucket")
     )
+    in_open = points.join(intervals.where(F.col(end).isNull()), key).where(
+        F.col(point_time) >= F.col(start)
+    )
+    return in_closed.unionByName(in_open)

@@ -89,11 +89,7 @@ def minute_features(events: DataFrame) -> tuple[DataFrame, list[str]]:
 def incident_labels(minutes: DataFrame, incidents: DataFrame) -> DataFrame:
     """Adds ``label``: 1 when the minute starts inside an incident of its service."""
     attributed = incidents.where(F.col("service").isNotNull())
-    latest = minutes.agg(F.max("minute")).first()[0]
-    horizon = F.timestamp_micros(F.lit(((latest or 0) + 1) * MINUTE_US))
-    spans = attributed.select(
-        "service", "opened_at", F.coalesce("resolved_at", F.greatest(horizon, F.col("opened_at"))).alias("_end")
-    )
+    spans = attributed.select("service", "opened_at", F.col("resolved_at").alias("_end"))
     inside = (
         interval_join(minutes.select("service", "minute", "window_start"), spans, "service",
                       "window_start", "opened_at", "_end")

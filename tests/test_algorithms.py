@@ -159,8 +159,10 @@ def test_interval_join_matches_brute_force(spark):
     for i in range(25):
         start = BASE + dt.timedelta(minutes=rng.randint(0, 550))
         spans.append((i, "s" + str(rng.randint(0, 2)), start, start + dt.timedelta(minutes=rng.randint(1, 200))))
+    spans.append((99, "s1", BASE + dt.timedelta(minutes=400), None))  # still open
     p = spark.createDataFrame(points, "service string, t timestamp")
     s = spark.createDataFrame(spans, "id long, service string, start timestamp, stop timestamp")
     got = sorted((r["id"], r["t"]) for r in interval_join(p, s, "service", "t", "start", "stop", 1800).collect())
-    want = sorted((i, t) for (svc, t) in points for (i, svc2, a, b) in spans if svc == svc2 and a <= t < b)
+    want = sorted((i, t) for (svc, t) in points for (i, svc2, a, b) in spans
+                  if svc == svc2 and a <= t and (b is None or t < b))
     assert got == want
