@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
 from logweave.operators.logs import split_once
-from logweave.session import checkpoint_root
+from logweave.session import materialize
 
 
 def auth_events(records: DataFrame, year: int | None = None) -> DataFrame:
@@ -140,19 +140,28 @@ def _min_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.min("dst").alias("m"))
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and an order-free hash sum of an edge set (two scalars)."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return (row["n"], row["h"])
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Connected components of an undirected graph as (node, root), root the smallest node.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every round is
     a groupBy-min and a join, with no per-node lists, and the number of rounds
-    grows with the log of the graph size. Lineage is cut with ``checkpoint``
-    in the session's checkpoint folder every round.
+    grows with the log of the graph size. Each round's edges are written once
+    to the session's checkpoint folder, which cuts the lineage.
     """
-    checkpoint_root(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    current = both.checkpoint(eager=True)
+    current = materialize(both, "components")
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
         # large-star: link every strictly larger neighbour to the smallest of N(u) and u.
         m = _min_neighbour(current).withColumn("m", F.least("m", "src"))
@@ -173,19 +182,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             .union(m2.select(F.col("src").alias("a"), F.col("m").alias("b")))
             .where(F.col("a") != F.col("b"))
         )
-        nxt = (
+        current = (
             small.union(small.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .select(F.col("a").alias("src"), F.col("b").alias("dst"))
             .distinct()
-            .checkpoint(eager=True)
-        )
-        # Converged when every node points at one root only: each edge touches a root.
-        changed = (
-            nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         )
-        current = nxt
-        if changed == 0:
+        current = materialize(current, "components")
+        # Converged when a round leaves the edge set unchanged (same size and
+        # same order-free fingerprint).
+        now = _fingerprint(current)
+        if now == seen:
             break
+        seen = now
     roots = _min_neighbour(current).select(
         F.col("src").alias("node"), F.least("m", "src").alias("root")
     )

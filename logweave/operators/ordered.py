@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.session import checkpoint_root
+from logweave.session import materialize
 
 
 def exclusive_running_max(
@@ -28,14 +28,12 @@ def exclusive_running_max(
     first row, and rows preceded only by NULLs, get NULL.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning balances the slices by the order itself (keys are unique,
-    # so no slice can be hot); the checkpoint fixes which slice each row is in.
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
+    # so no slice can be hot); writing them once fixes which slice each row is in.
+    ranged = materialize(
+        df.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id()),
+        "ordered-slices",
     )
     totals = ranged.groupBy("_slice").agg(F.max(value_col).alias("_slice_max"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import interval_join
-from logweave.session import checkpoint_root
+from logweave.session import materialize
 
 MINUTE_US = 60_000_000
 TRAILING = (5, 15, 60)
@@ -106,8 +106,7 @@ def train_and_score(labelled: DataFrame, features: list[str], train_before: str)
     """Fits on minutes before ``train_before`` (UTC text) and scores every minute in [0, 1]."""
     # Training and scoring read the features several times: materialise them once
     # in the session's checkpoint folder (they are per minute, far fewer than events).
-    checkpoint_root(labelled.sparkSession)
-    labelled = labelled.fillna(0.0, subset=features).checkpoint(eager=True)
+    labelled = materialize(labelled.fillna(0.0, subset=features), "incident-features")
     train = labelled.where(F.col("window_start") < F.to_timestamp(F.lit(train_before)))
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if counts.get(1, 0) == 0 or counts.get(0, 0) == 0:

@@ -109,15 +109,14 @@ def mine_templates(lines: DataFrame, min_distinct: int = 3, rounds: int = 4) ->
     ``source`` is a distinct masked token array seen in the lines and
     ``template`` the generalised form it belongs to. Rounds run on the distinct
     token arrays only, so their cost follows the number of message shapes, not
-    the number of lines. Each round's result is checkpointed.
+    the number of lines. Each round's result is written once to the checkpoint folder.
     """
-    from logweave.session import checkpoint_root
+    from logweave.session import materialize
 
-    checkpoint_root(lines.sparkSession)
     shapes = lines.select(F.col("masked").alias("source")).distinct()
-    current = shapes.select("source", F.col("source").alias("tokens")).checkpoint(eager=True)
+    current = materialize(shapes.select("source", F.col("source").alias("tokens")), "templates")
     for _ in range(rounds):
-        nxt = _generalise_once(current, min_distinct).checkpoint(eager=True)
+        nxt = materialize(_generalise_once(current, min_distinct), "templates")
         changed = nxt.join(current, ["source", "tokens"], "left_anti").limit(1).count()
         current = nxt
         if changed == 0:

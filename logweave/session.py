@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -44,3 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the checkpoint root and reads it back.
+
+    This cuts the lineage of iterative or multi-pass work: later passes read
+    the written files instead of recomputing the plan, and a lost executor
+    costs a re-read, not a recomputation from the start. Unlike an eager RDD
+    checkpoint, the plan runs only once.
+    """
+    path = new_job_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
