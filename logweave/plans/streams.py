@@ -52,6 +52,11 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
+def _source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The landed table as a stream, spread over the cores when it has few splits."""
+    return T.stream_table(spark, base_dir, name, min_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
@@ -61,7 +66,7 @@ def parse_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "parse")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
-    _run(J.parse_job(T.stream_table(spark, base_dir, "log_records"), out, ckpt, topic, trigger=None))
+    _run(J.parse_job(_source(spark, base_dir, "log_records"), out, ckpt, topic, trigger=None))
     return _read(spark, out, PARSED_DDL + ", batch_id BIGINT").drop("batch_id")
 
 
@@ -70,7 +75,7 @@ def classify_raw_logs(spark: SparkSession, base_dir: str, year: int = LOG_YEAR)
     session.prepare(spark)
     out, ckpt = _dirs(spark, "classify")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
-    records = T.stream_table(spark, base_dir, "log_records")
+    records = _source(spark, base_dir, "log_records")
     _run(J.classify_job(records, out, ckpt, year, topic, trigger=None))
     return _read(spark, out, CLASSIFIED_DDL + ", batch_id BIGINT").drop("batch_id")
 
@@ -80,7 +85,7 @@ def stream_fanout(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> D
     session.prepare(spark)
     out, ckpt = _dirs(spark, "fanout")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
-    records = T.stream_table(spark, base_dir, "log_records")
+    records = _source(spark, base_dir, "log_records")
     _run(J.classify_job(records, out, ckpt, year, topic, trigger=None, console=True))
     return _read(spark, out, CLASSIFIED_DDL + ", batch_id BIGINT").drop("batch_id")
 
@@ -90,7 +95,7 @@ def parse_syslog_by_level(spark: SparkSession, base_dir: str, year: int = LOG_YE
     session.prepare(spark)
     out, ckpt = _dirs(spark, "syslog")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
-    records = T.stream_table(spark, base_dir, "log_records")
+    records = _source(spark, base_dir, "log_records")
     _run(J.syslog_job(records, out, ckpt, year, topic, trigger=None))
     rows = _read(spark, out, SYSLOG_DDL + ", batch_id BIGINT")
     return rows.select("timestamp", "level", "service", "pid", "message")
@@ -101,7 +106,7 @@ def replay_extract_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "replay")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
-    records = T.stream_table(spark, base_dir, "log_records")
+    records = _source(spark, base_dir, "log_records")
     _run(J.replay_job(records, out, ckpt, topic, trigger=None))
     return _read(spark, out, EXTRACTED_DDL + ", batch_id BIGINT").drop("batch_id")
 
@@ -110,7 +115,7 @@ def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed rows through the exactly-once Parquet file sink, read back."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "sink-parquet")
-    rows = parse_delimited(T.stream_table(spark, base_dir, "log_records"))
+    rows = parse_delimited(_source(spark, base_dir, "log_records"))
     _run(J.file_sink_job(rows, out, ckpt))
     return _read(spark, out, PARSED_DDL)
 
@@ -119,7 +124,7 @@ def sink_parquet_by_date(spark: SparkSession, base_dir: str, year: int = LOG_YEA
     """Classified rows in a folder partitioned by event date, read back."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "sink-by-date")
-    rows = classify_records(T.stream_table(spark, base_dir, "log_records"), year)
+    rows = classify_records(_source(spark, base_dir, "log_records"), year)
     _run(J.file_sink_job(rows, out, ckpt, partition_by=["event_date"]))
     return _read(spark, out, CLASSIFIED_DDL)
 
@@ -128,7 +133,7 @@ def sink_parquet_by_level(spark: SparkSession, base_dir: str, year: int = LOG_YE
     """Syslog records in a folder partitioned by level text, read back."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "sink-by-level")
-    rows = parse_syslog(T.stream_table(spark, base_dir, "log_records"), year)
+    rows = parse_syslog(_source(spark, base_dir, "log_records"), year)
     _run(J.file_sink_job(rows, out, ckpt, partition_by=["level"]))
     return _read(spark, out, SYSLOG_DDL).select("timestamp", "level", "service", "pid", "message")
 
@@ -137,7 +142,7 @@ def sink_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-NULL raw payload archived byte for byte, read back."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "raw-archive")
-    _run(J.archive_job(T.stream_table(spark, base_dir, "log_records"), out, ckpt))
+    _run(J.archive_job(_source(spark, base_dir, "log_records"), out, ckpt))
     return _read(spark, out, "value BINARY")
 
 
@@ -145,7 +150,7 @@ def stream_dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request-topic records with repeated deliveries dropped while streaming."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "dedupe")
-    _run(J.dedupe_job(T.stream_table(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt))
     return _read(spark, out, T.TOPIC_RECORD_DDL)
 
 
@@ -153,7 +158,7 @@ def stream_metrics_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final per-minute metrics, emitted once when the watermark closes each window."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-append")
-    _run(J.metrics_append_job(T.stream_table(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.metrics_append_job(_source(spark, base_dir, "request_messages"), out, ckpt))
     return _read(spark, out, METRIC_DDL)
 
 
@@ -161,7 +166,7 @@ def sink_metrics_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final per-minute metrics as JSON lines with top-level keys, read back."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-json")
-    messages = T.stream_table(spark, base_dir, "request_messages")
+    messages = _source(spark, base_dir, "request_messages")
     _run(J.metrics_append_job(messages, out, ckpt, file_format="json"))
     return spark.read.schema(METRIC_DDL).options(
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -172,7 +177,7 @@ def stream_metrics_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals per batch; the last emission of each group is returned."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-update")
-    messages = T.stream_table(spark, base_dir, "request_messages")
+    messages = _source(spark, base_dir, "request_messages")
     _run(J.metrics_update_job(messages, ckpt, folder=out))
     emitted = _read(spark, out, METRIC_DDL + ", batch_id BIGINT")
     return latest_by_batch(emitted, METRIC_KEYS).select(*M.METRIC_COLUMNS)
@@ -184,7 +189,7 @@ def sink_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "metrics-table")
     name = "aggregated_metrics_" + os.path.basename(os.path.dirname(out)).replace("-", "_")
     table = J.MetricTable(spark, name, out)
-    messages = T.stream_table(spark, base_dir, "request_messages")
+    messages = _source(spark, base_dir, "request_messages")
     _run(J.metrics_update_job(messages, ckpt, table=table))
     return table.latest()
 
@@ -202,10 +207,10 @@ def aggregate_request_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     table = J.MetricTable(spark, name, out + "-table")
     topic = MessageSink("aggregated-logs", folder=out + "-messages")
     running = J.metrics_update_job(
-        T.stream_table(spark, base_dir, "request_messages"), ckpt + "-update", table=table, topic=topic
+        _source(spark, base_dir, "request_messages"), ckpt + "-update", table=table, topic=topic
     )
     final = J.metrics_append_job(
-        T.stream_table(spark, base_dir, "request_messages"), out + "-daily", ckpt + "-append",
+        _source(spark, base_dir, "request_messages"), out + "-daily", ckpt + "-append",
         file_format="json",
     )
     _run(running)
@@ -229,7 +234,7 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts for final service-minutes with at least 5 CRITICAL requests and 20%."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "alerts")
-    _run(J.error_alert_job(T.stream_table(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.error_alert_job(_source(spark, base_dir, "request_messages"), out, ckpt))
     return _read(spark, out, "window_start TIMESTAMP, service STRING, errors BIGINT, requests BIGINT")
 
 
@@ -237,7 +242,7 @@ def heavy_hitter_endpoints_approx(spark: SparkSession, base_dir: str) -> DataFra
     """Endpoints with at least 1% of all requests, from a bounded stream summary."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "heavy-hitters")
-    _run(J.heavy_hitter_job(T.stream_table(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.heavy_hitter_job(_source(spark, base_dir, "request_messages"), out, ckpt))
     return HH.report(HH.latest_summary(spark, out))
 
 
@@ -245,8 +250,8 @@ def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both topics read as streams, each message with its position and arrival time."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "topic-scan")
-    both = T.stream_table(spark, base_dir, "log_records").unionByName(
-        T.stream_table(spark, base_dir, "request_messages")
+    both = _source(spark, base_dir, "log_records").unionByName(
+        _source(spark, base_dir, "request_messages")
     )
     _run(J.file_sink_job(both, out, ckpt))
     return _read(spark, out, T.TOPIC_RECORD_DDL)
@@ -258,9 +263,9 @@ def topic_sink(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> Data
     out, ckpt = _dirs(spark, "topic-sink")
     parsed = MessageSink("parsed-logs", folder=out + "-parsed")
     metrics = MessageSink("aggregated-logs", folder=out + "-metrics")
-    logs = T.stream_table(spark, base_dir, "log_records")
+    logs = _source(spark, base_dir, "log_records")
     _run(J.classify_job(logs, out + "-events", ckpt + "-events", year, parsed, trigger=None))
-    requests = T.stream_table(spark, base_dir, "request_messages")
+    requests = _source(spark, base_dir, "request_messages")
     _run(J.metrics_update_job(requests, ckpt + "-metrics", topic=metrics))
     return (
         _read(spark, out + "-parsed", MESSAGE_DDL)

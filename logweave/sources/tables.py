@@ -105,7 +105,25 @@ def stream_files(
 
 
 def stream_table(
-    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """One input table read as a stream (the landed topic replayed from its start)."""
-    return stream_files(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)
+    """One input table read as a stream (the landed topic replayed from its start).
+
+    ``min_partitions`` plays the part of the Kafka source option of that name:
+    when the landed files split into fewer read tasks than that (one file of
+    one row group is one task), each micro-batch is dealt round-robin over
+    that many partitions before parsing. Large landings are left as they are.
+    """
+    stream = stream_files(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)
+    if min_partitions and read_splits(spark, base_dir, name) < min_partitions:
+        return stream.repartition(min_partitions)
+    return stream
+
+
+def read_splits(spark: SparkSession, base_dir: str, name: str) -> int:
+    """Number of read tasks a batch scan of the table plans (no data is read)."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name)).rdd.getNumPartitions()
