@@ -81,6 +81,8 @@ def sessionize(
     fragged = chunked.withColumn("_new", F.when(recent.isNull(), 1).otherwise(0)).withColumn(
         "_frag", F.sum("_new").over(in_chunk.rangeBetween(Window.unboundedPreceding, 0))
     )
+    # Fragments are read twice (to stitch them and to label the events): write once.
+    fragged = materialize(fragged, "sessions")
     fragments = fragged.groupBy(key, "_chunk", "_frag").agg(
         F.min(ts).alias("_fstart"), F.max(ts).alias("_fend")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.requests import CRITICAL
 from logweave.operators.joins import interval_join
+from logweave.session import materialize
 
 
 def resolution_times(incidents: DataFrame) -> DataFrame:
@@ -76,7 +77,11 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def alert_precision(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per service: alerts inside an incident of their service, and incidents alerted on."""
+    """Per service: alerts inside an incident of their service, and incidents alerted on.
+
+    The alerts (a few rows per service) are written once and read three times.
+    """
+    alerts = materialize(alerts.select("service", "window_start"), "alerts")
     attributed = incidents.where(F.col("service").isNotNull())
     spans = attributed.select("incident_id", "service", "opened_at", F.col("resolved_at").alias("_end"))
     pairs = interval_join(

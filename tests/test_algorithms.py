@@ -162,7 +162,8 @@ def test_interval_join_matches_brute_force(spark):
     spans.append((99, "s1", BASE + dt.timedelta(minutes=400), None))  # still open
     p = spark.createDataFrame(points, "service string, t timestamp")
     s = spark.createDataFrame(spans, "id long, service string, start timestamp, stop timestamp")
-    got = sorted((r["id"], r["t"]) for r in interval_join(p, s, "service", "t", "start", "stop", 1800).collect())
     want = sorted((i, t) for (svc, t) in points for (i, svc2, a, b) in spans
                   if svc == svc2 and a <= t and (b is None or t < b))
-    assert got == want
+    for limit in (10_000, 0):  # one shuffle with an open bucket, or a second pass
+        joined = interval_join(p, s, "service", "t", "start", "stop", 1800, open_key_limit=limit)
+        assert sorted((r["id"], r["t"]) for r in joined.collect()) == want
