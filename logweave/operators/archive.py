@@ -75,3 +75,40 @@ def daily_totals(current: DataFrame) -> DataFrame:
         ).alias("value"),
     )
     return counts.unionByName(mean_rows).select(*keys, "windows", "value")
+
+
+class CompactedTable:
+    """The compacted metric archive kept as versioned Parquet folders.
+
+    ``merge`` upserts an archive slice into the newest version and writes the
+    result as the next version; readers take the newest complete version.
+    Merging slices in any order, or one slice twice, gives the same table.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.version = 0
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/version={version:08d}"
+
+    def current(self) -> DataFrame:
+        if self.version == 0:
+            schema = ", ".join(f"{c} {t}" for c, t in _ARCHIVE_TYPES)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self._path(self.version))
+
+    def merge(self, archive_slice: DataFrame) -> DataFrame:
+        merged = upsert(self.current(), archive_slice)
+        merged.write.parquet(self._path(self.version + 1))
+        self.version += 1
+        return self.current()
+
+
+_ARCHIVE_TYPES = (
+    ("batch_id", "BIGINT"), ("cluster", "STRING"), ("window_start", "TIMESTAMP"),
+    ("window_end", "TIMESTAMP"), ("service", "STRING"), ("endpoint", "STRING"),
+    ("errors", "BIGINT"), ("requests", "BIGINT"), ("avg_response_time", "DOUBLE"),
+    ("hits", "BIGINT"), ("metric_type", "STRING"), ("date", "STRING"),
+)

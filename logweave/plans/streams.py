@@ -272,3 +272,85 @@ def topic_sink(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> Data
         .unionByName(_read(spark, out + "-metrics", MESSAGE_DDL))
         .select("topic", "value")
     )
+
+
+def _table_name(out: str, prefix: str) -> str:
+    return prefix + "_" + os.path.basename(os.path.dirname(out)).replace("-", "_")
+
+
+def _run_clean_logs_job(spark: SparkSession, base_dir: str, year: int):
+    from logweave.operators.logs import CLEAN_COLUMNS
+
+    session.prepare(spark)
+    out, ckpt = _dirs(spark, "clean-logs")
+    table = J.BatchTable(spark, _table_name(out, "clean_logs"), out + "-table", J.CLEAN_LOG_DDL, ("event_date",))
+    rejected = out + "-rejected"
+    _run(J.clean_logs_job(_source(spark, base_dir, "log_records"), year, table, rejected, ckpt, trigger=None))
+    return table.read().select(*CLEAN_COLUMNS), rejected
+
+
+def clean_logs(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """The clean-log job: clean rows land in a catalog table by event date; read back."""
+    clean, _ = _run_clean_logs_job(spark, base_dir, year)
+    return clean
+
+
+def rejected_logs(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """The clean-log job's rejected folder: failing records with their first failed check."""
+    _, rejected = _run_clean_logs_job(spark, base_dir, year)
+    return _read(
+        spark, rejected,
+        "partition INT, offset BIGINT, kafka_timestamp TIMESTAMP, line STRING, reason STRING, batch_id BIGINT",
+    ).drop("batch_id")
+
+
+def validate_request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validation job: valid events to a table, failures to quarantine; every check read back."""
+    session.prepare(spark)
+    out, ckpt = _dirs(spark, "validate")
+    table = J.BatchTable(
+        spark, _table_name(out, "request_events"), out + "-table", J.REQUEST_EVENT_TABLE_DDL, ("event_date",)
+    )
+    quarantine = out + "-quarantine"
+    _run(J.quarantine_job(_source(spark, base_dir, "request_messages"), table, quarantine, ckpt, trigger=None))
+    from pyspark.sql import functions as F
+
+    good = table.read().select("partition", "offset", "kafka_timestamp", F.lit(True).alias("valid"),
+                               F.lit(None).cast("string").alias("reason"))
+    bad = _read(spark, quarantine, "partition INT, offset BIGINT, kafka_timestamp TIMESTAMP, reason STRING, "
+                "batch_id BIGINT").select("partition", "offset", "kafka_timestamp",
+                                           F.lit(False).alias("valid"), "reason")
+    return good.unionByName(bad)
+
+
+def ingest_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ingest job over landed file lines: newest versions, each line once, archived."""
+    session.prepare(spark)
+    out, ckpt = _dirs(spark, "ingest")
+    topic = MessageSink("raw-logs", folder=out + "-messages")
+    lines = _source(spark, base_dir, "log_file_lines")
+    _run(J.file_version_ingest_job(lines, out, out + "-taken", ckpt, topic))
+    return _read(spark, out, "path STRING, mtime TIMESTAMP, line_no BIGINT, line STRING, host STRING, "
+                 "batch_id BIGINT").select("host", "path", "mtime", "line_no", "line")
+
+
+def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive compacted into a versioned table by upserting it slice by slice.
+
+    The archive is merged in two slices, older batches second, then the second
+    slice again: the newest batch still wins and the replay changes nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from logweave.operators.archive import CompactedTable
+
+    session.prepare(spark)
+    out, _ = _dirs(spark, "compacted")
+    archive = T.read_metric_updates(spark, base_dir)
+    cut = archive.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    newer = archive.where(F.col("batch_id") > F.lit(cut))
+    older = archive.where(F.col("batch_id") <= F.lit(cut))
+    table = CompactedTable(spark, out)
+    table.merge(newer)
+    table.merge(older)
+    return table.merge(older)

@@ -206,40 +206,207 @@ def metrics_update_job(
     return _fan_out(metrics, checkpoint, outputs, trigger, output_mode="update")
 
 
-class MetricTable:
-    """A catalog table of metric batches, partitioned by date and batch id.
+class BatchTable:
+    """A catalog table written one micro-batch at a time, partitioned by batch id.
 
-    Each batch overwrites only its own (date, batch_id) partitions, so a
-    retried batch leaves the table as if written once; readers take the row of
-    the highest batch id per group.
+    Each batch overwrites only its own partitions (its ``partition_by`` values
+    and its batch id), so a retried batch leaves the table as if written once.
     """
 
-    KEYS = ["metric_type", "window_start", "service", "endpoint"]
-
-    def __init__(self, spark, name: str, location: str):
+    def __init__(self, spark, name: str, location: str, ddl: str, partition_by: tuple[str, ...]):
         self.spark = spark
         self.name = name
+        fields = [c.strip().split(" ", 1) for c in ddl.split(",")]
+        self.columns = [f[0] for f in fields]
+        self.partition_by = partition_by
+        quoted = ", ".join(f"`{n}` {t}" for n, t in fields)
+        parts = ", ".join(f"`{c}`" for c in (*partition_by, "batch_id"))
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ("
-            "window_start TIMESTAMP, window_end TIMESTAMP, service STRING, endpoint STRING, "
-            "errors BIGINT, requests BIGINT, avg_response_time DOUBLE, hits BIGINT, "
-            "metric_type STRING, date STRING, batch_id BIGINT) "
-            f"USING parquet PARTITIONED BY (date, batch_id) LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({quoted}, batch_id BIGINT) "
+            f"USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'"
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        cols = [c for c in M.METRIC_COLUMNS if c != "date"]
-        rows = batch.select(*cols, "date", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        # Only the partitions of this batch are replaced; the batch runs in its own session.
+        data = [c for c in self.columns if c not in self.partition_by]
+        rows = batch.select(
+            *data, *self.partition_by, F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+        )
+        # The batch runs in its own session: set the overwrite mode there.
         batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         rows.write.insertInto(self.name, overwrite=True)
 
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name).select(*self.columns)
+
+
+METRIC_TABLE_DDL = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, service STRING, endpoint STRING, "
+    "errors BIGINT, requests BIGINT, avg_response_time DOUBLE, hits BIGINT, "
+    "metric_type STRING, date STRING"
+)
+
+
+class MetricTable(BatchTable):
+    """Metric batches in a catalog table partitioned by date; readers take the
+    row of the highest batch id per group (metric, window, service, endpoint)."""
+
+    KEYS = ["metric_type", "window_start", "service", "endpoint"]
+
+    def __init__(self, spark, name: str, location: str):
+        super().__init__(spark, name, location, METRIC_TABLE_DDL, ("date",))
+
     def latest(self) -> DataFrame:
         from logweave.streaming.sinks import latest_by_batch
 
         return latest_by_batch(self.spark.table(self.name), self.KEYS).select(*M.METRIC_COLUMNS)
 
 
+CLEAN_LOG_DDL = (
+    "partition INT, offset BIGINT, kafka_timestamp TIMESTAMP, line_id BIGINT, "
+    "event_time TIMESTAMP, level STRING, component STRING, pid INT, content STRING, "
+    "event_id STRING, template STRING, error_category STRING, event_date DATE"
+)
+
+
+def clean_logs_job(
+    records: DataFrame,
+    year: int,
+    clean: BatchTable,
+    rejected: str,
+    checkpoint: str,
+    trigger: str | None = EVENT_TRIGGER,
+) -> StreamingQuery:
+    """Checks each record once per batch: clean rows to a catalog table partitioned
+    by event date, failing rows with their reason to the rejected folder."""
+    checked = LG.check_records(records, year).withColumn("event_date", F.to_date("event_time"))
+
+    def clean_rows(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("reason").isNull()).select(*LG.CLEAN_COLUMNS, "event_date")
+        clean.write_batch(rows, batch_id)
+
+    def rejected_rows(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("reason").isNotNull()).select(*LG.REJECT_COLUMNS)
+        write_batch_partition(rows, batch_id, rejected)
+
+    return _fan_out(checked, checkpoint, [clean_rows, rejected_rows], trigger)
+
+
+REQUEST_EVENT_TABLE_DDL = (
+    "partition INT, offset BIGINT, kafka_timestamp TIMESTAMP, timestamp STRING, service STRING, "
+    "endpoint STRING, category STRING, response_time DOUBLE, event_time TIMESTAMP, event_date DATE"
+)
+
+
+def quarantine_job(
+    messages: DataFrame,
+    valid: BatchTable,
+    quarantine: str,
+    checkpoint: str,
+    trigger: str | None = EVENT_TRIGGER,
+) -> StreamingQuery:
+    """Valid request messages to a request-event table by event date; the rest,
+    with their first failed check, to a quarantine folder."""
+    checked = RQ.validate_requests(messages).withColumn("event_date", F.to_date("event_time"))
+
+    def good(batch: DataFrame, batch_id: int) -> None:
+        valid.write_batch(batch.where("valid"), batch_id)
+
+    def bad(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(~F.col("valid")).select("partition", "offset", "kafka_timestamp", "reason")
+        write_batch_partition(rows, batch_id, quarantine)
+
+    return _fan_out(checked, checkpoint, [good, bad], trigger)
+
+
+def file_version_ingest_job(
+    lines: DataFrame,
+    archive: str,
+    taken: str,
+    checkpoint: str,
+    messages: MessageSink | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Landed file lines -> the newest version of each file, each line once.
+
+    Per batch, the newest version (mtime) of each (host, path) is kept when it
+    is newer than any version taken before (recorded under ``taken``); its
+    lines, each once, are published as raw messages and archived per host and
+    path, and the version is recorded so it is never taken again.
+    """
+    from pyspark.errors import AnalysisException
+
+    from logweave.operators.files import as_raw_records, latest_file_lines
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = latest_file_lines(batch)
+        try:
+            seen = spark.read.schema("host STRING, path STRING, mtime TIMESTAMP, batch_id BIGINT").parquet(taken)
+            seen = seen.where(F.col("batch_id") < batch_id)
+            fresh = newest.join(
+                seen.groupBy("host", "path").agg(F.max("mtime").alias("_taken")), ["host", "path"], "left"
+            ).where(F.col("_taken").isNull() | (F.col("mtime") > F.col("_taken"))).drop("_taken")
+        except AnalysisException:
+            fresh = newest
+        fresh.persist()
+        try:
+            write_batch_partition(fresh, batch_id, archive, partition_by=("host",))
+            if messages is not None:
+                messages.publish(as_raw_records(fresh), batch_id)
+            write_batch_partition(fresh.select("host", "path", "mtime").distinct(), batch_id, taken)
+        finally:
+            fresh.unpersist()
+
+    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
+def file_ingest_job(
+    spark,
+    folder: str,
+    archive: str,
+    checkpoint: str,
+    messages: MessageSink | None = None,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Rolled log files -> one raw message per line, and an archive of the lines.
+
+    Each finished file is read whole (``binaryFile``), so nothing is altered:
+    lines are split at line feeds only, and a carriage return, a byte-order
+    mark or an empty line stays as written; each line keeps its 1-based
+    position. The file source records every file it has taken in its
+    checkpoint, so a file is never taken twice. Rolled files are bounded in
+    size, which keeps one file per row workable.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("recursiveFileLookup", "true")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    files = reader.load(folder).select("path", "modificationTime", F.col("content").cast("string").alias("text"))
+    pieces = F.split(F.col("text"), "\n", -1)
+    whole_lines = F.when(
+        F.col("text").endswith("\n"), F.slice(pieces, F.lit(1), F.size(pieces) - 1)
+    ).otherwise(pieces)
+    lines = files.select(
+        "path",
+        F.col("modificationTime").alias("mtime"),
+        F.posexplode(whole_lines).alias("pos", "line"),
+    ).select("path", "mtime", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+    def archive_lines(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, batch_id, archive)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if messages is not None:
+            messages.publish(batch.select(F.col("line").alias("value")), batch_id)
+
+    return _fan_out(lines, checkpoint, [archive_lines, publish], trigger)
+
+
 def error_alert_job(
     messages: DataFrame,
     output: str,
@@ -324,6 +491,7 @@ def heavy_hitter_job(
 
 __all__ = [
     "parse_job", "classify_job", "syslog_job", "replay_job", "file_sink_job",
-    "metrics_append_job", "metrics_update_job", "MetricTable", "error_alert_job",
+    "metrics_append_job", "metrics_update_job", "MetricTable", "BatchTable", "error_alert_job",
+    "clean_logs_job", "quarantine_job", "file_ingest_job", "file_version_ingest_job",
     "dedupe_job", "archive_job", "heavy_hitter_job",
 ]

@@ -50,6 +50,10 @@ STREAM_CASES = [
     (ST.stream_dedupe_messages, S.DEDUPED_REQUEST_RECORDS_SQL),
     (ST.sink_raw_archive, S.RAW_ARCHIVE_SQL),
     (ST.stream_error_alerts, S.ERROR_ALERTS_SQL),
+    (ST.clean_logs, S.CLEAN_LOG_ROWS_SQL),
+    (ST.validate_request_messages, S.VALIDATED_REQUESTS_SQL),
+    (ST.ingest_log_files, S.LATEST_FILE_LINES_SQL),
+    (ST.compact_metric_table, S.CURRENT_METRIC_ROWS_SQL),
 ]
 
 

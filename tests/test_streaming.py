@@ -149,3 +149,31 @@ def test_dedupe_job_keeps_each_position_once(spark, tmp_path):
     J.dedupe_job(stream, out, ckpt).awaitTermination()
     got = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert got == [0, 1, 2]
+
+
+def test_file_ingest_keeps_lines_and_takes_each_file_once(spark, tmp_path):
+    from logweave.streaming.sinks import MessageSink
+
+    logs = tmp_path / "logs" / "host-a"
+    logs.mkdir(parents=True)
+    # made-up log file content for the test, with a byte-order mark and CR/LF endings
+    (logs / "app.log.1").write_bytes(b"\xef\xbb\xbffirst\r\n\nthird\tx\n")
+    archive, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    sink = MessageSink("raw-logs", folder=str(tmp_path / "messages"))
+    J.file_ingest_job(spark, str(tmp_path / "logs"), archive, ckpt, sink).awaitTermination()
+    J.file_ingest_job(spark, str(tmp_path / "logs"), archive, ckpt, sink).awaitTermination()
+    rows = sorted((r["line_no"], r["line"]) for r in spark.read.parquet(archive).collect())
+    assert rows == [(1, "﻿first\r"), (2, ""), (3, "third\tx")]
+    values = sorted(r["value"] for r in spark.read.parquet(str(tmp_path / "messages")).collect())
+    assert values == sorted(line for _, line in rows)
+
+
+def test_rejected_rows_of_the_job_equal_the_batch_checks(spark, sf_small):
+    from collections import Counter
+
+    from logweave.plans import batch as B
+    from logweave.plans import streams as ST
+
+    job = Counter(map(tuple, ST.rejected_logs(spark, sf_small).collect()))
+    batch = Counter(map(tuple, B.rejected_logs(spark, sf_small).collect()))
+    assert job == batch
