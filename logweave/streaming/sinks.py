@@ -97,6 +97,16 @@ def console_sink(batch: DataFrame, rows: int = 5) -> None:
     batch.show(rows, truncate=False)
 
 
+def console_writer(df: DataFrame, rows: int = 20, truncate: bool = True, output_mode: str = "append"):
+    """A console stream writer (not started); it keeps no checkpoint and no result table."""
+    return (
+        df.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", int(rows))
+        .option("truncate", str(bool(truncate)).lower())
+    )
+
+
 def latest_by_batch(folder_rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest ``batch_id`` per key (NULL keys match NULL)."""
     rest = [c for c in folder_rows.columns if c not in keys and c != "batch_id"]
