@@ -161,8 +161,11 @@ def distinct_endpoints_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame
 def slowest_requests(positioned_events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` slowest requests per UTC day and service, with topic position.
 
-    ``row_number() <= k`` is planned with a per-partition group limit ahead of
-    the shuffle, so at most k rows per group and task are exchanged.
+    Copies of one delivery (same partition and offset) count once; they are
+    dropped after parsing and projecting, so only the few needed columns are
+    shuffled. ``row_number() <= k`` is planned with a per-partition group
+    limit ahead of the ranking shuffle, so at most k rows per group and task
+    are exchanged.
     """
     rows = (
         positioned_events.where(
@@ -170,7 +173,11 @@ def slowest_requests(positioned_events: DataFrame, k: int = 10) -> DataFrame:
             & F.col("service").isNotNull()
             & F.col("response_time").isNotNull()
         )
-        .withColumn("event_date", F.to_date("event_time"))
+        .select(
+            F.to_date("event_time").alias("event_date"),
+            "service", "response_time", "endpoint", "partition", "offset",
+        )
+        .dropDuplicates(["partition", "offset"])
     )
     order = Window.partitionBy("event_date", "service").orderBy(
         F.col("response_time").desc(), F.col("partition").asc(), F.col("offset").asc()

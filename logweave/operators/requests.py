@@ -89,10 +89,14 @@ def late_arrivals(messages: DataFrame, delay_seconds: int = 120, window_seconds:
     arrived strictly before it (by timestamp, partition, offset): an exact
     running maximum over the arrival order, spread over range slices.
     """
-    positions = messages.dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), "value"
+    records = messages.select("partition", "offset", F.col("timestamp").alias("kafka_timestamp"), "value")
+    # Copies of a delivery are identical: drop them after parsing, on the few
+    # columns kept, rather than shuffling whole payloads.
+    events = (
+        decode_requests(records, keep=("partition", "offset", "kafka_timestamp"))
+        .select("partition", "offset", "kafka_timestamp", "event_time")
+        .dropDuplicates(["partition", "offset"])
     )
-    events = decode_requests(positions, keep=("partition", "offset", "kafka_timestamp"))
     with_frontier = exclusive_running_max(
         events, ["kafka_timestamp", "partition", "offset"], "event_time", "frontier"
     )

@@ -255,8 +255,7 @@ def distinct_endpoints_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def slowest_requests_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The slowest requests per day and service, each topic position once."""
     messages = T.read_request_messages(session.prepare(spark), base_dir)
-    positioned = RQ.decode_requests(messages.dropDuplicates(["partition", "offset"]), ("partition", "offset"))
-    return H.slowest_requests(positioned, k)
+    return H.slowest_requests(RQ.decode_requests(messages, ("partition", "offset")), k)
 
 
 def error_spike_detection(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -567,3 +567,8 @@ UNION ALL
 SELECT window_start, window_start + INTERVAL 1 MINUTE, NULL, endpoint, NULL, NULL, NULL, hits,
        'top_endpoints', strftime(window_start, '%Y-%m-%d') FROM per_endpoint
 """
+
+REQUEST_EVENTS_SQL = f"""
+WITH {_REQUEST_EVENTS}
+SELECT "timestamp", service, endpoint, category, response_time, event_time FROM events
+"""

@@ -38,6 +38,7 @@ CASES = [
     (B.normalize_endpoints, S.NORMALIZED_ENDPOINTS_SQL),
     (B.archive_daily_totals, S.DAILY_ARCHIVE_TOTALS_SQL),
     (B.classified_logs_to_metrics, S.LOG_MINUTE_METRICS_SQL),
+    (B.json_decode, S.REQUEST_EVENTS_SQL),
 ]
 
 STREAM_CASES = [
