@@ -23,3 +23,21 @@ def latest_file_lines(lines: DataFrame) -> DataFrame:
 def as_raw_records(lines: DataFrame, topic: str = "raw-logs") -> DataFrame:
     """File lines as unkeyed raw messages: the line text, unmodified, as UTF-8 bytes."""
     return lines.select(F.lit(topic).alias("topic"), F.encode("line", "UTF-8").alias("value"))
+
+
+def host_log_volume(lines: DataFrame) -> DataFrame:
+    """Per host and file day: files, lines, bytes and stack-trace continuation lines.
+
+    Input is the newest version of each file (``latest_file_lines``). The day is
+    the UTC date of the file's modification time; continuation lines are those
+    starting with a tab (a stack trace carried over from the line before).
+    """
+    return (
+        lines.groupBy("host", F.to_date("mtime").alias("file_date"))
+        .agg(
+            F.count_distinct("path").alias("files"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.octet_length("line")).cast("bigint").alias("bytes"),
+            F.count_if(F.col("line").startswith("\t")).alias("continuation_lines"),
+        )
+    )

@@ -235,3 +235,43 @@ def error_spikes(
         "baseline_mean",
         "baseline_std",
     )
+
+
+def route_status_daily(request_lines: DataFrame, fraction: float = 0.95) -> DataFrame:
+    """Per UTC day and normalised route of request log lines: status bands and latency.
+
+    Input rows are request events adapted from log lines (endpoint and
+    response time present). Counts of 4xx (ERROR) and 5xx (CRITICAL) codes,
+    their shares, and the exact 95th-percentile response time, found from
+    per-value counts as in ``percentile_from_counts``.
+    """
+    rows = request_lines.where(
+        F.col("event_time").isNotNull() & F.col("endpoint").isNotNull() & F.col("response_time").isNotNull()
+    ).select(
+        F.to_date("event_time").alias("event_date"),
+        normalize_route(F.col("endpoint")).alias("route"),
+        "category",
+        "response_time",
+    )
+    keys = ["event_date", "route"]
+    by_value = rows.groupBy(*keys, "response_time").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(_is(ERROR)).alias("errors"),
+        F.count_if(_is(CRITICAL)).alias("criticals"),
+    )
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("response_time").rowsBetween(Window.unboundedPreceding, 0)
+    ppm = int(round(fraction * 1_000_000))
+    walked = by_value.select(
+        *keys, "response_time", "n", "errors", "criticals",
+        F.sum("n").over(running).alias("cum"), F.sum("n").over(group).alias("total"),
+    )
+    reached = F.col("cum") * 1_000_000 >= F.col("total") * ppm
+    return walked.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.sum("criticals").cast("bigint").alias("criticals"),
+        (F.sum("errors") / F.sum("n")).alias("error_share"),
+        (F.sum("criticals") / F.sum("n")).alias("critical_share"),
+        F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
+    )

@@ -147,6 +147,11 @@ def template_count_anomalies(spark: SparkSession, base_dir: str, year: int = LOG
     return TP.count_vector_anomalies(TP.template_window_counts(lines))
 
 
+def route_status_daily(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Status bands and p95 latency per day and route, from request log lines."""
+    return H.route_status_daily(LG.logs_to_request_events(_logs(spark, base_dir), year))
+
+
 # --- authentication lines ----------------------------------------------------
 
 def user_login_sessions(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -301,3 +306,8 @@ def archive_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of the newest version of each host file, each once."""
     return FL.latest_file_lines(T.read_log_file_lines(session.prepare(spark), base_dir))
+
+
+def host_log_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, lines, bytes and stack-trace lines per host and day of the newest file versions."""
+    return FL.host_log_volume(FL.latest_file_lines(T.read_log_file_lines(session.prepare(spark), base_dir)))

@@ -572,3 +572,39 @@ REQUEST_EVENTS_SQL = f"""
 WITH {_REQUEST_EVENTS}
 SELECT "timestamp", service, endpoint, category, response_time, event_time FROM events
 """
+
+HOST_LOG_VOLUME_SQL = """
+WITH newest AS (SELECT host, path, max(mtime) AS mtime FROM log_file_lines GROUP BY ALL),
+lines AS (
+    SELECT DISTINCT l.host, l.path, l.mtime, l.line_no, l.line
+    FROM log_file_lines l JOIN newest n ON l.host = n.host AND l.path = n.path AND l.mtime = n.mtime
+)
+SELECT host, CAST(timezone('UTC', mtime) AS DATE) AS file_date, CAST(count(DISTINCT path) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(octet_length(encode(line))) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE starts_with(line, chr(9))) AS BIGINT) AS continuation_lines
+FROM lines GROUP BY ALL
+"""
+
+ROUTE_STATUS_DAILY_SQL = f"""
+WITH {_LOG_PIECES},
+adapted AS (
+    SELECT CAST(event_time AS DATE) AS event_date, {_SEVERITY} AS category,
+        regexp_extract(content, '^request [A-Z]+ ([^ ]+) took', 1) AS endpoint,
+        CAST(regexp_extract(content, ' took ([0-9]+) ms$', 1) AS DOUBLE) AS response_time
+    FROM timed
+    WHERE event_time IS NOT NULL AND regexp_full_match(content, 'request [A-Z]+ [^ ]+ took [0-9]+ ms')
+),
+routed AS (
+    SELECT *, array_to_string(list_transform(string_split(split_part(endpoint, '?', 1), '/'),
+            lambda s: CASE WHEN regexp_full_match(s, '[0-9]+') THEN '{{id}}' ELSE s END), '/') AS r0
+    FROM adapted
+)
+SELECT event_date, CASE WHEN r0 <> '/' AND ends_with(r0, '/') THEN r0[1:length(r0) - 1] ELSE r0 END AS route,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE category = 'ERROR') AS BIGINT) AS errors,
+       CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS criticals,
+       count(*) FILTER (WHERE category = 'ERROR') / count(*) AS error_share,
+       count(*) FILTER (WHERE category = 'CRITICAL') / count(*) AS critical_share,
+       quantile_disc(response_time, 0.95) AS p95_response_time
+FROM routed GROUP BY ALL
+"""

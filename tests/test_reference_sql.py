@@ -39,6 +39,8 @@ CASES = [
     (B.archive_daily_totals, S.DAILY_ARCHIVE_TOTALS_SQL),
     (B.classified_logs_to_metrics, S.LOG_MINUTE_METRICS_SQL),
     (B.json_decode, S.REQUEST_EVENTS_SQL),
+    (B.route_status_daily, S.ROUTE_STATUS_DAILY_SQL),
+    (B.host_log_volume, S.HOST_LOG_VOLUME_SQL),
 ]
 
 STREAM_CASES = [
