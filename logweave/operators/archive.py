@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.joins import null_safe_join
 
 ARCHIVE_COLUMNS = (
     "batch_id", "cluster", "window_start", "window_end", "service", "endpoint", "errors",
@@ -47,8 +46,10 @@ def upsert(compacted: DataFrame, updates: DataFrame) -> DataFrame:
 def daily_totals(current: DataFrame) -> DataFrame:
     """Per cluster, date, metric and group: the number of windows and the day's value.
 
-    Counts are summed; the mean response time is weighted by the requests of
-    the same cluster, window and service, over windows whose mean is known.
+    Counts are summed. The mean response time is weighted by the requests of
+    the same cluster, window and service, over windows whose mean is known:
+    the two metric rows of a window are paired by one aggregate on (cluster,
+    window, service) rather than a join, and NULL services pair like any other.
     """
     keys = ["cluster", "date", "metric_type", "service", "endpoint"]
     value = (
@@ -61,18 +62,30 @@ def daily_totals(current: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("windows"), F.sum(value).cast("double").alias("value"))
     )
-    means = current.where(F.col("metric_type") == "avg_response_time")
-    requests = current.where(F.col("metric_type") == "requests_per_service").select(
-        "cluster", "window_start", "service", F.col("requests").alias("_weight")
+    is_mean = F.col("metric_type") == "avg_response_time"
+    is_requests = F.col("metric_type") == "requests_per_service"
+    paired = (
+        current.where(is_mean | is_requests)
+        .groupBy("cluster", "window_start", "service")
+        .agg(
+            F.max(F.when(is_mean, F.col("date"))).alias("date"),
+            F.count_if(is_mean).alias("means"),
+            F.max(F.when(is_mean, F.col("avg_response_time"))).alias("mean"),
+            F.max(F.when(is_requests, F.col("requests"))).alias("weight"),
+        )
+        .where(F.col("means") > 0)
     )
-    weighted = null_safe_join(means, requests, ["cluster", "window_start", "service"], "left")
-    usable = F.col("avg_response_time").isNotNull() & F.col("_weight").isNotNull()
-    mean_rows = weighted.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("windows"),
+    usable = F.col("mean").isNotNull() & F.col("weight").isNotNull()
+    mean_rows = paired.groupBy("cluster", "date", "service").agg(
+        F.sum("means").alias("windows"),
         (
-            F.sum(F.when(usable, F.col("avg_response_time") * F.col("_weight")))
-            / F.sum(F.when(usable, F.col("_weight")))
+            F.sum(F.when(usable, F.col("mean") * F.col("weight")))
+            / F.sum(F.when(usable, F.col("weight")))
         ).alias("value"),
+    ).select(
+        "cluster", "date", F.lit("avg_response_time").alias("metric_type"), "service",
+        F.lit(None).cast("string").alias("endpoint"), F.col("windows").cast("bigint").alias("windows"),
+        "value",
     )
     return counts.unionByName(mean_rows).select(*keys, "windows", "value")
 

@@ -1,4 +1,4 @@
-"""Join helpers: NULL-matching keys and time-interval joins."""
+"""Time-interval joins."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keys appear once, from the left."""
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    joined = left.join(right, cond, how)
-    return joined.select(
-        *[left[k] for k in keys],
-        *[left[c] for c in left.columns if c not in keys],
-        *[right[c] for c in right.columns if c not in keys],
-    )
-
-
 def interval_join(
     points: DataFrame,
     intervals: DataFrame,
