@@ -172,6 +172,23 @@ def file_sink_job(
     return with_trigger(writer, trigger).start()
 
 
+def request_events(messages: DataFrame, max_lead: str | None = None) -> DataFrame:
+    """Decoded request events for the metric jobs.
+
+    With ``max_lead`` (an interval such as ``"1 day"``), events stamped further
+    ahead of their own arrival time are dropped before the watermark sees
+    them: one far-future straggler would otherwise close every open window.
+    Without it, every event counts, as the jobs are specified.
+    """
+    if max_lead is None:
+        return RQ.decode_requests(messages)
+    arrived = messages.withColumnRenamed("timestamp", "_arrival")
+    events = RQ.decode_requests(arrived, keep=("_arrival",))
+    return events.where(
+        F.col("event_time") <= F.col("_arrival") + F.expr(f"INTERVAL {max_lead}")
+    ).drop("_arrival")
+
+
 def metrics_append_job(
     messages: DataFrame,
     output: str,
@@ -179,9 +196,10 @@ def metrics_append_job(
     file_format: str = "parquet",
     watermark: str = M.DEFAULT_WATERMARK,
     trigger: str | None = None,
+    max_lead: str | None = None,
 ) -> StreamingQuery:
     """Final per-minute metrics, each window written once when the watermark closes it."""
-    metrics = M.metrics_all(RQ.decode_requests(messages), watermark=watermark)
+    metrics = M.metrics_all(request_events(messages, max_lead), watermark=watermark)
     options = {"timestampFormat": MS.JSON_OPTIONS["timestampFormat"]} if file_format == "json" else None
     writer = file_stream_writer(metrics, output, checkpoint, file_format, options=options)
     return with_trigger(writer, trigger).start()
@@ -195,9 +213,10 @@ def metrics_update_job(
     topic: MessageSink | None = None,
     watermark: str = M.DEFAULT_WATERMARK,
     trigger: str | None = None,
+    max_lead: str | None = None,
 ) -> StreamingQuery:
     """Running metric totals of changed groups, per batch, to a table, folder and topic."""
-    metrics = M.metrics_all(RQ.decode_requests(messages), watermark=watermark)
+    metrics = M.metrics_all(request_events(messages, max_lead), watermark=watermark)
     outputs = [_to_topic(topic, MS.encode_metrics)]
     if folder:
         outputs.append(_to_folder(folder))

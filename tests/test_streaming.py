@@ -177,3 +177,28 @@ def test_rejected_rows_of_the_job_equal_the_batch_checks(spark, sf_small):
     job = Counter(map(tuple, ST.rejected_logs(spark, sf_small).collect()))
     batch = Counter(map(tuple, B.rejected_logs(spark, sf_small).collect()))
     assert job == batch
+
+
+def test_far_future_events_can_be_kept_from_the_watermark(spark, tmp_path):
+    batches = [
+        [_request("00:00:10", "INFO", 1)],
+        # made-up straggler stamped decades ahead of its arrival
+        [json.dumps({"timestamp": "2099-01-01 00:00:00", "service": "api", "endpoint": "/a",
+                     "category": "INFO", "response_time": 1})],
+        [_request("00:00:15", "INFO", 1)],  # still checked against the watermark before the jump
+        [_request("00:00:20", "INFO", 1)],
+        [_request("00:05:00", "INFO", 1)],
+        [_request("00:05:10", "INFO", 1)],
+    ]
+    src = str(tmp_path / "in")
+    _write_batches(src, batches)
+    results = {}
+    for lead in (None, "1 day"):
+        out, ckpt = str(tmp_path / f"out-{lead}"), str(tmp_path / f"ckpt-{lead}")
+        stream = stream_files(spark, src, TOPIC_RECORD_DDL, max_files_per_trigger=1)
+        J.metrics_append_job(stream, out, ckpt, max_lead=lead).awaitTermination()
+        rows = spark.read.parquet(out).where("metric_type = 'requests_per_service'").collect()
+        results[lead] = {r["window_start"].strftime("%H:%M"): r["requests"] for r in rows}
+    # behind the straggler every window closes at once and the later rows are late
+    assert results[None] == {"00:00": 2}
+    assert results["1 day"] == {"00:00": 3}
