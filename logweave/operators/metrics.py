@@ -60,35 +60,37 @@ def metric_parts(
     )
 
 
+def _metric_row(label: str, errors: str, requests: str, avg: str, hits: str) -> str:
+    return (
+        f"named_struct('errors', CAST({errors} AS BIGINT), 'requests', CAST({requests} AS BIGINT), "
+        f"'avg_response_time', CAST({avg} AS DOUBLE), 'hits', CAST({hits} AS BIGINT), "
+        f"'metric_type', '{label}')"
+    )
+
+
+# The expansion as one SQL expression: three rows per service group, one per
+# endpoint group, each measure in its own column and the others NULL.
+_EXPAND_SQL = (
+    "inline(CASE WHEN dim = 'service' THEN array("
+    + _metric_row(SERVICE_METRICS[0], "criticals", "NULL", "NULL", "NULL") + ", "
+    + _metric_row(SERVICE_METRICS[1], "NULL", "rows", "NULL", "NULL") + ", "
+    + _metric_row(SERVICE_METRICS[2], "NULL", "NULL", "rt_sum / rt_count", "NULL")
+    + ") ELSE array("
+    + _metric_row(ENDPOINT_METRIC, "NULL", "NULL", "NULL", "rows")
+    + ") END)"
+)
+
+
 def expand_metrics(parts: DataFrame) -> DataFrame:
     """One row per metric: three per service group, one per endpoint group."""
-    null_long = F.lit(None).cast("bigint")
-    null_double = F.lit(None).cast("double")
-    mean = (F.col("rt_sum") / F.col("rt_count")).cast("double")
-
-    def row(label: str, errors, requests, avg, hits) -> Column:
-        return F.struct(
-            errors.cast("bigint").alias("errors"),
-            requests.cast("bigint").alias("requests"),
-            avg.cast("double").alias("avg_response_time"),
-            hits.cast("bigint").alias("hits"),
-            F.lit(label).alias("metric_type"),
-        )
-
-    service_rows = F.array(
-        row(SERVICE_METRICS[0], F.col("criticals"), null_long, null_double, null_long),
-        row(SERVICE_METRICS[1], null_long, F.col("rows"), null_double, null_long),
-        row(SERVICE_METRICS[2], null_long, null_long, mean, null_long),
-    )
-    endpoint_rows = F.array(row(ENDPOINT_METRIC, null_long, null_long, null_double, F.col("rows")))
-    is_service = F.col("dim") == "service"
     return parts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        F.when(is_service, F.col("key")).alias("service"),
-        F.when(~is_service, F.col("key")).alias("endpoint"),
-        F.inline(F.when(is_service, service_rows).otherwise(endpoint_rows)),
-    ).select(*METRIC_COLUMNS[:-1], F.date_format("window_start", "yyyy-MM-dd").alias("date"))
+        F.expr("CASE WHEN dim = 'service' THEN key END").alias("service"),
+        F.expr("CASE WHEN dim = 'endpoint' THEN key END").alias("endpoint"),
+        F.expr(_EXPAND_SQL),
+        F.date_format("window.start", "yyyy-MM-dd").alias("date"),
+    )
 
 
 def metrics_all(

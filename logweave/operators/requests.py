@@ -31,8 +31,11 @@ def decode_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     NULL fields. ``keep`` names record columns to carry along (for example the
     topic position).
     """
-    decoded = _parsed_once(messages, keep).select(*keep, *R.finish_request(F.col("_parts")))
-    return decoded.withColumn("event_time", R.parse_event_time(F.col("timestamp")))
+    parts = F.col("_parts")
+    ts = F.when(parts["whole"], parts["timestamp"])
+    return _parsed_once(messages, keep).select(
+        *keep, *R.finish_request(parts), R.parse_event_time(ts).alias("event_time")
+    )
 
 
 # Checks on a request message, in order; the first failing one is its reason.

@@ -132,9 +132,16 @@ def assign_templates(records: DataFrame, min_distinct: int = 3) -> DataFrame:
         "timestamp",
         message_text(F.col("pieces"), F.col("line")).alias("message"),
     ).withColumn("masked", masked_tokens(F.col("message")))
-    learned = mine_templates(lines, min_distinct)
+    learned = mine_templates(lines, min_distinct).withColumn("_shape", F.xxhash64("source"))
+    # Join on a 64-bit hash of the token array (cheap to shuffle and sort), with
+    # the arrays themselves compared as well so a hash collision cannot mislabel.
+    keyed = lines.withColumn("_shape", F.xxhash64("masked"))
     return (
-        lines.join(learned, lines["masked"] == learned["source"], "left")
+        keyed.join(
+            learned,
+            (keyed["_shape"] == learned["_shape"]) & (keyed["masked"] == learned["source"]),
+            "left",
+        )
         .select(
             "partition",
             "offset",
