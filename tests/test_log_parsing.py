@@ -10,6 +10,7 @@ from tests.helpers import log_line, records, tab
 
 
 def test_split_keeps_empty_pieces_and_ignores_extras(spark):
+    # made-up lines for the test, most of them deliberately incomplete
     lines = ["7\tMar\t3", "7\t\t3", tab(*[str(i) for i in range(11)]), "", None]
     rows = LG.parse_delimited(records(spark, lines)).collect()
     assert [rows[0][i] for i in range(3)] == ["7", "Mar", "3"]
@@ -64,6 +65,7 @@ def test_event_time_is_strict(spark):
 
 
 def test_syslog_lines(spark):
+    # made-up syslog lines for the test; the variants are deliberately malformed
     ok = "9 Mar 3 04:05:06 INFO su(pam_unix) 77 opened"
     lines = [
         ok,
@@ -105,6 +107,7 @@ def test_six_field_lines(spark):
 
 
 def test_clean_and_rejected_partition_every_record(spark):
+    # made-up records for the test, each failing one check
     lines = [log_line(), None, "1\tMar", log_line(line_id="x1"), log_line(pid="-5"),
              log_line(time="24:00:00"), log_line(line_id="99999999999999999999")]
     checked = LG.check_records(records(spark, lines), 2026)

@@ -16,6 +16,7 @@ def _msg(**fields) -> str:
 
 
 def test_decode_keeps_fields_and_nulls_bad_payloads(spark):
+    # made-up payloads for the test, several deliberately malformed
     values = [
         _msg(timestamp="2026-03-02T00:10:41.720Z", service="api", endpoint="/a", category="INFO",
              response_time=12.5, trace_id="x"),
@@ -59,6 +60,7 @@ def test_event_time_formats(spark):
 def test_validation_reasons(spark):
     good = dict(timestamp="2026-03-02 00:00:01", service="api", endpoint="/a", category="INFO",
                 response_time=1.0)
+    # made-up messages for the test, each broken in one way
     values = [
         _msg(**good),
         "nope",

@@ -9,6 +9,7 @@ from tests.helpers import log_line, records
 
 def test_mined_templates_mark_variable_tokens(spark):
     rng = random.Random(1)
+    # made-up log messages for the test
     lines = []
     for i in range(60):
         user = rng.choice(["ana", "bob", "cy", "dee", "eve"])
