@@ -608,3 +608,53 @@ SELECT event_date, CASE WHEN r0 <> '/' AND ends_with(r0, '/') THEN r0[1:length(r
        quantile_disc(response_time, 0.95) AS p95_response_time
 FROM routed GROUP BY ALL
 """
+
+# Syslog-style lines. RE2 classes standing in for Unicode \w, \d and \s.
+_UW = r"[\p{L}\p{M}\p{N}\p{Pc}]"
+_UD = r"\p{Nd}"
+_US = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}\x{0c}]"
+_SYSLOG_RE = (
+    f"^({_UW}+){_US}+({_UW}+){_US}+({_UD}+){_US}+({_UD}+:{_UD}+:{_UD}+){_US}+({_UW}+){_US}+"
+    f"((?:{_UW}|[()])+){_US}+({_UD}+){_US}+([^\\n]*)"
+)
+
+SYSLOG_RECORDS_SQL = f"""
+WITH raw AS (SELECT TRY(decode(value)) AS line FROM log_records),
+matched AS (
+    SELECT regexp_extract(line, '{_SYSLOG_RE}', ['id', 'month', 'day', 'clock', 'level', 'service', 'pid', 'rest'])
+           AS g
+    FROM raw WHERE regexp_matches(line, '{_SYSLOG_RE}')
+)
+SELECT
+    CASE WHEN regexp_full_match(g.day, '[0-9]{{1,2}}')
+          AND regexp_full_match(g.clock, '[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+          AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                            lower(g.month)) IS NOT NULL
+          AND TRY_CAST(split_part(g.clock, ':', 1) AS INTEGER) <= 23
+          AND TRY_CAST(split_part(g.clock, ':', 2) AS INTEGER) <= 59
+          AND TRY_CAST(split_part(g.clock, ':', 3) AS INTEGER) <= 59
+         THEN TRY(make_timestamp(2026,
+                list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                              lower(g.month)),
+                TRY_CAST(g.day AS INTEGER), TRY_CAST(split_part(g.clock, ':', 1) AS INTEGER),
+                TRY_CAST(split_part(g.clock, ':', 2) AS INTEGER), TRY_CAST(split_part(g.clock, ':', 3) AS INTEGER)))
+    END AS "timestamp",
+    g.level AS level, g.service AS service, TRY_CAST(g.pid AS INTEGER) AS pid,
+    regexp_replace(g.rest, '^{_US}+|{_US}+$', '', 'g') AS message
+FROM matched
+"""
+
+SIX_FIELD_RECORDS_SQL = """
+WITH raw AS (
+    SELECT "partition", "offset", "timestamp" AS arrival, TRY(decode(value)) AS line FROM log_records
+),
+pieces AS (SELECT *, string_split(line, chr(9)) AS p FROM raw WHERE line IS NOT NULL)
+SELECT timezone('UTC', arrival) AS kafka_timestamp, "partition", "offset",
+       CAST(p[1] AS INTEGER) AS day, p[2] AS month, CAST(p[3] AS INTEGER) AS year,
+       p[4] AS level, p[5] AS service, p[6] AS message,
+       CAST(TRY(make_date(CAST(p[3] AS INTEGER),
+            list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(p[2])),
+            CAST(p[1] AS INTEGER))) AS DATE) AS event_date
+FROM pieces
+WHERE len(p) = 6 AND regexp_full_match(p[1], '[0-9]{1,2}') AND regexp_full_match(p[3], '[0-9]{4}')
+"""

@@ -41,6 +41,8 @@ CASES = [
     (B.json_decode, S.REQUEST_EVENTS_SQL),
     (B.route_status_daily, S.ROUTE_STATUS_DAILY_SQL),
     (B.host_log_volume, S.HOST_LOG_VOLUME_SQL),
+    (B.parse_syslog, S.SYSLOG_RECORDS_SQL),
+    (B.parse_six_field_lines, S.SIX_FIELD_RECORDS_SQL),
 ]
 
 STREAM_CASES = [
@@ -57,6 +59,8 @@ STREAM_CASES = [
     (ST.validate_request_messages, S.VALIDATED_REQUESTS_SQL),
     (ST.ingest_log_files, S.LATEST_FILE_LINES_SQL),
     (ST.compact_metric_table, S.CURRENT_METRIC_ROWS_SQL),
+    (ST.parse_syslog_by_level, S.SYSLOG_RECORDS_SQL),
+    (ST.sink_parquet_by_level, S.SYSLOG_RECORDS_SQL),
 ]
 
 
