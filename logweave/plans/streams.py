@@ -57,6 +57,11 @@ def _source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return T.stream_table(spark, base_dir, name, min_partitions=spark.sparkContext.defaultParallelism)
 
 
+def _state(spark: SparkSession) -> int:
+    """State partitions for a landed-folder run: two per core."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
@@ -150,7 +155,7 @@ def stream_dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request-topic records with repeated deliveries dropped while streaming."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "dedupe")
-    _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt, partitions=_state(spark)))
     return _read(spark, out, T.TOPIC_RECORD_DDL)
 
 
@@ -158,7 +163,7 @@ def stream_metrics_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final per-minute metrics, emitted once when the watermark closes each window."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-append")
-    _run(J.metrics_append_job(_source(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.metrics_append_job(_source(spark, base_dir, "request_messages"), out, ckpt, partitions=_state(spark)))
     return _read(spark, out, METRIC_DDL)
 
 
@@ -167,7 +172,7 @@ def sink_metrics_json(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-json")
     messages = _source(spark, base_dir, "request_messages")
-    _run(J.metrics_append_job(messages, out, ckpt, file_format="json"))
+    _run(J.metrics_append_job(messages, out, ckpt, file_format="json", partitions=_state(spark)))
     return spark.read.schema(METRIC_DDL).options(
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).json(out)
@@ -178,7 +183,7 @@ def stream_metrics_update(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "metrics-update")
     messages = _source(spark, base_dir, "request_messages")
-    _run(J.metrics_update_job(messages, ckpt, folder=out))
+    _run(J.metrics_update_job(messages, ckpt, folder=out, partitions=_state(spark)))
     emitted = _read(spark, out, METRIC_DDL + ", batch_id BIGINT")
     return latest_by_batch(emitted, METRIC_KEYS).select(*M.METRIC_COLUMNS)
 
@@ -190,7 +195,7 @@ def sink_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     name = "aggregated_metrics_" + os.path.basename(os.path.dirname(out)).replace("-", "_")
     table = J.MetricTable(spark, name, out)
     messages = _source(spark, base_dir, "request_messages")
-    _run(J.metrics_update_job(messages, ckpt, table=table))
+    _run(J.metrics_update_job(messages, ckpt, table=table, partitions=_state(spark)))
     return table.latest()
 
 
@@ -207,11 +212,12 @@ def aggregate_request_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     table = J.MetricTable(spark, name, out + "-table")
     topic = MessageSink("aggregated-logs", folder=out + "-messages")
     running = J.metrics_update_job(
-        _source(spark, base_dir, "request_messages"), ckpt + "-update", table=table, topic=topic
+        _source(spark, base_dir, "request_messages"), ckpt + "-update", table=table, topic=topic,
+        partitions=_state(spark),
     )
     final = J.metrics_append_job(
         _source(spark, base_dir, "request_messages"), out + "-daily", ckpt + "-append",
-        file_format="json",
+        file_format="json", partitions=_state(spark),
     )
     _run(running)
     _run(final)
@@ -234,7 +240,7 @@ def stream_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts for final service-minutes with at least 5 CRITICAL requests and 20%."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "alerts")
-    _run(J.error_alert_job(_source(spark, base_dir, "request_messages"), out, ckpt))
+    _run(J.error_alert_job(_source(spark, base_dir, "request_messages"), out, ckpt, partitions=_state(spark)))
     return _read(spark, out, "window_start TIMESTAMP, service STRING, errors BIGINT, requests BIGINT")
 
 
@@ -266,7 +272,7 @@ def topic_sink(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> Data
     logs = _source(spark, base_dir, "log_records")
     _run(J.classify_job(logs, out + "-events", ckpt + "-events", year, parsed, trigger=None))
     requests = _source(spark, base_dir, "request_messages")
-    _run(J.metrics_update_job(requests, ckpt + "-metrics", topic=metrics))
+    _run(J.metrics_update_job(requests, ckpt + "-metrics", topic=metrics, partitions=_state(spark)))
     return (
         _read(spark, out + "-parsed", MESSAGE_DDL)
         .unionByName(_read(spark, out + "-metrics", MESSAGE_DDL))

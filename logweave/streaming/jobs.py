@@ -25,6 +25,7 @@ from logweave.streaming.sinks import (
     MessageSink,
     console_sink,
     file_stream_writer,
+    state_partitions,
     with_trigger,
     write_batch_partition,
 )
@@ -39,6 +40,7 @@ def _fan_out(
     trigger: str | None,
     output_mode: str = "append",
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -55,7 +57,8 @@ def _fan_out(
     )
     if name:
         writer = writer.queryName(name)
-    return with_trigger(writer, trigger).start()
+    with state_partitions(source.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def _to_folder(path: str, partition_by: tuple[str, ...] = ()):
@@ -197,12 +200,14 @@ def metrics_append_job(
     watermark: str = M.DEFAULT_WATERMARK,
     trigger: str | None = None,
     max_lead: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Final per-minute metrics, each window written once when the watermark closes it."""
     metrics = M.metrics_all(request_events(messages, max_lead), watermark=watermark)
     options = {"timestampFormat": MS.JSON_OPTIONS["timestampFormat"]} if file_format == "json" else None
     writer = file_stream_writer(metrics, output, checkpoint, file_format, options=options)
-    return with_trigger(writer, trigger).start()
+    with state_partitions(messages.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def metrics_update_job(
@@ -214,6 +219,7 @@ def metrics_update_job(
     watermark: str = M.DEFAULT_WATERMARK,
     trigger: str | None = None,
     max_lead: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running metric totals of changed groups, per batch, to a table, folder and topic."""
     metrics = M.metrics_all(request_events(messages, max_lead), watermark=watermark)
@@ -222,7 +228,7 @@ def metrics_update_job(
         outputs.append(_to_folder(folder))
     if table is not None:
         outputs.append(table.write_batch)
-    return _fan_out(metrics, checkpoint, outputs, trigger, output_mode="update")
+    return _fan_out(metrics, checkpoint, outputs, trigger, output_mode="update", partitions=partitions)
 
 
 class BatchTable:
@@ -434,6 +440,7 @@ def error_alert_job(
     min_ratio: float = 0.2,
     watermark: str = M.DEFAULT_WATERMARK,
     trigger: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """One alert per final service-minute whose CRITICAL requests reach the threshold."""
     events = RQ.decode_requests(messages).where(
@@ -450,7 +457,8 @@ def error_alert_job(
     alerts = per_minute.where(
         (F.col("errors") >= min_errors) & (F.col("errors") >= F.lit(min_ratio) * F.col("requests"))
     ).select(F.col("w.start").alias("window_start"), "service", "errors", "requests")
-    return with_trigger(file_stream_writer(alerts, output, checkpoint), trigger).start()
+    with state_partitions(messages.sparkSession, partitions):
+        return with_trigger(file_stream_writer(alerts, output, checkpoint), trigger).start()
 
 
 def dedupe_job(
@@ -459,6 +467,7 @@ def dedupe_job(
     checkpoint: str,
     delay: str = "1 hour",
     trigger: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Each topic position once; copies are identical, so their arrival times are equal.
 
@@ -468,7 +477,8 @@ def dedupe_job(
     unique = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
         ["topic", "partition", "offset"]
     )
-    return with_trigger(file_stream_writer(unique, output, checkpoint), trigger).start()
+    with state_partitions(records.sparkSession, partitions):
+        return with_trigger(file_stream_writer(unique, output, checkpoint), trigger).start()
 
 
 def archive_job(

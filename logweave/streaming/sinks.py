@@ -9,6 +9,8 @@ and overwrite that batch's partition, so a replayed batch replaces itself.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,27 @@ def file_stream_writer(
     return writer
 
 
+@contextmanager
+def state_partitions(spark, count: int | None):
+    """Sets the partition count of stateful operators for queries started inside.
+
+    A streaming aggregate or deduplication keeps the shuffle partition count
+    of its first start in its checkpoint, one state store per partition, and
+    adaptive execution does not resize it; so it is chosen here, for the
+    state the job will hold, rather than taken from the batch setting.
+    """
+    if not count:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(count)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def with_trigger(writer, trigger: str | None):
     """``None`` runs everything available and stops; otherwise a processing-time interval."""
     if trigger is None:
