@@ -3,8 +3,9 @@
 Dates and hours are taken in the session time zone, which the jobs pin to UTC.
 
 Each function maps a DataFrame to a DataFrame with built-in expressions only
-(no Python UDFs), so the same code runs in batch jobs and streaming queries,
-and every row maps to at most one output row without any shuffle.
+(no Python UDFs), so the same code runs in batch jobs and streaming queries.
+All but the deduplication and the quality report are per-record projections
+and filters that need no shuffle.
 """
 
 from __future__ import annotations
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
 
-PROVENANCE = ("kafka_timestamp", "partition", "offset")
-
-
 def split_once(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records with their decoded ``line`` and its tab ``pieces``, split once.
 

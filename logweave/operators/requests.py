@@ -9,9 +9,6 @@ from logweave.functions import logline as L
 from logweave.functions import requests as R
 from logweave.operators.ordered import exclusive_running_max
 
-REQUEST_EVENT_COLUMNS = ("timestamp", "service", "endpoint", "category", "response_time", "event_time")
-
-
 def _parsed_once(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Parses each payload once, behind a one-row generator.
 
