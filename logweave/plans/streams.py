@@ -253,7 +253,12 @@ def heavy_hitter_endpoints_approx(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both topics read as streams, each message with its position and arrival time."""
+    """Both topics read as streams, each message with its position and arrival time.
+
+    On a broker the reader (``kafka_topic_stream``) starts from the latest
+    offsets; over landed folders, which have no live end, every landed message
+    is read once.
+    """
     session.prepare(spark)
     out, ckpt = _dirs(spark, "topic-scan")
     both = _source(spark, base_dir, "log_records").unionByName(
