@@ -173,3 +173,48 @@ def test_scores_are_probabilities(spark, sf_small, name):
     out = getattr(B, name)(spark, sf_small)
     bounds = out.agg(F.min("score"), F.max("score"), F.count(F.lit(1))).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0 and bounds[2] > 0
+
+
+def test_fan_out_sinks_carry_the_same_rows_and_stamps(spark, sf_small, tmp_path):
+    from logweave.sources.tables import stream_table
+    from logweave.streaming import jobs as J
+    from logweave.streaming.sinks import MessageSink
+
+    out, ckpt, msgs = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "messages")
+    records = stream_table(spark, sf_small, "log_records", min_partitions=4)
+    J.classify_job(records, out, ckpt, 2026, MessageSink("parsed-logs", folder=msgs), trigger=None).awaitTermination()
+    parquet = spark.read.parquet(out).drop("batch_id")
+    stamps = {r[0] for r in parquet.select("processed_at").distinct().collect()}
+    assert len(stamps) == 1
+    stamp = stamps.pop().isoformat()
+
+    def key(obj):
+        return (obj.get("line_id"), obj.get("content"), obj.get("error_category"), obj.get("event_date"))
+
+    from_messages = Counter()
+    for r in spark.read.parquet(msgs).select("value").collect():
+        obj = json.loads(r["value"])
+        assert obj["processed_at"].replace("Z", "")[:19] == stamp[:19]
+        from_messages[key(obj)] += 1
+    from_parquet = Counter(
+        (r["line_id"], r["content"], r["error_category"], r["event_date"].isoformat() if r["event_date"] else None)
+        for r in parquet.collect()
+    )
+    assert from_messages == from_parquet
+
+
+def test_incident_model_ranks_held_out_minutes(spark, data_root):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    base = os.path.join(data_root, "sf0.1")
+    scored = B.incident_prediction(spark, base)
+    held_out = scored.where("window_start >= TIMESTAMP'2026-03-23 00:00:00'").withColumn(
+        "label", F.col("label").cast("double")
+    )
+    labels = {r[0] for r in held_out.select("label").distinct().collect()}
+    if labels != {0.0, 1.0}:
+        pytest.skip("the held-out minutes hold only one label")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
+    assert auc >= 0.75
