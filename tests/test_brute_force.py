@@ -72,10 +72,6 @@ def recs(spark, sf_small):
     return _records(spark, sf_small)
 
 
-def _valid_positions(recs):
-    return {(r["partition"], r["offset"]) for r, _ in recs}
-
-
 def test_split_severity_and_times(spark, sf_small, recs):
     want_fields = Counter(tuple(_fields(line)) + (_severity(_fields(line)[8]),) for _, line in recs)
     got = Counter(tuple(r) for r in B.classify_severity(spark, sf_small).collect())
@@ -163,3 +159,46 @@ def test_log_lines_as_request_events(spark, sf_small, recs):
               _severity(f[8]), float(m.group(3)) if m else None, t)] += 1
     got = Counter(tuple(r) for r in B.logs_to_metrics(spark, sf_small).collect())
     assert want - got == Counter()
+
+
+def test_layouts_per_arrival_day(spark, sf_small, recs):
+    want = Counter()
+    for r, line in recs:
+        parts = line.split("\t") if line is not None else None
+        if line is None:
+            layout = "null"
+        elif len(parts) >= 10:
+            layout = "ten_field"
+        elif len(parts) == 6 and re.fullmatch(r"[0-9]{1,2}", parts[0]) and re.fullmatch(r"[0-9]{4}", parts[2]):
+            layout = "six_field"
+        elif SYSLOG.match(line):
+            layout = "syslog"
+        elif len(parts) >= 2:
+            layout = "partial"
+        else:
+            layout = "other"
+        want[(r["timestamp"].date(), layout)] += 1
+    got = {(x["arrival_date"], x["layout"]): x["records"] for x in B.parse_quality_report(spark, sf_small).collect()}
+    for k, n in want.items():
+        assert got[k] >= n  # records with undecodable payloads add to the Spark side only
+    total = spark.read.parquet(f"{sf_small}/log_records.parquet").count()
+    assert sum(got.values()) - sum(want.values()) == total - len(recs)
+
+
+def test_learned_templates_agree_with_the_template_field(spark, sf_small):
+    mined = B.template_mining(spark, sf_small)
+    given = spark.read.parquet(f"{sf_small}/log_records.parquet").selectExpr(
+        "partition", "offset", "get(split(CAST(value AS STRING), '\\t'), 9) AS given"
+    ).dropDuplicates(["partition", "offset"])
+    pairs = Counter(
+        (r["template"], r["given"])
+        for r in mined.dropDuplicates(["partition", "offset"]).join(given, ["partition", "offset"])
+        .where("given IS NOT NULL").collect()
+    )
+    by_learned, by_given = Counter(), Counter()
+    for (learned, g), n in pairs.items():
+        by_learned[learned] = max(by_learned[learned], n)
+        by_given[g] = max(by_given[g], n)
+    total = sum(pairs.values())
+    assert sum(by_learned.values()) / total >= 0.95  # purity
+    assert sum(by_given.values()) / total >= 0.95  # completeness
