@@ -88,3 +88,25 @@ def normalize_route(endpoint: Column) -> Column:
     no_query = F.regexp_replace(endpoint, r"\?[\s\S]*\z", "")
     ids = F.regexp_replace(no_query, r"(^|/)[0-9]+(?=/|\z)", "$1{id}")
     return F.regexp_replace(ids, r"(?<=[\s\S])/\z", "")
+
+
+# Response times are summed as decimals with six places: the sum is exact, so a
+# mean does not depend on the order in which partial sums meet, and equal input
+# always gives the same bits. Values beyond 10^32 do not fit and count as NULL.
+EXACT_TIME = "DECIMAL(38,6)"
+
+
+def exact_time(rt: Column) -> Column:
+    """A response time as an exact decimal (NULL when it does not fit)."""
+    return rt.try_cast(EXACT_TIME)
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean from an exact decimal sum and a count; NULL when the count is zero."""
+    return F.when(count > 0, total.cast("double") / count.cast("double"))
+
+
+def mean_time(rt: Column) -> Column:
+    """Aggregate: the exact-sum mean of the non-NULL response times."""
+    exact = exact_time(rt)
+    return exact_mean(F.sum(exact), F.count(exact))

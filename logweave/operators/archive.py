@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.requests import exact_mean, exact_time
+
 
 ARCHIVE_COLUMNS = (
     "batch_id", "cluster", "window_start", "window_end", "service", "endpoint", "errors",
@@ -75,12 +77,12 @@ def daily_totals(current: DataFrame) -> DataFrame:
         )
         .where(F.col("means") > 0)
     )
-    usable = F.col("mean").isNotNull() & F.col("weight").isNotNull()
+    exact = exact_time(F.col("mean"))
+    usable = exact.isNotNull() & F.col("weight").isNotNull()
     mean_rows = paired.groupBy("cluster", "date", "service").agg(
         F.sum("means").alias("windows"),
-        (
-            F.sum(F.when(usable, F.col("mean") * F.col("weight")))
-            / F.sum(F.when(usable, F.col("weight")))
+        exact_mean(
+            F.sum(F.when(usable, exact * F.col("weight"))), F.sum(F.when(usable, F.col("weight")))
         ).alias("value"),
     ).select(
         "cluster", "date", F.lit("avg_response_time").alias("metric_type"), "service",

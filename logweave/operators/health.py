@@ -6,7 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL, ERROR, normalize_route
+from logweave.functions.requests import (
+    CRITICAL,
+    ERROR,
+    exact_mean,
+    exact_time,
+    mean_time,
+    normalize_route,
+)
 
 
 def _is(category: str) -> Column:
@@ -97,7 +104,10 @@ def service_health_daily(events: DataFrame, fraction: float = 0.95) -> DataFrame
         F.sum("n").alias("requests"),
         F.sum("errors").alias("errors"),
         F.sum("criticals").alias("criticals"),
-        (F.sum(F.col("response_time") * F.col("n")) / F.sum(timed_n)).alias("avg_response_time"),
+        exact_mean(
+            F.sum(exact_time(F.col("response_time")) * F.col("n")),
+            F.sum(F.when(exact_time(F.col("response_time")).isNotNull(), F.col("n"))),
+        ).alias("avg_response_time"),
         F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
     )
     return daily.select(
@@ -123,7 +133,7 @@ def route_metrics_hourly(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(_is(CRITICAL)).alias("criticals"),
-            F.avg("response_time").alias("avg_response_time"),
+            mean_time(F.col("response_time")).alias("avg_response_time"),
         )
     )
 

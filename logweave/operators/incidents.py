@@ -6,19 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL
+from logweave.functions.requests import CRITICAL, exact_mean, mean_time
 from logweave.operators.joins import interval_join
 from logweave.session import materialize
 
 
 def resolution_times(incidents: DataFrame) -> DataFrame:
     """Per service and severity: incident counts and resolution minutes."""
-    minutes = (F.unix_micros("resolved_at") - F.unix_micros("opened_at")) / F.lit(60_000_000.0)
+    micros = F.unix_micros("resolved_at") - F.unix_micros("opened_at")
     return incidents.groupBy("service", "severity").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(F.col("resolved_at").isNull()).alias("open_incidents"),
-        F.avg(minutes).alias("mean_minutes"),
-        F.max(minutes).alias("max_minutes"),
+        # exact sums of microseconds, converted once: the mean does not depend on order
+        (exact_mean(F.sum(micros), F.count(micros)) / F.lit(60_000_000.0)).alias("mean_minutes"),
+        (F.max(micros) / F.lit(60_000_000.0)).alias("max_minutes"),
     )
 
 
@@ -54,7 +55,7 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
                 F.count_if((F.col("phase") == phase) & (F.col("category") == CRITICAL)).alias(
                     f"criticals_{phase}"
                 ),
-                F.avg(F.when(F.col("phase") == phase, F.col("response_time"))).alias(
+                mean_time(F.when(F.col("phase") == phase, F.col("response_time"))).alias(
                     f"avg_rt_{phase}"
                 ),
             )

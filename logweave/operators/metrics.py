@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL
+from logweave.functions.requests import CRITICAL, exact_time, mean_time
 
 METRIC_COLUMNS = (
     "window_start", "window_end", "service", "endpoint", "errors", "requests",
@@ -55,8 +55,8 @@ def metric_parts(
     return keyed.groupBy("window", "dim", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_is_critical(F.col("category"))).alias("criticals"),
-        F.sum("response_time").alias("rt_sum"),
-        F.count("response_time").alias("rt_count"),
+        F.sum(exact_time(F.col("response_time"))).alias("rt_sum"),
+        F.count(exact_time(F.col("response_time"))).alias("rt_count"),
     )
 
 
@@ -74,7 +74,10 @@ _EXPAND_SQL = (
     "inline(CASE WHEN dim = 'service' THEN array("
     + _metric_row(SERVICE_METRICS[0], "criticals", "NULL", "NULL", "NULL") + ", "
     + _metric_row(SERVICE_METRICS[1], "NULL", "rows", "NULL", "NULL") + ", "
-    + _metric_row(SERVICE_METRICS[2], "NULL", "NULL", "rt_sum / rt_count", "NULL")
+    + _metric_row(
+        SERVICE_METRICS[2], "NULL", "NULL",
+        "CASE WHEN rt_count > 0 THEN CAST(rt_sum AS DOUBLE) / CAST(rt_count AS DOUBLE) END", "NULL",
+    )
     + ") ELSE array("
     + _metric_row(ENDPOINT_METRIC, "NULL", "NULL", "NULL", "rows")
     + ") END)"
@@ -121,7 +124,7 @@ def requests_per_service(events: DataFrame, window: str = DEFAULT_WINDOW) -> Dat
 
 
 def avg_response_time(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
-    return _per_service(events, window, "avg_response_time", F.avg("response_time"))
+    return _per_service(events, window, "avg_response_time", mean_time(F.col("response_time")))
 
 
 def endpoint_hits(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:

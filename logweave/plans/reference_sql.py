@@ -45,6 +45,17 @@ events AS (
 _MINUTE = "make_timestamp(CAST(floor(epoch_us(event_time) / 60000000) AS BIGINT) * 60000000)"
 _DAY = "make_timestamp(CAST(floor(epoch_us(event_time) / 86400000000) AS BIGINT) * 86400000000)"
 
+
+
+def _mean_time(expr: str = "response_time") -> str:
+    """Mean of response times from an exact six-place decimal sum."""
+    exact = f"TRY_CAST({expr} AS DECIMAL(38,6))"
+    return (
+        f"CASE WHEN count({exact}) > 0 "
+        f"THEN CAST(sum({exact}) AS DOUBLE) / CAST(count({exact}) AS DOUBLE) END"
+    )
+
+
 ERRORS_PER_MINUTE_SQL = f"""
 WITH {_REQUEST_EVENTS}
 SELECT {_MINUTE} AS window_start, {_MINUTE} + INTERVAL 1 MINUTE AS window_end, service,
@@ -64,7 +75,7 @@ GROUP BY ALL
 AVG_RESPONSE_TIME_SQL = f"""
 WITH {_REQUEST_EVENTS}
 SELECT {_MINUTE} AS window_start, {_MINUTE} + INTERVAL 1 MINUTE AS window_end, service,
-       avg(response_time) AS avg_response_time
+       {_mean_time()} AS avg_response_time
 FROM events WHERE event_time IS NOT NULL
 GROUP BY ALL
 """
@@ -102,7 +113,7 @@ per_service AS (
     SELECT window_start, service,
            CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS errors,
            CAST(count(*) AS BIGINT) AS requests,
-           avg(response_time) AS avg_response_time
+           {_mean_time()} AS avg_response_time
     FROM timed GROUP BY ALL
 ),
 per_endpoint AS (
@@ -138,7 +149,7 @@ SELECT CAST(event_time AS DATE) AS event_date, service,
        CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS criticals,
        (count(*) FILTER (WHERE category = 'ERROR') + count(*) FILTER (WHERE category = 'CRITICAL'))
            / count(*) AS error_rate,
-       avg(response_time) AS avg_response_time,
+       {_mean_time()} AS avg_response_time,
        quantile_disc(response_time, 0.95) AS p95_response_time
 FROM events WHERE event_time IS NOT NULL
 GROUP BY ALL
@@ -158,7 +169,7 @@ SELECT hour_start, service,
        CASE WHEN r0 <> '/' AND ends_with(r0, '/') THEN r0[1:length(r0) - 1] ELSE r0 END AS route,
        CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS criticals,
-       avg(response_time) AS avg_response_time
+       {_mean_time()} AS avg_response_time
 FROM routed GROUP BY ALL
 """
 
@@ -196,8 +207,9 @@ FROM (
 INCIDENT_RESOLUTION_TIMES_SQL = """
 SELECT service, severity, CAST(count(*) AS BIGINT) AS incidents,
        CAST(count(*) FILTER (WHERE resolved_at IS NULL) AS BIGINT) AS open_incidents,
-       avg((epoch_us(resolved_at) - epoch_us(opened_at)) / 60000000.0) AS mean_minutes,
-       max((epoch_us(resolved_at) - epoch_us(opened_at)) / 60000000.0) AS max_minutes
+       CAST(sum(epoch_us(resolved_at) - epoch_us(opened_at)) AS DOUBLE)
+           / CAST(count(epoch_us(resolved_at) - epoch_us(opened_at)) AS DOUBLE) / 60000000.0 AS mean_minutes,
+       max(epoch_us(resolved_at) - epoch_us(opened_at)) / 60000000.0 AS max_minutes
 FROM incidents GROUP BY ALL
 """
 
@@ -414,14 +426,15 @@ SELECT i.incident_id, i.service,
         AS requests_during,
     CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at AND e.event_time < i.ends
                                       AND e.category = 'CRITICAL') AS BIGINT) AS criticals_during,
-    avg(e.response_time) FILTER (WHERE e.event_time >= i.opened_at AND e.event_time < i.ends) AS avg_rt_during,
+    {_mean_time("CASE WHEN e.event_time >= i.opened_at AND e.event_time < i.ends THEN e.response_time END")}
+        AS avg_rt_during,
     CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
                                       AND e.event_time < i.opened_at) AS BIGINT) AS requests_before,
     CAST(count(e.event_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
                                       AND e.event_time < i.opened_at AND e.category = 'CRITICAL') AS BIGINT)
         AS criticals_before,
-    avg(e.response_time) FILTER (WHERE e.event_time >= i.opened_at - INTERVAL 1 HOUR
-                                  AND e.event_time < i.opened_at) AS avg_rt_before
+    {_mean_time("CASE WHEN e.event_time >= i.opened_at - INTERVAL 1 HOUR AND e.event_time < i.opened_at "
+                "THEN e.response_time END")} AS avg_rt_before
 FROM inc i LEFT JOIN ev e ON e.service = i.service
 GROUP BY i.incident_id, i.service
 """
@@ -490,9 +503,10 @@ counts AS (
 ),
 means AS (
     SELECT m.cluster, m.date, m.metric_type, m.service, m.endpoint, CAST(count(*) AS BIGINT) AS windows,
-           sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL
-                    THEN m.avg_response_time * r.requests END)
-           / sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL THEN r.requests END)
+           CAST(sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL
+                    THEN TRY_CAST(m.avg_response_time AS DECIMAL(38,6)) * r.requests END) AS DOUBLE)
+           / CAST(sum(CASE WHEN m.avg_response_time IS NOT NULL AND r.requests IS NOT NULL
+                      THEN r.requests END) AS DOUBLE)
                AS value
     FROM cur m LEFT JOIN cur r
       ON r.metric_type = 'requests_per_service' AND r.cluster = m.cluster
@@ -547,7 +561,7 @@ adapted AS (
 per_service AS (
     SELECT {_MINUTE} AS window_start, service,
            CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS errors,
-           CAST(count(*) AS BIGINT) AS requests, avg(response_time) AS avg_response_time
+           CAST(count(*) AS BIGINT) AS requests, {_mean_time()} AS avg_response_time
     FROM adapted GROUP BY ALL
 ),
 per_endpoint AS (
