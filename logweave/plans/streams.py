@@ -294,7 +294,9 @@ def _run_clean_logs_job(spark: SparkSession, base_dir: str, year: int):
 
     session.prepare(spark)
     out, ckpt = _dirs(spark, "clean-logs")
-    table = J.BatchTable(spark, _table_name(out, "clean_logs"), out + "-table", J.CLEAN_LOG_DDL, ("event_date",))
+    table = J.BatchTable(
+        spark, _table_name(out, "clean_logs"), out + "-table", J.CLEAN_LOG_DDL, ("event_date",), ("offset",)
+    )
     rejected = out + "-rejected"
     _run(J.clean_logs_job(_source(spark, base_dir, "log_records"), year, table, rejected, ckpt, trigger=None))
     return table.read().select(*CLEAN_COLUMNS), rejected
@@ -320,7 +322,8 @@ def validate_request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "validate")
     table = J.BatchTable(
-        spark, _table_name(out, "request_events"), out + "-table", J.REQUEST_EVENT_TABLE_DDL, ("event_date",)
+        spark, _table_name(out, "request_events"), out + "-table", J.REQUEST_EVENT_TABLE_DDL,
+        ("event_date",), ("offset",),
     )
     quarantine = out + "-quarantine"
     _run(J.quarantine_job(_source(spark, base_dir, "request_messages"), table, quarantine, ckpt, trigger=None))

@@ -238,9 +238,18 @@ class BatchTable:
     and its batch id), so a retried batch leaves the table as if written once.
     """
 
-    def __init__(self, spark, name: str, location: str, ddl: str, partition_by: tuple[str, ...]):
+    def __init__(
+        self,
+        spark,
+        name: str,
+        location: str,
+        ddl: str,
+        partition_by: tuple[str, ...],
+        spread_by: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.name = name
+        self.spread_by = spread_by
         fields = [c.strip().split(" ", 1) for c in ddl.split(",")]
         self.columns = [f[0] for f in fields]
         self.partition_by = partition_by
@@ -256,6 +265,11 @@ class BatchTable:
         rows = batch.select(
             *data, *self.partition_by, F.lit(int(batch_id)).cast("bigint").alias("batch_id")
         )
+        if self.spread_by:
+            # Contiguous ranges of (partition values, spread columns): each task
+            # writes into one or two folders, so a batch makes few files, and a
+            # busy date is still split over several tasks.
+            rows = rows.repartitionByRange(*self.partition_by, *self.spread_by)
         # The batch runs in its own session: set the overwrite mode there.
         batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         rows.write.insertInto(self.name, overwrite=True)
@@ -278,7 +292,7 @@ class MetricTable(BatchTable):
     KEYS = ["metric_type", "window_start", "service", "endpoint"]
 
     def __init__(self, spark, name: str, location: str):
-        super().__init__(spark, name, location, METRIC_TABLE_DDL, ("date",))
+        super().__init__(spark, name, location, METRIC_TABLE_DDL, ("date",), ("window_start",))
 
     def latest(self) -> DataFrame:
         from logweave.streaming.sinks import latest_by_batch
