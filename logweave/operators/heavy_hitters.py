@@ -13,7 +13,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SUMMARY_DDL = "endpoint STRING, hits BIGINT, batch_id BIGINT"
 
 
 def exact_counts(endpoints: DataFrame) -> DataFrame:
@@ -49,18 +48,31 @@ def merge(summary: DataFrame, addition: DataFrame, counters: int) -> DataFrame:
     return kept.unionByName(total)
 
 
+SLOT_DDL = "endpoint STRING, hits BIGINT, batch_id BIGINT, slot INT"
+
+
 def previous_summary(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """The summary stored by the latest batch before ``batch_id`` (empty if none)."""
+    """The summary stored by batch ``batch_id - 1`` (empty before the first batch).
+
+    Summaries alternate between two slots (``slot=0`` and ``slot=1``): batch b
+    reads slot (b-1) mod 2 and writes slot b mod 2, so storage stays at two
+    summaries however long the stream runs, and a failed or replayed write of
+    batch b never touches the summary it reads.
+    """
     empty = spark.createDataFrame([], "endpoint STRING, hits BIGINT")
+    if batch_id == 0:
+        return empty
     try:
-        stored = spark.read.schema(SUMMARY_DDL).parquet(folder)
+        stored = spark.read.schema(SLOT_DDL).parquet(folder)
     except AnalysisException:
         return empty
-    earlier = stored.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
+    slot = stored.where(F.col("slot") == (batch_id - 1) % 2)
+    found = slot.agg(F.max("batch_id")).first()[0]
+    if found is None:
         return empty
-    return earlier.where(F.col("batch_id") == last).select("endpoint", "hits")
+    if found != batch_id - 1:
+        raise RuntimeError(f"summary slot holds batch {found}, expected {batch_id - 1}")
+    return slot.select("endpoint", "hits")
 
 
 def merge_summary(
@@ -69,8 +81,27 @@ def merge_summary(
     return merge(previous_summary(spark, folder, batch_id), exact_counts(batch), counters)
 
 
+def store_summary(summary: DataFrame, folder: str, batch_id: int) -> None:
+    """Writes the summary of ``batch_id`` into its slot, replacing what the slot held."""
+    (
+        summary.select("endpoint", "hits")
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .withColumn("slot", F.lit(batch_id % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(folder)
+    )
+
+
 def latest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return previous_summary(spark, folder, 1 << 62)
+    """The newest stored summary."""
+    try:
+        stored = spark.read.schema(SLOT_DDL).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], "endpoint STRING, hits BIGINT")
+    newest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == F.lit(newest)).select("endpoint", "hits")
 
 
 def report(summary: DataFrame, share: float = 0.01, counters: int = 1000) -> DataFrame:

@@ -517,16 +517,17 @@ def heavy_hitter_job(
     the (counters+1)-th largest count is subtracted from all and non-positive
     ones are dropped. Every estimate is at most N/(counters+1) below the true
     count, N being the number of requests with an endpoint. The summary of
-    batch b is stored under ``batch_id=b`` and built only from the summary
-    before it, so a replayed batch rebuilds the same summary.
+    batch b is built only from the summary of batch b-1, kept in the other of
+    two slots, so a replayed batch rebuilds the same summary and storage stays
+    at two summaries.
     """
-    from logweave.operators.heavy_hitters import merge_summary
+    from logweave.operators.heavy_hitters import merge_summary, store_summary
 
     endpoints = RQ.decode_requests(messages).select("endpoint")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merged = merge_summary(batch.sparkSession, summary_folder, batch, batch_id, counters)
-        write_batch_partition(merged, batch_id, summary_folder)
+        store_summary(merged, summary_folder, batch_id)
 
     writer = endpoints.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -202,3 +202,33 @@ def test_far_future_events_can_be_kept_from_the_watermark(spark, tmp_path):
     # behind the straggler every window closes at once and the later rows are late
     assert results[None] == {"00:00": 2}
     assert results["1 day"] == {"00:00": 3}
+
+
+def test_heavy_hitter_summary_survives_batches_and_replay(spark, tmp_path):
+    from logweave.operators import heavy_hitters as HH
+
+    # made-up request messages for the test: one endpoint much hotter than the rest
+    batches = [[json.dumps({"timestamp": "2024-01-01 00:00:00", "service": "s", "endpoint": e,
+                            "category": "INFO", "response_time": 1})
+                for e in (["/hot"] * 30 + [f"/e{b}{i}" for i in range(20)])] for b in range(4)]
+    src = str(tmp_path / "in")
+    _write_batches(src, batches)
+    out, ckpt = str(tmp_path / "summary"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = stream_files(spark, src, TOPIC_RECORD_DDL, max_files_per_trigger=1)
+        J.heavy_hitter_job(stream, out, ckpt, counters=10).awaitTermination()
+
+    run()
+    first = {r["endpoint"]: r["hits"] for r in HH.latest_summary(spark, out).collect()}
+    assert first[None] == 200 and first["/hot"] >= 120 - 200 / 11
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    assert {r["endpoint"]: r["hits"] for r in HH.latest_summary(spark, out).collect()} == first
+    reported = {r["endpoint"] for r in HH.report(HH.latest_summary(spark, out), 0.01, 10).collect()}
+    assert "/hot" in reported
