@@ -93,31 +93,40 @@ def daily_totals(current: DataFrame) -> DataFrame:
 
 
 class CompactedTable:
-    """The compacted metric archive kept as versioned Parquet folders.
+    """The compacted metric archive as one Parquet table partitioned by date.
 
-    ``merge`` upserts an archive slice into the newest version and writes the
-    result as the next version; readers take the newest complete version.
-    Merging slices in any order, or one slice twice, gives the same table.
+    ``merge`` upserts an archive slice: only the dates the slice touches are
+    read, compacted with the slice and written back with dynamic partition
+    overwrite, so other dates are left alone. Merging slices in any order, or
+    one slice twice, gives the same table; a merge interrupted midway is
+    repaired by running it again.
     """
 
     def __init__(self, spark, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version = 0
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version:08d}"
 
     def current(self) -> DataFrame:
-        if self.version == 0:
-            schema = ", ".join(f"{c} {t}" for c, t in _ARCHIVE_TYPES)
+        from pyspark.errors import AnalysisException
+
+        schema = ", ".join(f"{c} {t}" for c, t in _ARCHIVE_TYPES)
+        try:
+            return self.spark.read.schema(schema).parquet(self.folder).select(*ARCHIVE_COLUMNS)
+        except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._path(self.version))
 
     def merge(self, archive_slice: DataFrame) -> DataFrame:
-        merged = upsert(self.current(), archive_slice)
-        merged.write.parquet(self._path(self.version + 1))
-        self.version += 1
+        from logweave.session import materialize
+
+        touched = self.current().join(archive_slice.select("date").distinct(), "date", "left_semi")
+        # Written once before the overwrite, so the table is not read while rewritten.
+        merged = materialize(upsert(touched, archive_slice), "compaction")
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(self.folder)
+        )
         return self.current()
 
 

@@ -167,3 +167,22 @@ def test_interval_join_matches_brute_force(spark):
     for limit in (10_000, 0):  # one shuffle with an open bucket, or a second pass
         joined = interval_join(p, s, "service", "t", "start", "stop", 1800, open_key_limit=limit)
         assert sorted((r["id"], r["t"]) for r in joined.collect()) == want
+
+
+def test_compacted_table_rewrites_only_touched_dates(spark, tmp_path):
+    cols = "batch_id long, cluster string, window_start timestamp, window_end timestamp, service string, " \
+           "endpoint string, errors long, requests long, avg_response_time double, hits long, " \
+           "metric_type string, date string"
+    rows = []
+    for day in (2, 3):
+        w = dt.datetime(2026, 3, day)
+        for b in range(1, 4):
+            rows.append((b * day, "c1", w, w + dt.timedelta(minutes=1), "x", None, None, b, None, None,
+                         "requests_per_service", f"2026-03-0{day}"))
+    full = spark.createDataFrame(rows, cols)
+    once = sorted((tuple(r) for r in A.compact(full).collect()), key=repr)
+    for order in ((3, 1, 2, 1), (1, 2, 3)):
+        table = A.CompactedTable(spark, str(tmp_path / f"t{len(order)}"))
+        for b in order:
+            table.merge(spark.createDataFrame([r for r in rows if r[0] in (b * 2, b * 3)], cols))
+        assert sorted((tuple(r) for r in table.current().collect()), key=repr) == once
