@@ -51,7 +51,7 @@ def sessionize(
     ts: str,
     gap_seconds: int,
     split_at_gap_equal: bool,
-    chunk_seconds: int = 86_400,
+    chunk_seconds: int = 3_600,
 ) -> DataFrame:
     """Adds ``session_start``: events of a key split wherever the time gap breaks.
 
@@ -59,7 +59,7 @@ def sessionize(
     than ``gap_seconds`` (or equal to it, with ``split_at_gap_equal``).
 
     To keep a hot key from landing in one task, each key's events are cut into
-    time chunks. Sessions are found inside each chunk by a sorted window; the
+    time chunks (an hour by default). Sessions are found inside each chunk by a sorted window; the
     chunk fragments (a few per key and chunk) are then stitched across chunk
     borders by a second window over fragments only, and joined back on
     (key, chunk, fragment).
