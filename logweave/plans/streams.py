@@ -13,15 +13,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave import session
 from logweave.functions.logline import LOG_FIELDS
 from logweave.operators import heavy_hitters as HH
 from logweave.operators import metrics as M
-from logweave.operators.logs import parse_delimited, parse_syslog, classify_records
+from logweave.operators.archive import CompactedTable
+from logweave.operators.logs import CLEAN_COLUMNS, classify_records, parse_delimited, parse_syslog
+from logweave.operators.requests import decode_requests
 from logweave.sources import tables as T
 from logweave.streaming import jobs as J
-from logweave.streaming.sinks import MessageSink, latest_by_batch
+from logweave.streaming.sinks import MessageSink, latest_by_batch, write_metric_datasets
 
 LOG_YEAR = 2026
 
@@ -226,9 +229,6 @@ def aggregate_request_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
     """The combined metrics written as four per-metric datasets by date, read back."""
-    from logweave.operators.requests import decode_requests
-    from logweave.streaming.sinks import write_metric_datasets
-
     session.prepare(spark)
     out, _ = _dirs(spark, "by-metric")
     metrics = M.metrics_all(decode_requests(T.read_request_messages(spark, base_dir)))
@@ -290,8 +290,6 @@ def _table_name(out: str, prefix: str) -> str:
 
 
 def _run_clean_logs_job(spark: SparkSession, base_dir: str, year: int):
-    from logweave.operators.logs import CLEAN_COLUMNS
-
     session.prepare(spark)
     out, ckpt = _dirs(spark, "clean-logs")
     table = J.BatchTable(
@@ -327,8 +325,6 @@ def validate_request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     quarantine = out + "-quarantine"
     _run(J.quarantine_job(_source(spark, base_dir, "request_messages"), table, quarantine, ckpt, trigger=None))
-    from pyspark.sql import functions as F
-
     good = table.read().select("partition", "offset", "kafka_timestamp", F.lit(True).alias("valid"),
                                F.lit(None).cast("string").alias("reason"))
     bad = _read(spark, quarantine, "partition INT, offset BIGINT, kafka_timestamp TIMESTAMP, reason STRING, "
@@ -354,10 +350,6 @@ def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
     The archive is merged in two slices, older batches second, then the second
     slice again: the newest batch still wins and the replay changes nothing.
     """
-    from pyspark.sql import functions as F
-
-    from logweave.operators.archive import CompactedTable
-
     session.prepare(spark)
     out, _ = _dirs(spark, "compacted")
     archive = T.read_metric_updates(spark, base_dir)
