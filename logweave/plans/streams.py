@@ -360,3 +360,16 @@ def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
     table.merge(newer)
     table.merge(older)
     return table.merge(older)
+
+
+def stream_login_sessions(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Sign-in sessions per user as streaming session windows, closed sessions only."""
+    session.prepare(spark)
+    out, ckpt = _dirs(spark, "login-sessions")
+    records = _source(spark, base_dir, "log_records")
+    _run(J.login_session_job(records, year, out, ckpt, partitions=_state(spark)))
+    return _read(
+        spark, out,
+        "user STRING, session_start TIMESTAMP, session_end TIMESTAMP, sign_ins BIGINT, failures BIGINT, "
+        "addresses_approx BIGINT",
+    )

@@ -475,6 +475,44 @@ def error_alert_job(
         return with_trigger(file_stream_writer(alerts, output, checkpoint), trigger).start()
 
 
+def login_session_job(
+    records: DataFrame,
+    year: int,
+    output: str,
+    checkpoint: str,
+    gap: str = "30 minutes",
+    watermark: str = "1 hour",
+    trigger: str | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Sign-in and failed-password sessions per user, kept as session windows.
+
+    A session closes after ``gap`` without events and is written once, when
+    the watermark passes its end. Distinct addresses are counted with a
+    HyperLogLog sketch, which keeps each session's state bounded however
+    many addresses a single user tries.
+    """
+    from logweave.operators.auth import auth_events
+
+    auth = auth_events(records, year).where(F.col("event_time").isNotNull())
+    sessions = (
+        auth.withWatermark("event_time", watermark)
+        .groupBy("user", F.session_window("event_time", gap).alias("s"))
+        .agg(
+            F.count_if(F.col("kind") == "sign_in").alias("sign_ins"),
+            F.count_if(F.col("kind") == "failure").alias("failures"),
+            F.approx_count_distinct("address", 0.01).alias("addresses_approx"),
+            F.max("event_time").alias("session_end"),
+        )
+        .select(
+            "user", F.col("s.start").alias("session_start"), "session_end", "sign_ins", "failures",
+            "addresses_approx",
+        )
+    )
+    with state_partitions(records.sparkSession, partitions):
+        return with_trigger(file_stream_writer(sessions, output, checkpoint), trigger).start()
+
+
 def dedupe_job(
     records: DataFrame,
     output: str,
@@ -537,5 +575,5 @@ __all__ = [
     "parse_job", "classify_job", "syslog_job", "replay_job", "file_sink_job",
     "metrics_append_job", "metrics_update_job", "MetricTable", "BatchTable", "error_alert_job",
     "clean_logs_job", "quarantine_job", "file_ingest_job", "file_version_ingest_job",
-    "dedupe_job", "archive_job", "heavy_hitter_job",
+    "dedupe_job", "archive_job", "heavy_hitter_job", "login_session_job",
 ]

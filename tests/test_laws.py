@@ -218,3 +218,16 @@ def test_incident_model_ranks_held_out_minutes(spark, data_root):
         pytest.skip("the held-out minutes hold only one label")
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held_out)
     assert auc >= 0.75
+
+
+def test_streamed_sessions_are_closed_batch_sessions(spark, sf_small):
+    streamed = ST.stream_login_sessions(spark, sf_small)
+    batch = {
+        (r["user"], r["session_start"]): r for r in B.user_login_sessions(spark, sf_small).collect()
+    }
+    rows = streamed.collect()
+    assert rows and len(rows) <= len(batch)
+    for r in rows:
+        b = batch[(r["user"], r["session_start"])]
+        assert (r["session_end"], r["sign_ins"], r["failures"]) == (b["session_end"], b["sign_ins"], b["failures"])
+        assert abs(r["addresses_approx"] - b["addresses"]) <= max(1, 0.05 * b["addresses"])
