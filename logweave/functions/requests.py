@@ -90,23 +90,38 @@ def normalize_route(endpoint: Column) -> Column:
     return F.regexp_replace(ids, r"(?<=[\s\S])/\z", "")
 
 
-# Response times are summed as decimals with six places: the sum is exact, so a
-# mean does not depend on the order in which partial sums meet, and equal input
-# always gives the same bits. Values beyond 10^32 do not fit and count as NULL.
-EXACT_TIME = "DECIMAL(38,6)"
+# Response times are summed exactly as two integers: whole units (the floor)
+# and millionths of the remainder. Integer sums do not depend on the order in
+# which partial sums meet, so a mean gives the same bits on every run, in a
+# stream or in batch, at the cost of two long additions per value. Values of
+# magnitude 10^15 or more are not response times and count as NULL.
+TIME_LIMIT = 1e15
 
 
-def exact_time(rt: Column) -> Column:
-    """A response time as an exact decimal (NULL when it does not fit)."""
-    return rt.try_cast(EXACT_TIME)
+def time_whole(rt: Column) -> Column:
+    """Whole units of a response time (its floor), NULL when absent or out of range."""
+    return F.when(F.abs(rt) < F.lit(TIME_LIMIT), F.floor(rt).cast("bigint"))
+
+
+def time_micro(rt: Column) -> Column:
+    """Millionths above the whole units, rounded half up (0 to 1,000,000)."""
+    return F.when(
+        F.abs(rt) < F.lit(TIME_LIMIT),
+        F.floor((rt - F.floor(rt)) * F.lit(1e6) + F.lit(0.5)).cast("bigint"),
+    )
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact decimal sum and a count; NULL when the count is zero."""
+    """Mean from an exact integer sum and a count; NULL when the count is zero."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
+def time_mean(whole_sum: Column, micro_sum: Column, count: Column) -> Column:
+    """Mean from the sums of whole units and millionths; NULL when the count is zero."""
+    total = whole_sum.cast("double") + micro_sum.cast("double") / F.lit(1e6)
+    return F.when(count > 0, total / count.cast("double"))
+
+
 def mean_time(rt: Column) -> Column:
     """Aggregate: the exact-sum mean of the non-NULL response times."""
-    exact = exact_time(rt)
-    return exact_mean(F.sum(exact), F.count(exact))
+    return time_mean(F.sum(time_whole(rt)), F.sum(time_micro(rt)), F.count(time_whole(rt)))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from logweave.functions.requests import (
     CRITICAL,
     ERROR,
-    exact_mean,
-    exact_time,
     mean_time,
     normalize_route,
+    time_mean,
+    time_micro,
+    time_whole,
 )
 
 
@@ -104,9 +105,10 @@ def service_health_daily(events: DataFrame, fraction: float = 0.95) -> DataFrame
         F.sum("n").alias("requests"),
         F.sum("errors").alias("errors"),
         F.sum("criticals").alias("criticals"),
-        exact_mean(
-            F.sum(exact_time(F.col("response_time")) * F.col("n")),
-            F.sum(F.when(exact_time(F.col("response_time")).isNotNull(), F.col("n"))),
+        time_mean(
+            F.sum(F.try_multiply(time_whole(F.col("response_time")), F.col("n"))),
+            F.sum(F.try_multiply(time_micro(F.col("response_time")), F.col("n"))),
+            F.coalesce(F.sum(F.when(time_whole(F.col("response_time")).isNotNull(), F.col("n"))), F.lit(0)),
         ).alias("avg_response_time"),
         F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL, exact_time, mean_time
+from logweave.functions.requests import CRITICAL, mean_time, time_micro, time_whole
 
 METRIC_COLUMNS = (
     "window_start", "window_end", "service", "endpoint", "errors", "requests",
@@ -55,8 +55,9 @@ def metric_parts(
     return keyed.groupBy("window", "dim", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_is_critical(F.col("category"))).alias("criticals"),
-        F.sum(exact_time(F.col("response_time"))).alias("rt_sum"),
-        F.count(exact_time(F.col("response_time"))).alias("rt_count"),
+        F.sum(time_whole(F.col("response_time"))).alias("rt_whole"),
+        F.sum(time_micro(F.col("response_time"))).alias("rt_micro"),
+        F.count(time_whole(F.col("response_time"))).alias("rt_count"),
     )
 
 
@@ -76,7 +77,9 @@ _EXPAND_SQL = (
     + _metric_row(SERVICE_METRICS[1], "NULL", "rows", "NULL", "NULL") + ", "
     + _metric_row(
         SERVICE_METRICS[2], "NULL", "NULL",
-        "CASE WHEN rt_count > 0 THEN CAST(rt_sum AS DOUBLE) / CAST(rt_count AS DOUBLE) END", "NULL",
+        "CASE WHEN rt_count > 0 THEN (CAST(rt_whole AS DOUBLE) + CAST(rt_micro AS DOUBLE) / 1000000D)"
+        " / CAST(rt_count AS DOUBLE) END",
+        "NULL",
     )
     + ") ELSE array("
     + _metric_row(ENDPOINT_METRIC, "NULL", "NULL", "NULL", "rows")
