@@ -232,3 +232,30 @@ def test_heavy_hitter_summary_survives_batches_and_replay(spark, tmp_path):
     assert {r["endpoint"]: r["hits"] for r in HH.latest_summary(spark, out).collect()} == first
     reported = {r["endpoint"] for r in HH.report(HH.latest_summary(spark, out), 0.01, 10).collect()}
     assert "/hot" in reported
+
+
+def test_metric_table_replay_leaves_the_table_as_written_once(spark, tmp_path):
+    src = str(tmp_path / "in")
+    _write_batches(src, LATE_SEQUENCE[:3])
+    ckpt = str(tmp_path / "ckpt")
+    table = J.MetricTable(spark, "metric_replay_check", str(tmp_path / "table"))
+
+    def run():
+        stream = stream_files(spark, src, TOPIC_RECORD_DDL, max_files_per_trigger=1)
+        J.metrics_update_job(stream, ckpt, table=table).awaitTermination()
+
+    run()
+    before = sorted(map(tuple, spark.table("metric_replay_check").collect()), key=repr)
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    spark.sql("REFRESH TABLE metric_replay_check")
+    run()
+    spark.sql("REFRESH TABLE metric_replay_check")
+    after = sorted(map(tuple, spark.table("metric_replay_check").collect()), key=repr)
+    assert after == before
+    latest = {(r["metric_type"], r["window_start"].strftime("%H:%M"), r["service"]): r for r in table.latest().collect()}
+    assert latest[("requests_per_service", "00:00", "api")]["requests"] == 3
