@@ -231,3 +231,14 @@ def test_streamed_sessions_are_closed_batch_sessions(spark, sf_small):
         b = batch[(r["user"], r["session_start"])]
         assert (r["session_end"], r["sign_ins"], r["failures"]) == (b["session_end"], b["sign_ins"], b["failures"])
         assert abs(r["addresses_approx"] - b["addresses"]) <= max(1, 0.05 * b["addresses"])
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    import os
+
+    from logweave.__main__ import jobs, main
+
+    assert "metrics_all" in jobs(False) and "stream_metrics_append" in jobs(True)
+    out = str(tmp_path / "out")
+    main(["template_frequency", os.path.join(data_root, "sf0.001"), out])
+    assert spark.read.parquet(out).count() == B.template_frequency(spark, os.path.join(data_root, "sf0.001")).count()
