@@ -73,7 +73,10 @@ def test_job_matches_reference_sql(spark, data_root, dataset, job, sql):
     assert_same(job(spark, base), duck(base), sql)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_reference_sql(spark, data_root, job, sql):
-    base = os.path.join(data_root, "sf0.01")
+def test_stream_job_matches_reference_sql(spark, data_root, dataset, job, sql):
+    base = os.path.join(data_root, dataset)
+    if not os.path.isdir(base):
+        pytest.skip(f"{dataset} is not available")
     assert_same(job(spark, base), duck(base), sql)
