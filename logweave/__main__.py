@@ -23,6 +23,7 @@ from logweave.plans import batch, streams
 
 
 def jobs(stream: bool) -> dict:
+    """The runnable jobs by name: batch reports, or the streaming jobs with ``stream``."""
     module = streams if stream else batch
     return {
         name: fn
@@ -32,6 +33,7 @@ def jobs(stream: bool) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the arguments, runs the job and writes its result."""
     parser = argparse.ArgumentParser(prog="logweave", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, for example metrics_all")
     parser.add_argument("tables", help="folder holding the input tables")

@@ -142,6 +142,7 @@ def digits_fit(text: Column, type_name: str) -> Column:
 
 
 def syslog_group(line: Column, group: int) -> Column:
+    """Group ``group`` of the syslog layout match, "" when the line does not match."""
     return F.regexp_extract(line, SYSLOG_PATTERN, group)
 
 
@@ -151,6 +152,7 @@ def strip_unicode_space(text: Column) -> Column:
 
 
 def syslog_matches(line: Column) -> Column:
+    """True when the line fits the syslog layout from its first character; never NULL."""
     return F.coalesce(line.rlike(SYSLOG_PATTERN), F.lit(False))
 
 

@@ -109,6 +109,7 @@ class CompactedTable:
         self.folder = folder
 
     def current(self) -> DataFrame:
+        """The table as it stands (empty before the first merge)."""
         from pyspark.errors import AnalysisException
 
         schema = ", ".join(f"{c} {t}" for c, t in _ARCHIVE_TYPES)
@@ -118,6 +119,7 @@ class CompactedTable:
             return self.spark.createDataFrame([], schema)
 
     def merge(self, archive_slice: DataFrame) -> DataFrame:
+        """Upserts a slice and returns the table after it."""
         from logweave.session import materialize
 
         touched = self.current().join(archive_slice.select("date").distinct(), "date", "left_semi")

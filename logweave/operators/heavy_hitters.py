@@ -78,6 +78,7 @@ def previous_summary(spark: SparkSession, folder: str, batch_id: int) -> DataFra
 def merge_summary(
     spark: SparkSession, folder: str, batch: DataFrame, batch_id: int, counters: int
 ) -> DataFrame:
+    """The summary after batch ``batch_id``: the previous one merged with the batch's counts."""
     return merge(previous_summary(spark, folder, batch_id), exact_counts(batch), counters)
 
 

@@ -224,10 +224,12 @@ REJECT_COLUMNS = ("partition", "offset", "kafka_timestamp", "line", "reason")
 
 
 def clean_logs(checked: DataFrame) -> DataFrame:
+    """The checked records that passed every check, typed."""
     return checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def rejected_logs(checked: DataFrame) -> DataFrame:
+    """The checked records that failed a check, with the first failed check."""
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 

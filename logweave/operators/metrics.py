@@ -119,14 +119,17 @@ def _per_service(events: DataFrame, window: str, name: str, agg: Column) -> Data
 
 
 def errors_per_minute(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """CRITICAL requests per window and service; 0 for windows without any."""
     return _per_service(events, window, "errors", F.count_if(_is_critical(F.col("category"))))
 
 
 def requests_per_service(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """All requests per window and service."""
     return _per_service(events, window, "requests", F.count(F.lit(1)))
 
 
 def avg_response_time(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Mean of the non-NULL response times per window and service."""
     return _per_service(events, window, "avg_response_time", mean_time(F.col("response_time")))
 
 

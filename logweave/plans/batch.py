@@ -200,22 +200,27 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def errors_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CRITICAL requests per service and one-minute window."""
     return M.errors_per_minute(_events(spark, base_dir))
 
 
 def requests_per_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All requests per service and one-minute window."""
     return M.requests_per_service(_events(spark, base_dir))
 
 
 def avg_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean response time per service and one-minute window."""
     return M.avg_response_time(_events(spark, base_dir))
 
 
 def top_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits per endpoint and one-minute window, every endpoint, unranked."""
     return M.endpoint_hits(_events(spark, base_dir))
 
 
 def top_k_endpoints(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k most hit endpoints of each one-minute window."""
     return M.top_k_endpoints(M.endpoint_hits(_events(spark, base_dir)), k)
 
 
@@ -242,18 +247,22 @@ def sliding_request_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def service_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily requests, error counts, error rate, mean and exact p95 per service."""
     return H.service_health_daily(_events(spark, base_dir))
 
 
 def route_metrics_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly requests, CRITICAL count and mean response time per service and route."""
     return H.route_metrics_hourly(_events(spark, base_dir))
 
 
 def response_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p50 / p95 / p99 response times per service and hour."""
     return H.response_time_percentiles(_events(spark, base_dir))
 
 
 def distinct_endpoints_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct endpoints per service and day."""
     return H.distinct_endpoints_approx(_events(spark, base_dir))
 
 
@@ -264,20 +273,24 @@ def slowest_requests_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 
 def error_spike_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service-minutes whose CRITICAL count jumps above the trailing hour."""
     return H.error_spikes(_events(spark, base_dir))
 
 
 # --- incidents -------------------------------------------------------------------
 
 def incident_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident counts and resolution minutes per service and severity."""
     return I.resolution_times(T.read_incidents(session.prepare(spark), base_dir))
 
 
 def incident_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic, CRITICAL count and mean response time during and before each incident."""
     return I.incident_impact(T.read_incidents(session.prepare(spark), base_dir), _events(spark, base_dir))
 
 
 def incident_alert_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spike alerts scored against the incident register per service."""
     alerts = H.error_spikes(_events(spark, base_dir))
     return I.alert_precision(T.read_incidents(session.prepare(spark), base_dir), alerts)
 
@@ -296,10 +309,12 @@ def incident_prediction(
 # --- metric archive and host files ---------------------------------------------------
 
 def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The metric archive reduced to the newest revision of each group."""
     return A.compact(T.read_metric_updates(session.prepare(spark), base_dir))
 
 
 def archive_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals per cluster, metric and group of the compacted archive."""
     return A.daily_totals(A.compact(T.read_metric_updates(session.prepare(spark), base_dir)))
 
 

@@ -40,6 +40,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a named input table under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -63,22 +64,27 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``log_records``."""
     return read_table(spark, base_dir, "log_records")
 
 
 def read_request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``request_messages``."""
     return read_table(spark, base_dir, "request_messages")
 
 
 def read_log_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``log_file_lines``."""
     return read_table(spark, base_dir, "log_file_lines")
 
 
 def read_metric_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``metric_updates``."""
     return read_table(spark, base_dir, "metric_updates")
 
 
 def read_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``incidents``."""
     return read_table(spark, base_dir, "incidents")
 
 
