@@ -287,3 +287,59 @@ def route_status_daily(request_lines: DataFrame, fraction: float = 0.95) -> Data
         (F.sum("criticals") / F.sum("n")).alias("critical_share"),
         F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
     )
+
+
+def route_latency_regressions(
+    events: DataFrame, factor: float = 1.5, min_requests: int = 5, fraction: float = 0.95
+) -> DataFrame:
+    """Per service, normalised route and hour: exact p95 against the same hour a week before.
+
+    Every (service, route, hour) that also had requests 168 hours earlier
+    gives one row with both hours' request counts and p95 response times,
+    their ratio, and ``regressed`` when the current p95 exceeds ``factor``
+    times the earlier one and both hours carry at least ``min_requests``
+    requests. Hours are whole epoch-hour indexes, so the week shift is exact
+    integer arithmetic. Both sides of the join are per-hour aggregates, one
+    row per key, so the join shuffles summaries rather than events, and a hot
+    service is spread over its routes and hours.
+    """
+    keys = ["service", "route", "hour"]
+    rows = _timed(events).where(
+        F.col("service").isNotNull() & F.col("endpoint").isNotNull() & F.col("response_time").isNotNull()
+    ).select(
+        "service",
+        normalize_route(F.col("endpoint")).alias("route"),
+        F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)).alias("hour"),
+        "response_time",
+    )
+    by_value = rows.groupBy(*keys, "response_time").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("response_time").rowsBetween(Window.unboundedPreceding, 0)
+    ppm = int(round(fraction * 1_000_000))
+    walked = by_value.select(
+        *keys, "response_time", "n",
+        F.sum("n").over(running).alias("cum"), F.sum("n").over(group).alias("total"),
+    )
+    reached = F.col("cum") * 1_000_000 >= F.col("total") * ppm
+    hourly = walked.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.min(F.when(reached, F.col("response_time"))).alias("p95"),
+    )
+    week = 7 * 24
+    prior = hourly.select(
+        "service", "route", (F.col("hour") + F.lit(week)).alias("hour"),
+        F.col("requests").alias("prior_requests"), F.col("p95").alias("prior_p95"),
+    )
+    joined = hourly.join(prior, keys)
+    enough = (F.col("requests") >= min_requests) & (F.col("prior_requests") >= min_requests)
+    return joined.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        "service",
+        "route",
+        "requests",
+        F.col("p95").alias("p95_response_time"),
+        "prior_requests",
+        F.col("prior_p95").alias("prior_p95_response_time"),
+        F.when(F.col("prior_p95") != 0, F.col("p95") / F.col("prior_p95")).alias("p95_ratio"),
+        (enough & (F.col("p95") > F.lit(factor) * F.col("prior_p95"))).alias("regressed"),
+    )

@@ -256,6 +256,11 @@ def route_metrics_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.route_metrics_hourly(_events(spark, base_dir))
 
 
+def route_latency_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly p95 per service and route against the same hour one week earlier."""
+    return H.route_latency_regressions(_events(spark, base_dir))
+
+
 def response_time_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate p50 / p95 / p99 response times per service and hour."""
     return H.response_time_percentiles(_events(spark, base_dir))

@@ -184,6 +184,27 @@ SELECT hour_start, service,
 FROM routed GROUP BY ALL
 """
 
+ROUTE_LATENCY_REGRESSIONS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+routed AS (
+    SELECT service, response_time, CAST(floor(epoch_us(event_time) / 3600000000) AS BIGINT) AS hour,
+        array_to_string(list_transform(string_split(split_part(endpoint, '?', 1), '/'),
+            lambda s: CASE WHEN regexp_full_match(s, '[0-9]+') THEN '{{id}}' ELSE s END), '/') AS r0
+    FROM events
+    WHERE event_time IS NOT NULL AND service IS NOT NULL AND endpoint IS NOT NULL AND response_time IS NOT NULL
+),
+hourly AS (
+    SELECT service, CASE WHEN r0 <> '/' AND ends_with(r0, '/') THEN r0[1:length(r0) - 1] ELSE r0 END AS route,
+           hour, CAST(count(*) AS BIGINT) AS requests, quantile_disc(response_time, 0.95) AS p95
+    FROM routed GROUP BY ALL
+)
+SELECT make_timestamp(c.hour * 3600000000) AS hour_start, c.service, c.route, c.requests,
+       c.p95 AS p95_response_time, p.requests AS prior_requests, p.p95 AS prior_p95_response_time,
+       CASE WHEN p.p95 <> 0 THEN c.p95 / p.p95 END AS p95_ratio,
+       (c.requests >= 5 AND p.requests >= 5 AND c.p95 > 1.5 * p.p95) AS regressed
+FROM hourly c JOIN hourly p ON c.service = p.service AND c.route = p.route AND c.hour = p.hour + 168
+"""
+
 SLIDING_REQUEST_RATES_SQL = f"""
 WITH {_REQUEST_EVENTS},
 slots AS (

@@ -40,6 +40,7 @@ CASES = [
     (B.classified_logs_to_metrics, S.LOG_MINUTE_METRICS_SQL),
     (B.json_decode, S.REQUEST_EVENTS_SQL),
     (B.route_status_daily, S.ROUTE_STATUS_DAILY_SQL),
+    (B.route_latency_regressions, S.ROUTE_LATENCY_REGRESSIONS_SQL),
     (B.host_log_volume, S.HOST_LOG_VOLUME_SQL),
     (B.parse_syslog, S.SYSLOG_RECORDS_SQL),
     (B.parse_six_field_lines, S.SIX_FIELD_RECORDS_SQL),
