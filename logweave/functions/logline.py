@@ -111,6 +111,28 @@ def event_time(month: Column, day: Column, time: Column, year) -> Column:
     return F.when(day_ok & time_ok & month_no.isNotNull(), F.when(in_range, built))
 
 
+def nearest_year_time(month: Column, day: Column, time: Column, anchor: Column) -> Column:
+    """Struct (year, ts) for yearless month / day / time nearest to ``anchor``.
+
+    Candidates are the anchor's UTC year and its neighbours; the valid one
+    closest to the anchor wins, the earlier one on a tie. NULL when no
+    candidate is a valid time.
+    """
+    year = F.year(anchor)
+    candidates = F.array(
+        *[
+            F.struct(
+                F.abs(F.unix_micros(event_time(month, day, time, year + d)) - F.unix_micros(anchor)).alias("gap"),
+                event_time(month, day, time, year + d).alias("ts"),
+                (year + d).alias("year"),
+            )
+            for d in (-1, 0, 1)
+        ]
+    )
+    valid = F.filter(candidates, lambda c: c["ts"].isNotNull())
+    return F.array_min(valid)  # smallest gap first; ties go to the earlier time
+
+
 def strip_control_edges(text: Column) -> Column:
     """Remove characters up to U+0020 from both ends."""
     return F.regexp_replace(text, _EDGE_CONTROL_OR_SPACE, "")

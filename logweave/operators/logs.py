@@ -156,19 +156,7 @@ def infer_event_year(records: DataFrame) -> DataFrame:
     """
     month, day, time = (_piece(i) for i in (1, 2, 3))
     arrival = F.col("timestamp")
-    year = F.year(arrival)
-    candidates = F.array(
-        *[
-            F.struct(
-                F.abs(F.unix_micros(L.event_time(month, day, time, year + d)) - F.unix_micros(arrival)).alias("gap"),
-                L.event_time(month, day, time, year + d).alias("ts"),
-                (year + d).alias("year"),
-            )
-            for d in (-1, 0, 1)
-        ]
-    )
-    valid = F.filter(candidates, lambda c: c["ts"].isNotNull())
-    best = F.array_min(valid)  # smallest gap first; ties go to the earlier time
+    best = L.nearest_year_time(month, day, time, arrival)
     return split_once(records, ("partition", "offset", "timestamp")).select(
         "partition",
         "offset",

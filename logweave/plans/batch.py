@@ -331,3 +331,8 @@ def ingest_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_log_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files, lines, bytes and stack-trace lines per host and day of the newest file versions."""
     return FL.host_log_volume(FL.latest_file_lines(T.read_log_file_lines(session.prepare(spark), base_dir)))
+
+
+def file_shipping_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lag between the last event and the modification time of newest file versions, per host and day."""
+    return FL.file_shipping_lag(FL.latest_file_lines(T.read_log_file_lines(session.prepare(spark), base_dir)))

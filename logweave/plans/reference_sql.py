@@ -635,6 +635,50 @@ SELECT host, CAST(timezone('UTC', mtime) AS DATE) AS file_date, CAST(count(DISTI
 FROM lines GROUP BY ALL
 """
 
+FILE_SHIPPING_LAG_SQL = r"""
+WITH newest AS (SELECT host, path, max(mtime) AS mtime FROM log_file_lines GROUP BY ALL),
+lines AS (
+    SELECT DISTINCT l.host, l.path, l.mtime, l.line_no, l.line
+    FROM log_file_lines l JOIN newest n ON l.host = n.host AND l.path = n.path AND l.mtime = n.mtime
+),
+fields AS (
+    SELECT host, path, mtime, line_no, p[2] AS month, p[3] AS day, p[4] AS clock,
+           CAST(year(timezone('UTC', mtime)) AS INTEGER) AS y
+    FROM (SELECT *, string_split(line, chr(9)) AS p FROM lines)
+),
+valid AS (
+    SELECT *,
+        list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(month)) AS mo,
+        TRY_CAST(day AS INTEGER) AS d, TRY_CAST(split_part(clock, ':', 1) AS INTEGER) AS hh,
+        TRY_CAST(split_part(clock, ':', 2) AS INTEGER) AS mi, TRY_CAST(split_part(clock, ':', 3) AS INTEGER) AS ss
+    FROM fields
+    WHERE regexp_full_match(day, '[0-9]{1,2}') AND regexp_full_match(clock, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+),
+cands AS (
+    SELECT host, path, mtime, line_no, TRY(make_timestamp(y + k, mo, d, hh, mi, ss)) AS ts
+    FROM valid, (VALUES (-1), (0), (1)) t(k)
+    WHERE mo IS NOT NULL AND hh <= 23 AND mi <= 59 AND ss <= 59
+),
+best AS (
+    SELECT host, path, mtime, line_no, ts FROM cands WHERE ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY host, path, mtime, line_no
+                               ORDER BY abs(epoch_us(ts) - epoch_us(mtime)), ts) = 1
+),
+files AS (SELECT DISTINCT host, path, mtime FROM lines),
+per_file AS (
+    SELECT f.host, f.path, f.mtime, count(b.ts) AS timed_lines,
+           epoch_us(f.mtime) - epoch_us(max(b.ts)) AS lag
+    FROM files f LEFT JOIN best b ON f.host = b.host AND f.path = b.path AND f.mtime = b.mtime
+    GROUP BY f.host, f.path, f.mtime
+)
+SELECT host, CAST(timezone('UTC', mtime) AS DATE) AS file_date, CAST(count(*) AS BIGINT) AS files,
+       CAST(count(lag) AS BIGINT) AS timed_files, CAST(sum(timed_lines) AS BIGINT) AS timed_lines,
+       min(lag) / CAST(1000000 AS DOUBLE) AS min_lag_seconds,
+       CAST(sum(lag) AS BIGINT) / count(lag) / CAST(1000000 AS DOUBLE) AS avg_lag_seconds,
+       max(lag) / CAST(1000000 AS DOUBLE) AS max_lag_seconds
+FROM per_file GROUP BY ALL
+"""
+
 ROUTE_STATUS_DAILY_SQL = f"""
 WITH {_LOG_PIECES},
 adapted AS (

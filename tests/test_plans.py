@@ -45,6 +45,7 @@ BATCH_JOBS = [
     B.response_time_percentiles, B.distinct_endpoints_approx, B.slowest_requests_top_k,
     B.error_spike_detection, B.incident_impact, B.archive_daily_totals, B.route_status_daily,
     B.host_log_volume, B.user_login_sessions, B.route_latency_regressions,
+    B.file_shipping_lag,
 ]
 
 

@@ -42,6 +42,7 @@ CASES = [
     (B.route_status_daily, S.ROUTE_STATUS_DAILY_SQL),
     (B.route_latency_regressions, S.ROUTE_LATENCY_REGRESSIONS_SQL),
     (B.host_log_volume, S.HOST_LOG_VOLUME_SQL),
+    (B.file_shipping_lag, S.FILE_SHIPPING_LAG_SQL),
     (B.parse_syslog, S.SYSLOG_RECORDS_SQL),
     (B.parse_six_field_lines, S.SIX_FIELD_RECORDS_SQL),
 ]
