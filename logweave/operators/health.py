@@ -299,8 +299,8 @@ def route_latency_regressions(
     their ratio, and ``regressed`` when the current p95 exceeds ``factor``
     times the earlier one and both hours carry at least ``min_requests``
     requests. Hours are whole epoch-hour indexes, so the week shift is exact
-    integer arithmetic. Both sides of the join are per-hour aggregates, one
-    row per key, so the join shuffles summaries rather than events, and a hot
+    integer arithmetic. The pairing groups per-hour summaries, one row per
+    key and role, so it shuffles summaries rather than events, and a hot
     service is spread over its routes and hours.
     """
     keys = ["service", "route", "hour"]
@@ -325,12 +325,24 @@ def route_latency_regressions(
         F.sum("n").cast("bigint").alias("requests"),
         F.min(F.when(reached, F.col("response_time"))).alias("p95"),
     )
+    # Each summary is emitted twice, as itself and as the prior of the hour a
+    # week later; one grouping pairs them, so the summaries are built once.
     week = 7 * 24
-    prior = hourly.select(
-        "service", "route", (F.col("hour") + F.lit(week)).alias("hour"),
-        F.col("requests").alias("prior_requests"), F.col("p95").alias("prior_p95"),
+    shifted = hourly.select(
+        "service", "route", "requests", "p95",
+        F.explode(F.array(F.lit(0), F.lit(week))).alias("shift"), "hour",
+    ).select("service", "route", (F.col("hour") + F.col("shift")).alias("hour"), "shift", "requests", "p95")
+    current = F.col("shift") == 0
+    joined = (
+        shifted.groupBy(*keys)
+        .agg(
+            F.max(F.when(current, F.col("requests"))).alias("requests"),
+            F.max(F.when(current, F.col("p95"))).alias("p95"),
+            F.max(F.when(~current, F.col("requests"))).alias("prior_requests"),
+            F.max(F.when(~current, F.col("p95"))).alias("prior_p95"),
+        )
+        .where(F.col("requests").isNotNull() & F.col("prior_requests").isNotNull())
     )
-    joined = hourly.join(prior, keys)
     enough = (F.col("requests") >= min_requests) & (F.col("prior_requests") >= min_requests)
     return joined.select(
         F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
