@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.llm import quality
+from logweave.llm import contamination, packing, quality, token_store
 from logweave.llm.tables import read_corpus
+from logweave.llm.tokens import tokenizer_path
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -14,3 +16,30 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the words and benchmark items that leaked into it."""
+    hits = contamination.with_hits(
+        read_corpus(spark, base_dir, "documents").select("doc_id", "text"), read_corpus(spark, base_dir, "benchmark")
+    )
+    return hits.select(
+        "doc.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 ids."""
+    return packing.pack(read_corpus(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all texts as token files and reports per document what they hold."""
+    index = token_store.write_token_files(read_corpus(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return token_store.read_documents(index)

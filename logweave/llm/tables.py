@@ -19,7 +19,9 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def shared_uri(spark: SparkSession, name: str) -> str:
     """A fresh folder, as a URI, that the driver and all executors reach."""
     path = new_job_dir(spark, name)
-    return path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}"
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path.removeprefix("file:"))
 
 
 def part_name(suffix: str) -> str:
