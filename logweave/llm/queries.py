@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, packing, quality, token_store
+from logweave.llm import contamination, licenses, packing, quality, token_store
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -43,3 +43,8 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all texts as token files and reports per document what they hold."""
     index = token_store.write_token_files(read_corpus(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return token_store.read_documents(index)
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the licences it names or carries notices of."""
+    return licenses.license_report(read_corpus(spark, base_dir, "documents"))
