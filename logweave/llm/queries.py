@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, licenses, packing, quality, token_store
+from logweave.llm import contamination, licenses, packing, quality, token_store, warc
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -48,3 +48,11 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the licences it names or carries notices of."""
     return licenses.license_report(read_corpus(spark, base_dir, "documents"))
+
+
+def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages as WARC files and reports per page the record read back."""
+    index = warc.write_archives(read_corpus(spark, base_dir, "pages"))
+    return warc.read_records(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
