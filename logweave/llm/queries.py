@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, licenses, packing, quality, token_store, warc
+from logweave.llm import contamination, html_text, licenses, packing, quality, token_store, warc
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -56,3 +56,8 @@ def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read_records(index, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_corpus(spark, base_dir, "pages"))
