@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, html_text, licenses, packing, quality, token_store, warc
+from logweave.llm import contamination, html_text, licenses, near_duplicates, packing, quality, token_store, warc
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -61,3 +61,8 @@ def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_corpus(spark, base_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its group of near copies by shingles of four words."""
+    return near_duplicates.grouped(read_corpus(spark, base_dir, "documents"), size=4)
