@@ -141,46 +141,66 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def able_to_link(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The meetings of classes that could be similar to another one, with ``most``.
+
+    A shingle that no other class here has can't be a common one, so what is
+    left of a set, ``most``, bounds what it shares with any other.
+    """
+    own = (
+        sets.select("id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .where("n = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("own"))
+    )
+    bounded = meetings.join(own, "id", "left").withColumn("most", F.col("size") - F.coalesce("own", F.lit(0)))
+    return bounded.where(similar(F.col("most"), F.col("size"), F.col("most"), percent)).drop("own")
+
+
 def link_classes(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the classes that meet under common keys: ``id``, ``root``.
 
-    ``meetings`` has a row per key and class: ``key``, ``id``, ``size`` and
-    ``crowd``, how many meet there. First every class is compared with the one
-    of its key that meets the most others, which joins large groups at once.
-    Then all classes that still meet across two components are compared.
+    ``meetings`` has a row per key and class: ``key``, ``id`` and ``size``.
+    First every class is compared with the one of its key that has the fewest
+    shingles of its own. In a group of altered copies that is the least altered
+    one, which joins nearly the whole group at once. Then all classes that
+    still meet across two components are compared.
     """
-    popular = meetings.groupBy("id").agg(F.sum("crowd").alias("met"))
-    ranked = meetings.join(popular, "id")
-    heads = ranked.groupBy("key").agg(F.max_by(F.struct("id", "size"), F.struct("met", "id")).alias("head"))
-    close = (100 * F.least("size", "head.size") >= percent * F.greatest("size", "head.size"))
-    first = (
-        meetings.join(heads, "key")
-        .where(close & (F.col("id") != F.col("head.id")))
+    able = materialize(able_to_link(meetings, sets, percent), "meetings")
+    heads = able.groupBy("key").agg(
+        F.max_by(F.struct("id", "size", "most"), F.struct(F.col("most") / F.col("size"), -F.col("id"))).alias("head")
+    )
+
+    def close(x: str, y: str) -> Column:
+        return similar(F.least(f"{x}most", f"{y}most"), F.col(f"{x}size"), F.col(f"{y}size"), percent)
+
+    first = materialize(
+        able.join(heads, "key")
+        .where((F.col("id") != F.col("head.id")) & close("", "head."))
         .select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b"))
-        .distinct()
+        .distinct(),
+        "pairs",
     )
-    first = materialize(first, "pairs")
     links = materialize(confirmed_links(first, sets, percent), "links")
-    roots = components(links)
-
-    placed = meetings.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed_keys = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
-    open_ = materialize(placed.join(mixed_keys, "key").select("key", "id", "size", "root"), "meetings")
-    x, y = open_.alias("x"), open_.alias("y")
+    placed = able.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
+    still = materialize(placed.join(apart, "key"), "meetings")
+    x, y = still.alias("x"), still.alias("y")
     rest = (
         x.join(
             y,
             (F.col("x.key") == F.col("y.key"))
             & (F.col("x.id") > F.col("y.id"))
             & (F.col("x.root") != F.col("y.root"))
-            & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")),
+            & close("x.", "y."),
         )
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    more = confirmed_links(rest, sets, percent)
-    return components(links.union(more))
+    return components(links.union(confirmed_links(materialize(rest, "pairs"), sets, percent)))
 
 
 def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -207,7 +227,8 @@ def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCE
     ])
     keys = classes.select("id", "size", F.explode(pairs).alias("key"))
     crowds = Window.partitionBy("key")
-    meetings = materialize(keys.withColumn("crowd", F.count("*").over(crowds)).where("crowd > 1"), "meetings")
+    meetings = keys.withColumn("crowd", F.count("*").over(crowds)).where("crowd > 1").drop("crowd")
+    meetings = materialize(meetings, "meetings")
 
     wanted = meetings.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(
