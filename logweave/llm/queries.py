@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, html_text, licenses, near_duplicates, packing, quality, token_store, warc
+from logweave.llm import contamination, html_text, licenses, near_duplicates, packing, privacy, quality, token_store, warc
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -66,3 +66,27 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its group of near copies by shingles of four words."""
     return near_duplicates.grouped(read_corpus(spark, base_dir, "documents"), size=4)
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its personal data and the terms that disclose it."""
+    found = privacy.find_personal_data(read_corpus(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("bigint")
+
+    base = F.transform("found", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    placed = F.concat(
+        F.transform("found", lambda x, i: F.struct(x["start"].alias("start"), i.alias("i"), F.get(base, i).alias("span"))),
+        F.transform(
+            "terms",
+            lambda x: F.struct(x["start"].alias("start"), F.lit(-1).alias("i"), F.concat_ws(":", F.lit("term"), x["start"], x["end"]).alias("span")),
+        ),
+    )
+    return found.select(
+        "doc_id",
+        *[counted(kind).alias(f"n_{kind}") for kind in privacy.KINDS],
+        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(F.sort_array(placed), lambda x: x["span"]), ",").alias("spans"),
+    )

@@ -2,25 +2,34 @@
 
 Both byte-level and word-end BPE tokenizers treat the text between two white
 spaces on its own, so a text's ids are the ids of its pieces in a row. A corpus
-repeats most of its pieces; each task encodes a piece once and remembers it.
+repeats most of its pieces; each worker encodes a piece once and remembers it.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import struct
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' split patterns define it.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Cutting only before white space that follows a visible character keeps every
-# token whole: tokens may begin with a space but never run on into one.
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-# Characters of remembered pieces per task; beyond it the memory starts anew.
-REMEMBERED_CHARS = 6_000_000
+SPACES = "".join(
+    map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+# Marks that are tokens of their own after a word of letters.
+MARKS = ".,;:!?"
+# Pieces remembered per Python worker, at about 200 bytes each.
+REMEMBERED = 1_400_000
+# Text bytes encoded at a time, which bounds a worker's memory.
+PART_BYTES = 24 << 20
 
 END_OF_TEXT = 1
+END = struct.pack("<I", END_OF_TEXT)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,24 +37,70 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of texts of about ``PART_BYTES`` together; a longer text is a run of its own."""
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + PART_BYTES, "right")))
+        yield texts.slice(start, end - start)
+        start = end
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.chars = 0
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text followed by the end-of-text id."""
-        pieces = PIECE.findall(text or "")
-        new = list(set(pieces).difference(self.known))
-        if self.chars > REMEMBERED_CHARS:
-            self.known, self.chars = {}, 0
-            new = list(set(pieces))
-        if new:
-            self.chars += sum(map(len, new))
-            for piece, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[piece] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
-        return b"".join(map(self.known.__getitem__, pieces)) + END_OF_TEXT.to_bytes(4, "little")
+        self.marks = dict(zip(MARKS, self.encode(MARKS), strict=True))
+        self.known: dict[str, bytes] = {}  # pieces that follow a space
+
+    def encode(self, texts: list[str] | str) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (c.ids for c in coded)]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text followed by the end-of-text id; null is an empty text.
+
+        Texts are cut at single spaces, so the pieces of many texts are counted
+        and looked up as columns. A space after other white space is no safe
+        cut; texts that hold one are encoded on their own.
+        """
+        for part in parts_of(texts.cast(pa.large_string()).fill_null("")):
+            pieces = pc.split_pattern(part, " ")
+            ends = pieces.offsets.to_numpy()
+            numbered = pieces.flatten().dictionary_encode()
+            coded = self.after_space(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+            starts = np.concatenate([[0], np.cumsum([len(c) // 4 for c in coded])])
+            by_piece = pa.LargeListArray.from_arrays(starts, np.frombuffer(b"".join(coded), np.uint32)).take(numbered.indices)
+            at = 4 * by_piece.offsets.to_numpy()
+            ids = memoryview(by_piece.flatten().to_numpy()).cast("B")
+            alone = pc.match_substring_regex(part, f"[{SPACES}] ").to_pylist()
+            # Only the first piece of a text has no space before it.
+            heads = self.encode([
+                text if whole else text.partition(" ")[0] for text, whole in zip(part.to_pylist(), alone, strict=True)
+            ])
+            for i, head in enumerate(heads):
+                yield head + END if alone[i] else b"".join((head, ids[at[ends[i] + 1] : at[ends[i + 1]]], END))
+
+    def after_space(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space before it."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        out = list(map(self.known.get, pieces))
+        new = [(i, pieces[i]) for i, ids in enumerate(out) if ids is None]
+        # "word," is the known "word" and a mark, so only words need remembering.
+        new = [(i, p[:-1], p[-1]) if p[-1:] in self.marks and p[:-1].isalpha() else (i, p, "") for i, p in new]
+        unseen = list({p for _, p, _ in new}.difference(self.known))
+        self.known.update(zip(unseen, self.encode([" " + p for p in unseen]), strict=True))
+        for i, piece, mark in new:
+            out[i] = self.known[piece] + self.marks[mark] if mark else self.known[piece]
+        return out
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder that all tasks of one Python worker use in turn."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+    return Encoder(path)
