@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import Encoder
+from logweave.llm.tokens import shared_encoder
 
 SEQUENCE_LENGTH = 2048
 # Documents per group. Larger groups pad a little less and take longer.
@@ -31,11 +31,10 @@ def piece_measurer(tokenizer: str, size: int):
 
     @F.pandas_udf(PIECES_DDL)
     def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in texts:
             rows = []
-            for text in batch:
-                ids = encoder.encode(text)
+            for ids in encoder.encode_all(pa.array(batch, pa.string())):
                 rows.append((
                     len(ids) // 4,
                     [

@@ -171,4 +171,7 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with the columns they came with."""
-    return with_quality(docs, ngram_weights(docs, labels)).where("kept").select("doc.*")
+    judged = with_quality(docs, ngram_weights(docs, labels))
+    # The optimizer would move a filter below the measures and compute them anew
+    # wherever the verdict uses them; it leaves a generated row where it is.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, html_text, licenses, near_duplicates, packing, privacy, quality, token_store, warc
+from logweave.llm import contamination, html_text, licenses, line_templates, near_duplicates, packing, privacy, quality, token_store, warc
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -90,3 +90,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(F.transform(F.sort_array(placed), lambda x: x["span"]), ",").alias("spans"),
     )
+
+
+def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its text without lines that recur across documents."""
+    return line_templates.without_recurring_lines(read_corpus(spark, base_dir, "documents")).select(
+        "doc.doc_id", "text", "n_lines", "n_dropped"
+    )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.tables import part_name, shared_uri
-from logweave.llm.tokens import Encoder
+from logweave.llm.tokens import shared_encoder
 
 MAGIC = b"DACT"
 # Bytes of bitmap that one directory entry covers.
@@ -125,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     folder = folder or shared_uri(spark, "tokens")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         doc_ids, coded, held, number = [], [], 0, 0
@@ -140,9 +140,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
             ]))
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_ids.append(doc_id.as_py())
-                coded.append(encoder.encode(text.as_py()))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
+                doc_ids.append(doc_id)
+                coded.append(ids)
                 held += len(coded[-1]) // 4
                 if held >= FILE_IDS:
                     yield close()

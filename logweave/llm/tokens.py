@@ -24,9 +24,9 @@ SPACES = "".join(
 # Marks that are tokens of their own after a word of letters.
 MARKS = ".,;:!?"
 # Pieces remembered per Python worker, at about 200 bytes each.
-REMEMBERED = 1_400_000
+REMEMBERED = 1_000_000
 # Text bytes encoded at a time, which bounds a worker's memory.
-PART_BYTES = 24 << 20
+PART_BYTES = 6 << 20
 
 END_OF_TEXT = 1
 END = struct.pack("<I", END_OF_TEXT)
