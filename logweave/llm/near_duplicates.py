@@ -165,8 +165,8 @@ def link_classes(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFram
     ``meetings`` has a row per key and class: ``key``, ``id`` and ``size``.
     First every class is compared with the one of its key that has the fewest
     shingles of its own. In a group of altered copies that is the least altered
-    one, which joins nearly the whole group at once. Then all classes that
-    still meet across two components are compared.
+    one, which joins nearly the whole group at once. Then what still meets
+    across two components is compared.
     """
     able = materialize(able_to_link(meetings, sets, percent), "meetings")
     heads = able.groupBy("key").agg(
@@ -185,22 +185,39 @@ def link_classes(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     links = materialize(confirmed_links(first, sets, percent), "links")
     placed = able.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("key")
-    still = materialize(placed.join(apart, "key"), "meetings")
-    x, y = still.alias("x"), still.alias("y")
-    rest = (
-        x.join(
-            y,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.id") > F.col("y.id"))
-            & (F.col("x.root") != F.col("y.root"))
-            & close("x.", "y."),
-        )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
+    more = links_across(materialize(placed.select("key", "id", "root", "most"), "meetings"), sets, percent)
+    return components(links.union(more))
+
+
+def links_across(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of different components that meet under some key.
+
+    What meets are components: a large group of copies counts once per key. Of
+    two that meet, every member of the smaller one is held against all of the
+    larger one inside the join, so only links come out of it.
+    """
+    roots = meetings.select("key", "root").distinct()
+    x, y = roots.alias("x"), roots.alias("y")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")))
+    met = met.select(F.col("x.root").alias("r"), F.col("y.root").alias("s")).distinct()
+    members = meetings.select("id", "root", "most").distinct()
+    crowd = members.groupBy("root").agg(F.count("*").alias("n"))
+    sized = met.join(crowd.toDF("r", "rn"), "r").join(crowd.toDF("s", "sn"), "s")
+    few = F.when(F.col("rn") < F.col("sn"), F.struct(F.col("r").alias("few"), F.col("s").alias("many"))).otherwise(
+        F.struct(F.col("s").alias("few"), F.col("r").alias("many"))
+    )
+    held = materialize(members.join(sets, "id"), "members")
+    left = sized.select(few.alias("p")).select("p.*").join(
+        held.select(F.col("root").alias("few"), F.col("id").alias("a"), F.col("most").alias("ma"), F.col("shingles").alias("sa")), "few"
     )
-    return components(links.union(confirmed_links(materialize(rest, "pairs"), sets, percent)))
+    right = held.select(F.col("root").alias("many"), F.col("id").alias("b"), F.col("most").alias("mb"), F.col("shingles").alias("sb"))
+    na, nb = F.size("sa"), F.size("sb")
+    return left.join(
+        right,
+        (left["many"] == right["many"])
+        & similar(F.least("ma", "mb"), na, nb, percent)
+        & similar(F.size(F.array_intersect("sa", "sb")), na, nb, percent),
+    ).select("a", "b")
 
 
 def grouped(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
