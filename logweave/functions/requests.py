@@ -22,36 +22,35 @@ EVENT_TIME_PATTERN = (
 )
 
 
-# The payload read twice by the JSON reader: the text fields with a column that
-# catches text it cannot parse, and the response time alone as a number (a JSON
-# string or boolean there gives NULL without spoiling the other fields).
-_CORRUPT = "_unparsed"
-_TEXT_FIELDS_DDL = (
-    f"timestamp STRING, service STRING, endpoint STRING, category STRING, {_CORRUPT} STRING"
+# A payload is read as the only element of a list, which rejects text that goes
+# on after the object. The response time stays a variant, so that a string or a
+# boolean there is told from a number without spoiling the other fields.
+_LISTED_DDL = (
+    "ARRAY<STRUCT<timestamp: STRING, service: STRING, endpoint: STRING, category: STRING, response_time: VARIANT>>"
 )
-_NUMBER_DDL = "response_time DOUBLE"
-_JSON_SPACE = " \t\n\r"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def request_parts(text: Column) -> Column:
-    """Raw decoding of a request payload, to be finished by ``finish_request``.
+def parsed_requests(text: Column) -> Column:
+    """The payload as a list of request events, NULL when it is not JSON."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LISTED_DDL, _STRICT)
+
+
+def request_parts(rows: Column) -> Column:
+    """The decoded payload from ``parsed_requests``, to be finished by ``finish_request``.
 
     A struct of the text fields, the numeric response time and ``whole``: true
-    when the text is one complete JSON object (the reader accepted it and,
-    white space aside, it starts with ``{`` and ends with ``}``).
+    when the text is one complete JSON object.
     """
-    fields = F.from_json(
-        text, _TEXT_FIELDS_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    number = F.from_json(text, _NUMBER_DDL)["response_time"]
-    shape = F.btrim(text, F.lit(_JSON_SPACE))
-    whole = F.coalesce(
-        fields[_CORRUPT].isNull() & shape.startswith("{") & shape.endswith("}"), F.lit(False)
+    one = F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
+    value = one["response_time"]
+    number = F.when(
+        F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double")
     )
     return F.struct(
-        *[fields[f].alias(f) for f in REQUEST_FIELDS[:4]],
+        *[one[f].alias(f) for f in REQUEST_FIELDS[:4]],
         number.alias("response_time"),
-        whole.alias("whole"),
+        one.isNotNull().alias("whole"),
     )
 
 
@@ -90,38 +89,12 @@ def normalize_route(endpoint: Column) -> Column:
     return F.regexp_replace(ids, r"(?<=[\s\S])/\z", "")
 
 
-# Response times are summed exactly as two integers: whole units (the floor)
-# and millionths of the remainder. Integer sums do not depend on the order in
-# which partial sums meet, so a mean gives the same bits on every run, in a
-# stream or in batch, at the cost of two long additions per value. Values of
-# magnitude 10^15 or more are not response times and count as NULL.
-TIME_LIMIT = 1e15
-
-
-def time_whole(rt: Column) -> Column:
-    """Whole units of a response time (its floor), NULL when absent or out of range."""
-    return F.when(F.abs(rt) < F.lit(TIME_LIMIT), F.floor(rt).cast("bigint"))
-
-
-def time_micro(rt: Column) -> Column:
-    """Millionths above the whole units, rounded half up (0 to 1,000,000)."""
-    return F.when(
-        F.abs(rt) < F.lit(TIME_LIMIT),
-        F.floor((rt - F.floor(rt)) * F.lit(1e6) + F.lit(0.5)).cast("bigint"),
-    )
-
-
 def exact_mean(total: Column, count: Column) -> Column:
     """Mean from an exact integer sum and a count; NULL when the count is zero."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
-def time_mean(whole_sum: Column, micro_sum: Column, count: Column) -> Column:
-    """Mean from the sums of whole units and millionths; NULL when the count is zero."""
-    total = whole_sum.cast("double") + micro_sum.cast("double") / F.lit(1e6)
-    return F.when(count > 0, total / count.cast("double"))
-
-
-def mean_time(rt: Column) -> Column:
-    """Aggregate: the exact-sum mean of the non-NULL response times."""
-    return time_mean(F.sum(time_whole(rt)), F.sum(time_micro(rt)), F.count(time_whole(rt)))
+def weighted_mean(values: Column, weights: Column) -> Column:
+    """Aggregate: mean of the non-NULL values, each counted as often as its weight says."""
+    used = F.when(values.isNotNull(), weights)
+    return F.try_divide(F.sum(values * weights), F.sum(used).cast("double"))

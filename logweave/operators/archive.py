@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import time_mean, time_micro, time_whole
+from logweave.functions.requests import weighted_mean
 
 
 ARCHIVE_COLUMNS = (
@@ -77,15 +77,9 @@ def daily_totals(current: DataFrame) -> DataFrame:
         )
         .where(F.col("means") > 0)
     )
-    whole, micro = time_whole(F.col("mean")), time_micro(F.col("mean"))
-    usable = whole.isNotNull() & F.col("weight").isNotNull()
     mean_rows = paired.groupBy("cluster", "date", "service").agg(
         F.sum("means").alias("windows"),
-        time_mean(
-            F.sum(F.when(usable, F.try_multiply(whole, F.col("weight")))),
-            F.sum(F.when(usable, F.try_multiply(micro, F.col("weight")))),
-            F.coalesce(F.sum(F.when(usable, F.col("weight"))), F.lit(0)),
-        ).alias("value"),
+        weighted_mean(F.col("mean"), F.col("weight")).alias("value"),
     ).select(
         "cluster", "date", F.lit("avg_response_time").alias("metric_type"), "service",
         F.lit(None).cast("string").alias("endpoint"), F.col("windows").cast("bigint").alias("windows"),

@@ -151,7 +151,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph as (node, root), root the smallest node.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
@@ -164,7 +164,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     current = materialize(both, "components")
     seen = _fingerprint(current)
-    for _ in range(max_rounds):
+    while True:
         # large-star: link every strictly larger neighbour to the smallest of N(u) and u.
         m = _min_neighbour(current).withColumn("m", F.least("m", "src"))
         large = (

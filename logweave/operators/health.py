@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 from logweave.functions.requests import (
     CRITICAL,
     ERROR,
-    mean_time,
     normalize_route,
-    time_mean,
-    time_micro,
-    time_whole,
+    weighted_mean,
 )
 
 
@@ -105,11 +102,7 @@ def service_health_daily(events: DataFrame, fraction: float = 0.95) -> DataFrame
         F.sum("n").alias("requests"),
         F.sum("errors").alias("errors"),
         F.sum("criticals").alias("criticals"),
-        time_mean(
-            F.sum(F.try_multiply(time_whole(F.col("response_time")), F.col("n"))),
-            F.sum(F.try_multiply(time_micro(F.col("response_time")), F.col("n"))),
-            F.coalesce(F.sum(F.when(time_whole(F.col("response_time")).isNotNull(), F.col("n"))), F.lit(0)),
-        ).alias("avg_response_time"),
+        weighted_mean(F.col("response_time"), F.col("n")).alias("avg_response_time"),
         F.min(F.when(reached, F.col("response_time"))).alias("p95_response_time"),
     )
     return daily.select(
@@ -135,7 +128,7 @@ def route_metrics_hourly(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(_is(CRITICAL)).alias("criticals"),
-            mean_time(F.col("response_time")).alias("avg_response_time"),
+            F.avg("response_time").alias("avg_response_time"),
         )
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL, exact_mean, mean_time
+from logweave.functions.requests import CRITICAL, exact_mean
 from logweave.operators.joins import interval_join
 from logweave.session import materialize
 
@@ -55,7 +55,7 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
                 F.count_if((F.col("phase") == phase) & (F.col("category") == CRITICAL)).alias(
                     f"criticals_{phase}"
                 ),
-                mean_time(F.when(F.col("phase") == phase, F.col("response_time"))).alias(
+                F.avg(F.when(F.col("phase") == phase, F.col("response_time"))).alias(
                     f"avg_rt_{phase}"
                 ),
             )

@@ -14,7 +14,6 @@ def interval_join(
     start: str,
     end: str,
     bucket_seconds: int = 3600,
-    open_key_limit: int = 10_000,
 ) -> DataFrame:
     """Points joined to the intervals of the same key that contain them.
 
@@ -24,12 +23,9 @@ def interval_join(
     A closed interval is copied once per time bucket it touches and each point
     carries its own bucket, so the equi-join on (key, bucket) compares a point
     only with intervals active in its bucket: a hot key is split by time and
-    the work follows the matches, not points x intervals. Open intervals (for
-    example incidents not yet resolved) sit in one extra bucket, -1, and the
-    points of the keys that have open intervals also visit that bucket; the
-    set of those keys is read first and must stay within ``open_key_limit``,
-    otherwise open intervals are joined in a second pass on the key alone.
-    Either way the points are joined in one shuffle.
+    the work follows the matches, not points x intervals. An open interval (for
+    example an incident not yet resolved) is copied to the buckets in which its
+    key has points from its start on, however far apart those lie.
     """
     bucket_us = bucket_seconds * 1_000_000
 
@@ -47,23 +43,10 @@ def interval_join(
             )
         ),
     )
-    open_ = intervals.where(F.col(end).isNull())
-    open_keys = [r[0] for r in open_.select(key).distinct().limit(open_key_limit + 1).collect()]
+    located = points.withColumn("_bucket", bucket(F.col(point_time)))
+    busy = located.select(key, "_bucket").distinct()
+    open_ = intervals.where(F.col(end).isNull()).join(busy, key).where(F.col("_bucket") >= bucket(F.col(start)))
     contains = (F.col(point_time) >= F.col(start)) & (
         F.col(end).isNull() | (F.col(point_time) < F.col(end))
     )
-    if len(open_keys) <= open_key_limit:
-        own = F.array(bucket(F.col(point_time)))
-        visits = (
-            F.when(F.col(key).isin(open_keys), F.array_union(own, F.array(F.lit(-1).cast("bigint"))))
-            .otherwise(own)
-            if open_keys
-            else own
-        )
-        located = points.withColumn("_bucket", F.explode(visits))
-        both = spread.unionByName(open_.withColumn("_bucket", F.lit(-1).cast("bigint")))
-        return located.join(both, [key, "_bucket"]).where(contains).drop("_bucket")
-    located = points.withColumn("_bucket", bucket(F.col(point_time)))
-    in_closed = located.join(spread, [key, "_bucket"]).where(contains).drop("_bucket")
-    in_open = points.join(open_, key).where(contains)
-    return in_closed.unionByName(in_open)
+    return located.join(spread.unionByName(open_), [key, "_bucket"]).where(contains).drop("_bucket")

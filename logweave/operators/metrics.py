@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.requests import CRITICAL, mean_time, time_micro, time_whole
+from logweave.functions.requests import CRITICAL
 
 METRIC_COLUMNS = (
     "window_start", "window_end", "service", "endpoint", "errors", "requests",
@@ -55,9 +55,7 @@ def metric_parts(
     return keyed.groupBy("window", "dim", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(_is_critical(F.col("category"))).alias("criticals"),
-        F.sum(time_whole(F.col("response_time"))).alias("rt_whole"),
-        F.sum(time_micro(F.col("response_time"))).alias("rt_micro"),
-        F.count(time_whole(F.col("response_time"))).alias("rt_count"),
+        F.avg("response_time").alias("rt_mean"),
     )
 
 
@@ -75,12 +73,7 @@ _EXPAND_SQL = (
     "inline(CASE WHEN dim = 'service' THEN array("
     + _metric_row(SERVICE_METRICS[0], "criticals", "NULL", "NULL", "NULL") + ", "
     + _metric_row(SERVICE_METRICS[1], "NULL", "rows", "NULL", "NULL") + ", "
-    + _metric_row(
-        SERVICE_METRICS[2], "NULL", "NULL",
-        "CASE WHEN rt_count > 0 THEN (CAST(rt_whole AS DOUBLE) + CAST(rt_micro AS DOUBLE) / 1000000D)"
-        " / CAST(rt_count AS DOUBLE) END",
-        "NULL",
-    )
+    + _metric_row(SERVICE_METRICS[2], "NULL", "NULL", "rt_mean", "NULL")
     + ") ELSE array("
     + _metric_row(ENDPOINT_METRIC, "NULL", "NULL", "NULL", "rows")
     + ") END)"
@@ -130,7 +123,7 @@ def requests_per_service(events: DataFrame, window: str = DEFAULT_WINDOW) -> Dat
 
 def avg_response_time(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
     """Mean of the non-NULL response times per window and service."""
-    return _per_service(events, window, "avg_response_time", mean_time(F.col("response_time")))
+    return _per_service(events, window, "avg_response_time", F.avg("response_time"))
 
 
 def endpoint_hits(events: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:

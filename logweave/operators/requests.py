@@ -17,8 +17,9 @@ def _parsed_once(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     into them; a filter cannot move below a generator that produces the
     columns it reads, so every payload is parsed exactly once.
     """
-    parts = R.request_parts(L.decode_utf8(F.col("value")))
-    return messages.select(*keep, F.inline(F.array(F.struct(parts.alias("_parts")))))
+    rows = R.parsed_requests(L.decode_utf8(F.col("value")))
+    parsed = messages.select(*keep, F.explode(F.array(rows)).alias("_rows"))
+    return parsed.select(*keep, R.request_parts(F.col("_rows")).alias("_parts"))
 
 
 def decode_requests(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

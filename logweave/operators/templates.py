@@ -103,19 +103,20 @@ def _generalise_once(templates: DataFrame, min_distinct: int) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame, min_distinct: int = 3, rounds: int = 4) -> DataFrame:
+def mine_templates(lines: DataFrame, min_distinct: int = 3) -> DataFrame:
     """Learns templates from ``masked`` token arrays: (source, template) pairs.
 
     ``source`` is a distinct masked token array seen in the lines and
     ``template`` the generalised form it belongs to. Rounds run on the distinct
     token arrays only, so their cost follows the number of message shapes, not
-    the number of lines. Each round's result is written once to the checkpoint folder.
+    the number of lines, and they end when no template changes: a round only adds
+    variables. Each round's result is written once to the checkpoint folder.
     """
     from logweave.session import materialize
 
     shapes = lines.select(F.col("masked").alias("source")).distinct()
     current = materialize(shapes.select("source", F.col("source").alias("tokens")), "templates")
-    for _ in range(rounds):
+    while True:
         nxt = materialize(_generalise_once(current, min_distinct), "templates")
         changed = nxt.join(current, ["source", "tokens"], "left_anti").limit(1).count()
         current = nxt
@@ -164,14 +165,12 @@ def template_window_counts(lines: DataFrame, window: str = "1 hour") -> DataFram
 
 
 def count_vector_anomalies(
-    counts: DataFrame, sigmas: float = 3.0, min_window_share: float = 0.05
+    counts: DataFrame, sigmas: float = 3.0
 ) -> DataFrame:
     """Windows whose template count vector lies far from the usual one.
 
     Each template's counts are standardised over all windows (a window without
-    the template counts as zero); templates present in fewer than
-    ``min_window_share`` of the windows carry no usable statistics and are left
-    out, and the spread is floored at one line so near-constant templates do
+    the template counts as zero), and the spread is floored at one line so near-constant templates do
     not dominate. A window's score is the mean squared standardised count over
     the templates; absent templates contribute (mean/std)^2 each, added through
     one total instead of materialising the window x template grid. Windows
@@ -185,9 +184,7 @@ def count_vector_anomalies(
         .agg(
             F.sum("lines").alias("s"),
             F.sum(F.col("lines") * F.col("lines")).alias("s2"),
-            F.count(F.lit(1)).alias("seen"),
         )
-        .where(F.col("seen") >= F.lit(min_window_share * n))
         .select(
             "template",
             (F.col("s") / F.lit(n)).alias("mean"),

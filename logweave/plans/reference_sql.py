@@ -47,24 +47,8 @@ _DAY = "make_timestamp(CAST(floor(epoch_us(event_time) / 86400000000) AS BIGINT)
 
 
 
-def _time_whole(expr: str) -> str:
-    return f"CASE WHEN abs({expr}) < 1e15 THEN CAST(floor({expr}) AS BIGINT) END"
-
-
-def _time_micro(expr: str) -> str:
-    return (
-        f"CASE WHEN abs({expr}) < 1e15 THEN "
-        f"CAST(floor(({expr} - floor({expr})) * 1000000.0::DOUBLE + 0.5::DOUBLE) AS BIGINT) END"
-    )
-
-
 def _mean_time(expr: str = "response_time") -> str:
-    """Mean of response times from exact sums of whole units and millionths."""
-    whole, micro = _time_whole(expr), _time_micro(expr)
-    return (
-        f"CASE WHEN count({whole}) > 0 THEN (CAST(sum({whole}) AS DOUBLE) "
-        f"+ CAST(sum({micro}) AS DOUBLE) / 1000000.0::DOUBLE) / CAST(count({whole}) AS DOUBLE) END"
-    )
+    return f"avg({expr})"
 
 
 ERRORS_PER_MINUTE_SQL = f"""
@@ -535,14 +519,8 @@ counts AS (
 ),
 means AS (
     SELECT m.cluster, m.date, m.metric_type, m.service, m.endpoint, CAST(count(*) AS BIGINT) AS windows,
-           (CAST(sum(CASE WHEN abs(m.avg_response_time) < 1e15 AND r.requests IS NOT NULL
-                     THEN CAST(floor(m.avg_response_time) AS BIGINT) * r.requests END) AS DOUBLE)
-            + CAST(sum(CASE WHEN abs(m.avg_response_time) < 1e15 AND r.requests IS NOT NULL
-                     THEN CAST(floor((m.avg_response_time - floor(m.avg_response_time)) * 1000000.0::DOUBLE
-                                     + 0.5::DOUBLE) AS BIGINT) * r.requests END) AS DOUBLE)
-              / 1000000.0::DOUBLE)
-           / CAST(sum(CASE WHEN abs(m.avg_response_time) < 1e15 AND r.requests IS NOT NULL
-                      THEN r.requests END) AS DOUBLE)
+           sum(m.avg_response_time * r.requests)
+           / nullif(CAST(sum(CASE WHEN m.avg_response_time IS NOT NULL THEN r.requests END) AS DOUBLE), 0)
                AS value
     FROM cur m LEFT JOIN cur r
       ON r.metric_type = 'requests_per_service' AND r.cluster = m.cluster

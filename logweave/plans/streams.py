@@ -56,8 +56,8 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The landed table as a stream, spread over the cores when it has few splits."""
-    return T.stream_table(spark, base_dir, name, min_partitions=spark.sparkContext.defaultParallelism)
+    """The landed table as a stream."""
+    return T.stream_table(spark, base_dir, name)
 
 
 def _state(spark: SparkSession) -> int:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). On a cluster this must name shared storage. Only when nothing is
-    configured, as in a local run, a fresh temporary folder is used.
+    folder). On a cluster this must name shared storage. Where nothing is
+    configured, as in a local run, it lies in the warehouse folder, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    root = configured or tempfile.mkdtemp(prefix="logweave-")
+    root = configured or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_jobs")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -164,9 +164,8 @@ def test_interval_join_matches_brute_force(spark):
     s = spark.createDataFrame(spans, "id long, service string, start timestamp, stop timestamp")
     want = sorted((i, t) for (svc, t) in points for (i, svc2, a, b) in spans
                   if svc == svc2 and a <= t and (b is None or t < b))
-    for limit in (10_000, 0):  # one shuffle with an open bucket, or a second pass
-        joined = interval_join(p, s, "service", "t", "start", "stop", 1800, open_key_limit=limit)
-        assert sorted((r["id"], r["t"]) for r in joined.collect()) == want
+    joined = interval_join(p, s, "service", "t", "start", "stop", 1800)
+    assert sorted((r["id"], r["t"]) for r in joined.collect()) == want
 
 
 def test_compacted_table_rewrites_only_touched_dates(spark, tmp_path):

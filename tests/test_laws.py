@@ -181,7 +181,7 @@ def test_fan_out_sinks_carry_the_same_rows_and_stamps(spark, sf_small, tmp_path)
     from logweave.streaming.sinks import MessageSink
 
     out, ckpt, msgs = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "messages")
-    records = stream_table(spark, sf_small, "log_records", min_partitions=4)
+    records = stream_table(spark, sf_small, "log_records")
     J.classify_job(records, out, ckpt, 2026, MessageSink("parsed-logs", folder=msgs), trigger=None).awaitTermination()
     parquet = spark.read.parquet(out).drop("batch_id")
     stamps = {r[0] for r in parquet.select("processed_at").distinct().collect()}
