@@ -114,11 +114,14 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     lines = F.split("doc.text", "\n")
     hashes = F.transform(line_tokens(lines), lambda t: F.xxhash64(t))
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == F.col("id"), "left")
-    hashed = joined.select("doc", "drop", F.when(F.col("drop").isNotNull(), hashes).alias("hashes"))
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("drop", F.get("hashes", i)))
-    cut = hashed.select(
+    split = joined.select("doc", "drop", lines.alias("line"), hashes.alias("hash"))
+    # The pairs are built once per document, not once per line.
+    kept = F.transform(
+        F.filter(F.arrays_zip("line", "hash"), lambda x: ~F.array_contains("drop", x["hash"])), lambda x: x["line"]
+    )
+    cut = split.select(
         "doc",
-        F.greatest(F.size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.greatest(F.size("line"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.when(F.col("drop").isNotNull(), kept).alias("kept"),
     )
     return cut.select(
