@@ -185,20 +185,26 @@ def link_classes(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
     links = materialize(confirmed_links(first, sets, percent), "links")
     placed = able.join(components(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    more = links_across(materialize(placed.select("key", "id", "root", "most"), "meetings"), sets, percent)
+    more = links_across(materialize(placed.select("key", "id", "root", "size", "most"), "meetings"), sets, percent)
     return components(links.union(more))
 
 
 def links_across(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes of different components that meet under some key.
 
-    What meets are components: a large group of copies counts once per key. Of
+    What meets are components: a large group of copies counts once per key, and
+    two that can't share enough shingles are not held against each other. Of
     two that meet, every member of the smaller one is held against all of the
     larger one inside the join, so only links come out of it.
     """
-    roots = meetings.select("key", "root").distinct()
+    roots = meetings.groupBy("key", "root").agg(F.max("most").alias("most"), F.min("size").alias("size"))
     x, y = roots.alias("x"), roots.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")))
+    met = x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.root") < F.col("y.root"))
+        & similar(F.least("x.most", "y.most"), F.col("x.size"), F.col("y.size"), percent),
+    )
     met = met.select(F.col("x.root").alias("r"), F.col("y.root").alias("s")).distinct()
     members = meetings.select("id", "root", "most").distinct()
     crowd = members.groupBy("root").agg(F.count("*").alias("n"))
