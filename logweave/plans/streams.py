@@ -191,6 +191,21 @@ def stream_metrics_update(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_by_batch(emitted, METRIC_KEYS).select(*M.METRIC_COLUMNS)
 
 
+def live_log_metrics(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """From raw logs to running metrics: one job publishes request events, the next reads only those."""
+    session.prepare(spark)
+    out, ckpt = _dirs(spark, "live-metrics")
+    events = out + "-events"
+    _run(J.request_event_job(
+        _source(spark, base_dir, "log_records"), ckpt + "-events", year, MessageSink("parsed-logs", folder=events), trigger=None
+    ))
+    published = T.stream_files(spark, events, "value STRING")
+    totals = MessageSink("aggregated-logs", folder=out + "-messages")
+    _run(J.metrics_update_job(published, ckpt, folder=out, topic=totals, partitions=_state(spark), console=True))
+    emitted = _read(spark, out, METRIC_DDL + ", batch_id BIGINT")
+    return latest_by_batch(emitted, METRIC_KEYS).select(*M.METRIC_COLUMNS)
+
+
 def sink_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update batches in a date-partitioned catalog table, read as latest revisions."""
     session.prepare(spark)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.functions.requests import REQUEST_FIELDS
 from logweave.operators import logs as LG
 from logweave.operators import messages as MS
 from logweave.operators import metrics as M
@@ -125,6 +126,18 @@ def classify_job(
     )
 
 
+def request_event_job(
+    records: DataFrame,
+    checkpoint: str,
+    year: int,
+    messages: MessageSink,
+    trigger: str | None = EVENT_TRIGGER,
+) -> StreamingQuery:
+    """Raw log records -> request events as JSON messages, which the metric jobs read."""
+    events = LG.logs_to_request_events(records, year).select(*REQUEST_FIELDS)
+    return _fan_out(events, checkpoint, [_to_topic(messages, MS.encode_rows)], trigger)
+
+
 def syslog_job(
     records: DataFrame,
     output: str,
@@ -220,10 +233,11 @@ def metrics_update_job(
     trigger: str | None = None,
     max_lead: str | None = None,
     partitions: int | None = None,
+    console: bool = False,
 ) -> StreamingQuery:
-    """Running metric totals of changed groups, per batch, to a table, folder and topic."""
+    """Running metric totals of changed groups, per batch, to a table, folder, topic and console."""
     metrics = M.metrics_all(request_events(messages, max_lead), watermark=watermark)
-    outputs = [_to_topic(topic, MS.encode_metrics)]
+    outputs = [_to_topic(topic, MS.encode_metrics), _to_console(console)]
     if folder:
         outputs.append(_to_folder(folder))
     if table is not None:
