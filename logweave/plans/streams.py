@@ -20,6 +20,7 @@ from logweave.functions.logline import LOG_FIELDS
 from logweave.operators import heavy_hitters as HH
 from logweave.operators import metrics as M
 from logweave.operators.archive import CompactedTable
+from logweave.operators.files import latest_file_lines
 from logweave.operators.logs import CLEAN_COLUMNS, classify_records, parse_delimited, parse_syslog
 from logweave.operators.requests import decode_requests
 from logweave.sources import tables as T
@@ -158,7 +159,7 @@ def stream_dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request-topic records with repeated deliveries dropped while streaming."""
     session.prepare(spark)
     out, ckpt = _dirs(spark, "dedupe")
-    _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt, partitions=_state(spark)))
+    _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt))
     return _read(spark, out, T.TOPIC_RECORD_DDL)
 
 
@@ -355,8 +356,8 @@ def ingest_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = MessageSink("raw-logs", folder=out + "-messages")
     lines = _source(spark, base_dir, "log_file_lines")
     _run(J.file_version_ingest_job(lines, out, out + "-taken", ckpt, topic))
-    return _read(spark, out, "path STRING, mtime TIMESTAMP, line_no BIGINT, line STRING, host STRING, "
-                 "batch_id BIGINT").select("host", "path", "mtime", "line_no", "line")
+    archived = _read(spark, out, "path STRING, mtime TIMESTAMP, line_no BIGINT, line STRING, host STRING")
+    return latest_file_lines(archived)
 
 
 def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:

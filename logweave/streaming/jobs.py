@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -371,6 +372,15 @@ def quarantine_job(
     return _fan_out(checked, checkpoint, [good, bad], trigger)
 
 
+def earlier_batches(spark, folder: str, ddl: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to a folder; None before the first write."""
+    try:
+        rows = spark.read.schema(f"{ddl}, batch_id BIGINT").parquet(folder)
+    except AnalysisException:
+        return None
+    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def file_version_ingest_job(
     lines: DataFrame,
     archive: str,
@@ -381,26 +391,24 @@ def file_version_ingest_job(
 ) -> StreamingQuery:
     """Landed file lines -> the newest version of each file, each line once.
 
-    Per batch, the newest version (mtime) of each (host, path) is kept when it
-    is newer than any version taken before (recorded under ``taken``); its
-    lines, each once, are published as raw messages and archived per host and
-    path, and the version is recorded so it is never taken again.
+    A version may arrive over several batches: lines of the newest version seen
+    so far (recorded under ``taken``) are published and archived unless the
+    archive has them already, and older versions are passed over. Lines of a
+    version that a later one supersedes stay in the archive; readers take the
+    newest version per file (``latest_file_lines``).
     """
-    from pyspark.errors import AnalysisException
-
     from logweave.operators.files import as_raw_records, latest_file_lines
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = latest_file_lines(batch)
-        try:
-            seen = spark.read.schema("host STRING, path STRING, mtime TIMESTAMP, batch_id BIGINT").parquet(taken)
-            seen = seen.where(F.col("batch_id") < batch_id)
-            fresh = newest.join(
-                seen.groupBy("host", "path").agg(F.max("mtime").alias("_taken")), ["host", "path"], "left"
-            ).where(F.col("_taken").isNull() | (F.col("mtime") > F.col("_taken"))).drop("_taken")
-        except AnalysisException:
-            fresh = newest
+        fresh = latest_file_lines(batch)
+        seen = earlier_batches(spark, taken, "host STRING, path STRING, mtime TIMESTAMP", batch_id)
+        if seen is not None:
+            known = seen.groupBy("host", "path").agg(F.max("mtime").alias("_taken"))
+            fresh = fresh.join(known, ["host", "path"], "left").where("_taken IS NULL OR mtime >= _taken").drop("_taken")
+        kept = earlier_batches(spark, archive, "host STRING, path STRING, mtime TIMESTAMP, line_no BIGINT", batch_id)
+        if kept is not None:
+            fresh = fresh.join(kept, ["host", "path", "mtime", "line_no"], "left_anti")
         fresh.persist()
         try:
             write_batch_partition(fresh, batch_id, archive, partition_by=("host",))
@@ -527,24 +535,34 @@ def login_session_job(
         return with_trigger(file_stream_writer(sessions, output, checkpoint), trigger).start()
 
 
+# Offsets per folder of the deduplicated topic.
+OFFSETS_PER_RANGE = 10_000_000
+
+
 def dedupe_job(
-    records: DataFrame,
-    output: str,
-    checkpoint: str,
-    delay: str = "1 hour",
-    trigger: str | None = None,
-    partitions: int | None = None,
+    records: DataFrame, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
-    """Each topic position once; copies are identical, so their arrival times are equal.
+    """Each topic position once, however late a copy or a first delivery arrives.
 
-    State is kept per position only until the arrival watermark passes it plus
-    ``delay``, so it stays bounded however long the stream runs.
+    The output is laid out by topic partition and offset range. A batch is held
+    only against the ranges it touches, so no state is kept and nothing expires.
     """
-    unique = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
-    with state_partitions(records.sparkSession, partitions):
-        return with_trigger(file_stream_writer(unique, output, checkpoint), trigger).start()
+    place = ["partition", "offset_range"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["topic", "partition", "offset"]).withColumn(
+            "offset_range", F.floor(F.col("offset") / OFFSETS_PER_RANGE).cast("bigint")
+        )
+        written = earlier_batches(
+            batch.sparkSession, output, "topic STRING, offset BIGINT, partition INT, offset_range BIGINT", batch_id
+        )
+        if written is not None:
+            near = written.join(fresh.select(*place).distinct(), place, "left_semi")
+            fresh = fresh.join(near.drop("offset_range"), ["topic", "partition", "offset"], "left_anti")
+        write_batch_partition(fresh, batch_id, output, partition_by=tuple(place))
+
+    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def archive_job(
