@@ -160,7 +160,7 @@ def stream_dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     out, ckpt = _dirs(spark, "dedupe")
     _run(J.dedupe_job(_source(spark, base_dir, "request_messages"), out, ckpt))
-    return _read(spark, out, T.TOPIC_RECORD_DDL)
+    return _read(spark, out, T.TOPIC_RECORD_DDL).select("topic", "partition", "offset", "timestamp", "value")
 
 
 def stream_metrics_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         _source(spark, base_dir, "request_messages")
     )
     _run(J.file_sink_job(both, out, ckpt))
-    return _read(spark, out, T.TOPIC_RECORD_DDL)
+    return _read(spark, out, T.TOPIC_RECORD_DDL).select("topic", "partition", "offset", "timestamp", "value")
 
 
 def topic_sink(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
