@@ -2,10 +2,12 @@
 
 Lines are parsed by a tree of fixed depth, as in log parsing: first by their
 number of tokens, then by their leading tokens. Lines that end up in one leaf
-are compared place by place. A token seen there in enough documents belongs to
-a template; any other is a variable field. A line that consists nearly wholly
-of template tokens is an instance, and a template that recurs across documents
-is dropped from all of them but the first, so no passage vanishes altogether.
+are compared place by place. All instances of a template share its fixed
+tokens, so these are more frequent at their places than what fills its variable
+fields, however large the corpus is. A line's template is therefore the wanted
+share of its tokens, the most frequent ones. A template that recurs across
+documents is dropped from all of them but the first, so no passage vanishes
+altogether.
 
 A leaf is never gathered anywhere: its places are counted one by one, and lines
 travel as hashes.
@@ -22,9 +24,9 @@ from logweave.session import materialize
 DEPTH = 3
 # Shorter lines recur by chance.
 MIN_TOKENS = 5
-# Documents that make a token, and a template, a recurring one.
+# Documents that make a template a recurring one.
 MIN_DOCS = 3
-# Share of a line's tokens that must belong to the template.
+# Share of a line's tokens that belong to the template at least.
 MIN_CONSTANT = 0.8
 
 FIELD = "<*>"
@@ -52,7 +54,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
     placed = F.transform(
         F.filter(line_tokens(F.col("lines")), lambda t: F.size(t) >= MIN_TOKENS),
-        lambda t: F.struct(leaf(t).alias("leaf"), F.xxhash64(t).alias("line")),
+        lambda t: F.struct(leaf(t).alias("leaf"), F.xxhash64(t).alias("line"), F.size(t).alias("n_tokens")),
     )
     lines = materialize(texts.select("doc_id", F.explode(F.array_distinct(placed)).alias("x")).select("doc_id", "x.*"), "lines")
 
@@ -60,7 +62,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     distinct = materialize(
         lines.join(crowded, "leaf")
         .groupBy("leaf", "line")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id")),
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")),
         "lines",
     )
     # The tokens of a line are read again from the first document that has it.
@@ -77,18 +79,19 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .select("leaf", "line", "n_docs", "place", F.xxhash64("token").alias("token"))
     )
     tokens = materialize(tokens, "tokens")
-    constant = (
-        tokens.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("seen")).where(F.col("seen") >= MIN_DOCS).drop("seen")
-    )
-    # A template is named by its constant tokens and their places, in any order of arrival.
-    sizes = tokens.groupBy("leaf", "line").agg(F.count("*").alias("n_tokens"))
+    # A token in fewer documents than a template needs can't belong to one.
+    frequent = tokens.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("seen")).where(F.col("seen") >= MIN_DOCS)
+    n_fixed = F.ceil(MIN_CONSTANT * F.col("n_tokens")).cast("int")
+    # Equally frequent tokens are taken or left together, so that their order doesn't matter.
+    fixed = F.filter("ranked", lambda x: x["seen"] >= F.get("ranked", n_fixed - 1)["seen"])
     templates = (
-        tokens.join(constant, ["leaf", "place", "token"])
+        tokens.join(frequent, ["leaf", "place", "token"])
         .groupBy("leaf", "line")
-        .agg(F.count("*").alias("n_constant"), F.sum(F.xxhash64("place", "token").cast("decimal(38,0)")).alias("template"))
-        .join(sizes, ["leaf", "line"])
-        .where(F.col("n_constant") >= MIN_CONSTANT * F.col("n_tokens"))
+        .agg(F.collect_list(F.struct("seen", F.xxhash64("place", "token").alias("token"))).alias("ranked"))
         .join(distinct, ["leaf", "line"])
+        .where(F.size("ranked") >= n_fixed)
+        .withColumn("ranked", F.sort_array("ranked", asc=False))
+        .select("leaf", "line", "n_docs", "doc_id", F.xxhash64(F.transform(fixed, lambda x: x["token"])).alias("template"))
     )
     first = (
         templates.groupBy("leaf", "template")

@@ -161,3 +161,12 @@ def test_recurring_lines_stay_only_where_they_came_first(spark):
     copies = docs(spark, [own[0]] * 4)
     assert [r["doc_id"] for r in line_templates.drop_recurring_lines(copies).collect()] == [0]
     assert line_templates.drop_recurring_lines(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [100, 3000])
+def test_lines_with_common_field_values_recur_at_every_size(spark, n):
+    rng = random.Random(7)
+    names = rng.sample(WORDS, 150)
+    # Made-up bylines.
+    texts = [f"This article was written by {rng.choice(names)} for our readers and edited by {rng.choice(names)}" for _ in range(n)]
+    assert [r["doc_id"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()] == [0]
