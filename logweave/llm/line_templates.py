@@ -9,6 +9,9 @@ share of its tokens, the most frequent ones. A template that recurs across
 documents is dropped from all of them but the first, so no passage vanishes
 altogether.
 
+A long line can't be the same in two documents by chance. It recurs from the
+second one on, if its text is repeated exactly.
+
 A leaf is never gathered anywhere: its places are counted one by one, and lines
 travel as hashes.
 """
@@ -29,6 +32,11 @@ MIN_DOCS = 3
 # Share of a line's tokens that belong to the template at least.
 MIN_CONSTANT = 0.8
 
+# Tokens or characters of a long line, and documents that make its exact text recur.
+LONG_TOKENS = 50
+LONG_CHARS = 300
+LONG_DOCS = 2
+
 FIELD = "<*>"
 # Words with a digit are variable fields from the start.
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
@@ -45,18 +53,46 @@ def leaf(tokens: Column) -> Column:
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))
 
 
+def bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
+def exact(line: Column) -> Column:
+    """Hash of a line's text, never that of its tokens."""
+    return F.xxhash64(bare(line), F.lit("text"))
+
+
+def docs_for_exact(line: Column, tokens: Column) -> Column:
+    """Documents that make a line's exact text recur, null where only its template counts."""
+    return F.when((F.size(tokens) >= LONG_TOKENS) | (F.length(bare(line)) >= LONG_CHARS), LONG_DOCS)
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop, per document: ``doc_id`` and ``drop``, hashes of their tokens.
+    """Lines to drop, per document: ``doc_id`` and ``drop``, hashes of their tokens or exact text.
 
     Rows without an id or text take no part. Rows that share an id count as one
     document.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
-    placed = F.transform(
-        F.filter(line_tokens(F.col("lines")), lambda t: F.size(t) >= MIN_TOKENS),
-        lambda t: F.struct(leaf(t).alias("leaf"), F.xxhash64(t).alias("line"), F.size(t).alias("n_tokens")),
-    )
-    lines = materialize(texts.select("doc_id", F.explode(F.array_distinct(placed)).alias("x")).select("doc_id", "x.*"), "lines")
+
+    def keys(line: Column, tokens: Column) -> Column:
+        """What a line is counted by: its leaf and tokens, its exact text, or both."""
+        n_tokens, needed = F.size(tokens), docs_for_exact(line, tokens)
+        return F.array(
+            F.when(
+                n_tokens >= MIN_TOKENS,
+                F.struct(leaf(tokens).alias("leaf"), F.xxhash64(tokens).alias("line"), n_tokens.alias("n_tokens"), F.lit(None).cast("int").alias("needed")),
+            ),
+            F.when(
+                needed.isNotNull(),
+                F.struct(F.lit(None).cast("bigint").alias("leaf"), exact(line).alias("line"), n_tokens.alias("n_tokens"), needed.alias("needed")),
+            ),
+        )
+
+    placed = F.array_compact(F.flatten(F.zip_with("lines", line_tokens(F.col("lines")), keys)))
+    counted = materialize(texts.select("doc_id", F.explode(F.array_distinct(placed)).alias("x")).select("doc_id", "x.*"), "lines")
+    lines = counted.where("needed IS NULL").drop("needed")
+    repeated = counted.where("needed IS NOT NULL").select("doc_id", "line", "needed")
 
     crowded = lines.groupBy("leaf").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= MIN_DOCS).select("leaf")
     distinct = materialize(
@@ -100,12 +136,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .select("leaf", "template", "first_doc")
     )
     recurring = templates.select("leaf", "line", "template").join(first, ["leaf", "template"])
-    return (
-        lines.join(recurring, ["leaf", "line"])
-        .where("doc_id <> first_doc")
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("drop"))
+    first_exact = (
+        repeated.groupBy("line", "needed")
+        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
+        .where(F.col("n_docs") >= F.col("needed"))
+        .select("line", "first_doc")
     )
+    found = [lines.join(recurring, ["leaf", "line"]), repeated.join(first_exact, "line")]
+    later = [x.where("doc_id <> first_doc").select("doc_id", "line") for x in found]
+    return later[0].union(later[1]).groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -115,12 +154,17 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     found = recurring_lines(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
     lines = F.split("doc.text", "\n")
-    hashes = F.transform(line_tokens(lines), lambda t: F.xxhash64(t))
+    hashes = F.when(F.col("drop").isNotNull(), F.transform(line_tokens(lines), lambda t: F.xxhash64(t)))
+    texts = F.when(F.col("drop").isNotNull(), F.transform(lines, exact))
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == F.col("id"), "left")
-    split = joined.select("doc", "drop", lines.alias("line"), hashes.alias("hash"))
+    split = joined.select("doc", "drop", lines.alias("line"), hashes.alias("hash"), texts.alias("exact"))
     # The pairs are built once per document, not once per line.
     kept = F.transform(
-        F.filter(F.arrays_zip("line", "hash"), lambda x: ~F.array_contains("drop", x["hash"])), lambda x: x["line"]
+        F.filter(
+            F.arrays_zip("line", "hash", "exact"),
+            lambda x: ~F.array_contains("drop", x["hash"]) & ~F.array_contains("drop", x["exact"]),
+        ),
+        lambda x: x["line"],
     )
     cut = split.select(
         "doc",

@@ -170,3 +170,12 @@ def test_lines_with_common_field_values_recur_at_every_size(spark, n):
     # Made-up bylines.
     texts = [f"This article was written by {rng.choice(names)} for our readers and edited by {rng.choice(names)}" for _ in range(n)]
     assert [r["doc_id"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()] == [0]
+
+
+def test_long_lines_recur_from_the_second_document_on(spark):
+    rng = random.Random(8)
+    passage, own = prose(rng, 60), [prose(rng, 25) for _ in range(4)]
+    short, numbered = prose(rng, 20), [f"{prose(random.Random(9), 60)} {k}" for k in range(2)]
+    texts = [f"{own[k]}\n{passage}\n{short}\n{numbered[k]}" for k in range(2)] + own[2:]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: f"{own[1]}\n{short}\n{numbered[1]}", 2: own[2], 3: own[3]}
