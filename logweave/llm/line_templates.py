@@ -10,7 +10,10 @@ documents is dropped from all of them but the first, so no passage vanishes
 altogether.
 
 A long line can't be the same in two documents by chance. It recurs from the
-second one on, if its text is repeated exactly.
+second one on, if its text is repeated exactly. Lines of few tokens have no
+template and recur by their exact text as well: short ones from more documents
+on, others, such as paragraphs in scripts without spaces, like a template. Lines
+without a letter, such as rules and brackets, are left alone there.
 
 A leaf is never gathered anywhere: its places are counted one by one, and lines
 travel as hashes.
@@ -25,7 +28,7 @@ from logweave.session import materialize
 
 # Leading tokens on the way to a leaf.
 DEPTH = 3
-# Shorter lines recur by chance.
+# Tokens of a line that can have a template.
 MIN_TOKENS = 5
 # Documents that make a template a recurring one.
 MIN_DOCS = 3
@@ -36,6 +39,10 @@ MIN_CONSTANT = 0.8
 LONG_TOKENS = 50
 LONG_CHARS = 300
 LONG_DOCS = 2
+# Characters from which a line of few tokens isn't short, and documents that make
+# a short one recur: it can be the same by chance.
+MIN_CHARS = 30
+SHORT_DOCS = 10
 
 FIELD = "<*>"
 # Words with a digit are variable fields from the start.
@@ -64,7 +71,13 @@ def exact(line: Column) -> Column:
 
 def docs_for_exact(line: Column, tokens: Column) -> Column:
     """Documents that make a line's exact text recur, null where only its template counts."""
-    return F.when((F.size(tokens) >= LONG_TOKENS) | (F.length(bare(line)) >= LONG_CHARS), LONG_DOCS)
+    n_chars = F.length(bare(line))
+    return (
+        F.when((F.size(tokens) >= LONG_TOKENS) | (n_chars >= LONG_CHARS), LONG_DOCS)
+        .when((F.size(tokens) >= MIN_TOKENS) | ~line.rlike(r"\p{L}"), None)
+        .when(n_chars >= MIN_CHARS, MIN_DOCS)
+        .otherwise(SHORT_DOCS)
+    )
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:

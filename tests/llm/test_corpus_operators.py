@@ -179,3 +179,13 @@ def test_long_lines_recur_from_the_second_document_on(spark):
     texts = [f"{own[k]}\n{passage}\n{short}\n{numbered[k]}" for k in range(2)] + own[2:]
     got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
     assert got == {0: texts[0], 1: f"{own[1]}\n{short}\n{numbered[1]}", 2: own[2], 3: own[3]}
+
+
+def test_lines_of_few_tokens_recur_by_their_text(spark):
+    rng = random.Random(10)
+    own = [prose(rng, 25) for _ in range(12)]
+    # Made-up paragraphs without spaces, alike but for a number.
+    same, other = "漢字仮名交文" * 8 + "2020年。", [f"漢字仮名交文第{k}回" * 5 for k in range(12)]
+    texts = [f"{own[k]}\nAll rights reserved.\n}}\n{other[k]}" + f"\n{same}\nSee also" * (k < 3) for k in range(12)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], **{k: f"{own[k]}\n}}\n{other[k]}" + "\nSee also" * (k < 3) for k in range(1, 12)}}
