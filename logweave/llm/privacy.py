@@ -5,7 +5,8 @@ over the whole corpus it counts which terms stand near which entity. A term
 whose presence tells nearly as much about an entity as naming it would (its
 pointwise mutual information reaches a share of the entity's information
 content) discloses it, even with the entity masked. Such terms are generalised,
-or removed where they give the entity away completely.
+or removed where they give the entity away completely, wherever they stand in a
+document that holds the entity.
 
 Texts are read once. What is grouped and joined afterwards are short rows of
 places, never texts.
@@ -43,7 +44,8 @@ REMOVE_FROM = 0.95
 
 FOUND_DDL = (
     "found ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, "
-    "near ARRAY<STRUCT<entity: STRING, around: BIGINT, term: STRING, start: BIGINT, end: BIGINT>>"
+    "near ARRAY<STRUCT<entity: STRING, around: BIGINT, term: STRING, start: BIGINT, end: BIGINT>>, "
+    "entities ARRAY<STRING>, terms ARRAY<STRING>, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>"
 )
 
 
@@ -109,8 +111,23 @@ def terms_near(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str,
     return out
 
 
+def terms_outside(text: str, found: list[tuple[str, int, int]]) -> tuple[list[str], list[int], list[int]]:
+    """All words outside the entities: terms, starts and ends."""
+    terms, starts, ends = [], [], []
+    k = covered = 0
+    for m in WORD.finditer(text):
+        while k < len(found) and found[k][1] < m.end():
+            covered = max(covered, found[k][2])
+            k += 1
+        if m.start() >= covered:
+            terms.append(m[0].lower())
+            starts.append(m.start())
+            ends.append(m.end())
+    return terms, starts, ends
+
+
 def finder():
-    """Column function for a text's entities and the terms near them."""
+    """Column function for a text's entities, the terms near them and, where it has any, all its terms."""
 
     @F.pandas_udf(FOUND_DDL)
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -123,8 +140,10 @@ def finder():
                     [dict(zip(("entity", "around", "term", "start", "end"), x, strict=True)) for x in terms_near(text, found)]
                     if found
                     else [],
+                    sorted({text[a:b].lower() for _, a, b in found}),
+                    *(terms_outside(text, found) if found else ([], [], [])),
                 ))
-            yield pd.DataFrame(rows, columns=["found", "near"])
+            yield pd.DataFrame(rows, columns=["found", "near", "entities", "terms", "starts", "ends"])
 
     return find
 
@@ -163,8 +182,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Entities and disclosing terms of every document.
 
     ``doc_id``; ``found``, the entities by start and kind; ``terms``, the
-    disclosing words near them by start, each with the ``action`` it calls for,
-    ``generalise`` or ``remove``. Positions count characters; ends are
+    words that disclose one of them by start, each with the ``action`` it calls
+    for, ``generalise`` or ``remove``. Positions count characters; ends are
     exclusive. A null or empty text has neither. Every row is judged on its
     own, also rows that share a ``doc_id``.
     """
@@ -176,15 +195,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
     action = F.when(F.max("share") >= REMOVE_FROM, "remove").otherwise("generalise")
+    words = rows.select("row", F.explode(F.arrays_zip("terms", "starts", "ends")).alias("w")).select(
+        "row", F.col("w.terms").alias("term"), F.col("w.starts").alias("start"), F.col("w.ends").alias("end")
+    )
     terms = (
-        near.join(disclosing_terms(docs, near), ["entity", "term"])
+        words.join(disclosing_terms(docs, near), "term")
+        .join(rows.select("row", F.explode("entities").alias("entity")), ["row", "entity"])
         .groupBy("row", "start", "end")
         .agg(action.alias("action"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "action"))).alias("terms"))
     )
     none = F.array().cast("array<struct<start:bigint,end:bigint,action:string>>")
-    return rows.join(terms, "row", "left").select("doc_id", "found", F.coalesce("terms", none).alias("terms"))
+    return rows.select("row", "doc_id", "found").join(terms, "row", "left").select("doc_id", "found", F.coalesce("terms", none).alias("terms"))
 
 
 @F.pandas_udf(StringType())

@@ -99,6 +99,18 @@ def test_personal_data_and_what_discloses_it(spark):
     assert person not in masked[n] and "falconer" not in masked[n] and masked[6] == PROSE and masked[0] is None
 
 
+def test_disclosing_terms_are_marked_in_the_whole_document(spark):
+    # Made-up address.
+    person = "ann.lee@mail.example.com"
+    texts = [f"Falconer {PROSE} {w} falconer {person} {w}x {PROSE} falconer" for w in ("red", "blue", "green", "grey")]
+    table = docs(spark, [*texts, *[PROSE] * 20])
+    for r in privacy.find_personal_data(table).where("doc_id < 4").collect():
+        text = texts[r["doc_id"]]
+        places = [x["start"] for x in r["terms"] if text[x["start"] : x["end"]].lower() == "falconer"]
+        assert places == [m.start() for m in re.finditer("(?i)falconer", text)]
+    assert not any("falconer" in r["text"].lower() for r in privacy.sanitise(table).collect())
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain", ""), ("<p>" + PROSE, PROSE),
     ("<nav><a href=x>Home</a></nav><article><h1>Tit&eacute;l</h1><p>a\n b&nbsp;c<p><b>bold <i>x</i></b><br>y</article><footer>f</footer>", "Titél\na b c\nbold x y"),
