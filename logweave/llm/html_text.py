@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Tags whose content is never text of the page.
-UNSEEN = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "button"}
+UNSEEN = {
+    "script", "style", "noscript", "noframes", "template", "svg", "head", "title", "iframe", "object", "select", "textarea",
+    "button",
+}
+# Tags that can stand in a head. Any other, and text, ends a head that is still open.
+IN_HEAD = {
+    "base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title",
+}
 # Tags that hold what surrounds an article.
 AROUND = {"nav", "footer", "aside", "form", "dialog", "menu"}
 # Tags that hold the article where a page marks it.
@@ -83,7 +90,13 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(1.0, self.link_chars / len(text)), self.around > 0, self.article))
         self.parts, self.link_chars = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "a":
             self.links = 1
         elif tag == "br":
@@ -125,6 +138,8 @@ class BlockReader(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:

@@ -117,6 +117,9 @@ def test_disclosing_terms_are_marked_in_the_whole_document(spark):
     (f"<div class='sidebar'>{PROSE}</div><p>Short.</p><p>{PROSE}</p><script>var a='</p>';</script>", f"Short.\n{PROSE}"),
     (f"<main><p>{PROSE}</p><section id=comments><p>{PROSE}</p></section><form>{PROSE}</form></main>", PROSE),
     ("</div></p><article><div><p>open" + "<div>" * 3000, "open"),
+    (f"<html><head><title>T</title><meta charset=utf-8><body><p>{PROSE}</p></body></html>", PROSE),
+    (f"<head><title>T</title><script>x()</script><div>{PROSE}</div>", PROSE),
+    (f"<head><title>T</title>\n{PROSE}", PROSE),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
