@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 # Words of a template that a block must contain, as a share.
 MIN_CONTAINMENT = 0.9
 # Words per block, and words from one block to the next. Any passage of up to
-# BLOCK_WORDS - BLOCK_STEP words lies whole in some block.
+# BLOCK_WORDS - BLOCK_STEP words lies whole in some block. Both are doubled for
+# longer templates until that holds for them.
 BLOCK_WORDS = 64
 BLOCK_STEP = 32
 
@@ -87,6 +89,14 @@ def phrase_pattern(phrase: str) -> str:
     return words_pattern(f"{GAP}+".join(phrase.split()))
 
 
+def block_scale(text: str) -> int:
+    """How many times longer than usual the blocks for a template are."""
+    n_words, scale = len(re.findall(f"{WORD}+", text)), 1
+    while n_words > scale * (BLOCK_WORDS - BLOCK_STEP):
+        scale *= 2
+    return scale
+
+
 def notice_matches(
     docs: DataFrame,
     templates: list[tuple[str, str]] = TEMPLATES,
@@ -95,8 +105,17 @@ def notice_matches(
     """Every block of every document that contains a template.
 
     Columns: ``doc_id``, ``first_word`` (of the block, from 0), ``label`` and
-    ``containment``. Null texts have no blocks.
+    ``containment``. Null texts have no blocks. Short templates are never looked
+    for in the long blocks of others, which could hold their words by chance.
     """
+    scales = sorted({block_scale(text) for _, text in templates}) or [1]
+    parts = [scaled_matches(docs, [t for t in templates if block_scale(t[1]) == k], min_containment, k) for k in scales]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def scaled_matches(docs: DataFrame, templates: list[tuple[str, str]], min_containment: float, scale: int) -> DataFrame:
+    """Matches of templates that share one block length."""
+    block_words, block_step = scale * BLOCK_WORDS, scale * BLOCK_STEP
     spark = docs.sparkSession
     order = by_rarity(docs, sorted({w for _, text in templates for w in template_words(text)}))
     index = template_index(order, templates, min_containment)
@@ -118,13 +137,13 @@ def notice_matches(
             "doc_id",
             "words",
             F.explode(
-                F.sequence(F.lit(0), F.greatest(F.size("words") - (BLOCK_WORDS - BLOCK_STEP) - 1, F.lit(0)), F.lit(BLOCK_STEP))
+                F.sequence(F.lit(0), F.greatest(F.size("words") - (block_words - block_step) - 1, F.lit(0)), F.lit(block_step))
             ).alias("first_word"),
         )
         .select(
             "doc_id",
             "first_word",
-            numbers(F.transform(F.slice("words", F.col("first_word") + 1, BLOCK_WORDS), F.lower)).alias("block"),
+            numbers(F.transform(F.slice("words", F.col("first_word") + 1, block_words), F.lower)).alias("block"),
         )
     )
     overlap = F.size(F.array_intersect("block", "template"))

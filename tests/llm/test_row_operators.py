@@ -128,3 +128,10 @@ def test_main_text(html, text):
 def test_page_rows_keep_their_ids(spark):
     pages = spark.createDataFrame([(None, None, None), (2**60, "u", f"<p>{PROSE}"), (2**60, "u", f"<p>{PROSE}")], "page_id long, url string, html string")
     assert Counter(map(tuple, html_text.extract_text(pages).collect())) == {(None, None, "", 0): 1, (2**60, "u", PROSE, len(PROSE)): 2}
+
+
+def test_long_notices_are_found_wherever_they_lie(spark):
+    notice = " ".join(f"term{k}" for k in range(150))
+    texts = [f"{'x ' * k}{notice}{' y' * 200}" for k in (0, 50, 131, 255)] + [f"released {'x ' * 100} under the mit license"]
+    found = licenses.notice_matches(docs(spark, texts), [("long", notice), ("mit", "Released under the MIT License")])
+    assert {(r["doc_id"], r["label"]) for r in found.where("containment = 1").collect()} == {(k, "long") for k in range(4)}
