@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, html_text, licenses, line_templates, near_duplicates, packing, privacy, quality, token_store, warc
+from logweave.llm import (
+    contamination,
+    exchange_packing,
+    html_text,
+    licenses,
+    line_templates,
+    near_duplicates,
+    packing,
+    privacy,
+    quality,
+    token_store,
+    warc,
+)
 from logweave.llm.tables import read_corpus
 from logweave.llm.tokens import tokenizer_path
 
@@ -39,6 +51,11 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack(read_corpus(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
+def whole_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 1024 ids as possible."""
+    return exchange_packing.pack(read_corpus(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
 def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all texts as token files and reports per document what they hold."""
     index = token_store.write_token_files(read_corpus(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))

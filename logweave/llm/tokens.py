@@ -29,7 +29,6 @@ REMEMBERED = 1_000_000
 PART_BYTES = 6 << 20
 
 END_OF_TEXT = 1
-END = struct.pack("<I", END_OF_TEXT)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,13 +59,14 @@ class Encoder:
         coded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (c.ids for c in coded)]
 
-    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
-        """Ids of each text followed by the end-of-text id; null is an empty text.
+    def encode_all(self, texts: pa.Array, end_id: int = END_OF_TEXT) -> Iterator[bytes]:
+        """Ids of each text followed by ``end_id``; null is an empty text.
 
         Texts are cut at single spaces, so the pieces of many texts are counted
         and looked up as columns. A space after other white space is no safe
         cut; texts that hold one are encoded on their own.
         """
+        end = struct.pack("<I", end_id)
         for part in parts_of(texts.cast(pa.large_string()).fill_null("")):
             pieces = pc.split_pattern(part, " ")
             ends = pieces.offsets.to_numpy()
@@ -82,7 +82,7 @@ class Encoder:
                 text if whole else text.partition(" ")[0] for text, whole in zip(part.to_pylist(), alone, strict=True)
             ])
             for i, head in enumerate(heads):
-                yield head + END if alone[i] else b"".join((head, ids[at[ends[i] + 1] : at[ends[i + 1]]], END))
+                yield head + end if alone[i] else b"".join((head, ids[at[ends[i] + 1] : at[ends[i + 1]]], end))
 
     def after_space(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece with a space before it."""
