@@ -3,7 +3,7 @@ alert precision and a per-minute incident model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.requests import CRITICAL, exact_mean
@@ -111,3 +111,34 @@ def alert_precision(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
             "recall", F.when(F.col("incidents") > 0, F.col("detected") / F.col("incidents"))
         )
     )
+
+
+def incident_log_changes(incidents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per incident and kind of message, how its share of the service's lines changed.
+
+    ``lines`` have ``component``, ``event_id`` and ``event_time``. Counts and
+    shares cover the incident (an open one never ends) and the 24 hours before
+    it; ``lift`` is the share during over the share before.
+    """
+    attributed = incidents.where(F.col("service").isNotNull()).select("incident_id", "service", "opened_at", "resolved_at")
+    day_before = F.col("opened_at") - F.expr("INTERVAL 24 HOURS")
+    spans = attributed.select(
+        "incident_id",
+        "service",
+        F.inline(
+            F.array(
+                F.struct(F.lit(True).alias("during"), F.col("opened_at").alias("_start"), F.col("resolved_at").alias("_end")),
+                F.struct(F.lit(False).alias("during"), day_before.alias("_start"), F.col("opened_at").alias("_end")),
+            )
+        ),
+    )
+    # Hourly counts of each kind would blur the incident's edges, so single lines are matched.
+    timed = lines.where("event_time IS NOT NULL").select(F.col("component").alias("service"), "event_id", "event_time")
+    counts = (
+        interval_join(timed, spans, "service", "event_time", "_start", "_end")
+        .groupBy("incident_id", "service", "event_id")
+        .agg(F.count_if("during").alias("lines_during"), F.count_if(~F.col("during")).alias("lines_before"))
+    )
+    incident = Window.partitionBy("incident_id")
+    shares = {f"share_{when}": F.try_divide(F.col(f"lines_{when}"), F.sum(f"lines_{when}").over(incident)) for when in ("during", "before")}
+    return counts.withColumns(shares).withColumn("lift", F.try_divide("share_during", "share_before"))

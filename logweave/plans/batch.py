@@ -8,12 +8,17 @@ parameter (the landed logs are from 2026).
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave import session
 from logweave.operators import archive as A
 from logweave.operators import auth as U
+from logweave.operators import corrections as C
 from logweave.operators import files as FL
 from logweave.operators import health as H
 from logweave.operators import incidents as I
@@ -21,7 +26,13 @@ from logweave.operators import logs as LG
 from logweave.operators import metrics as M
 from logweave.operators import requests as RQ
 from logweave.operators import templates as TP
+from logweave.operators import traces as TR
+from logweave.operators.deliveries import delivery_gaps as missing_offsets
+from logweave.operators.forecast import traffic_forecast as forecast_traffic
+from logweave.operators.pseudonyms import pseudonymize_lines
+from logweave.operators.takeovers import account_takeovers as find_takeovers
 from logweave.sources import tables as T
+from logweave.sources.partitioned import DailyTable
 
 LOG_YEAR = 2026
 
@@ -152,6 +163,18 @@ def route_status_daily(spark: SparkSession, base_dir: str, year: int = LOG_YEAR)
     return H.route_status_daily(LG.logs_to_request_events(_logs(spark, base_dir), year))
 
 
+def pseudonymize_logs(spark: SparkSession, base_dir: str, key: bytes | None = None) -> DataFrame:
+    """Raw lines with pseudonyms for users and addresses; without ``key``, under one made for this run."""
+    return pseudonymize_lines(_logs(spark, base_dir), key or secrets.token_bytes(32))
+
+
+def delivery_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of offsets that never landed, in all topics."""
+    session.prepare(spark)
+    topics = [T.read_table(spark, base_dir, name) for name in ("log_records", "request_messages", "auth_records")]
+    return missing_offsets(reduce(DataFrame.unionByName, topics))
+
+
 # --- authentication lines ----------------------------------------------------
 
 def user_login_sessions(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -176,6 +199,11 @@ def user_address_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.user_address_clusters(U.auth_events(_logs(spark, base_dir)))
 
 
+def account_takeovers(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Sign-ins right after at least five failed password checks from the same address."""
+    return find_takeovers(T.read_auth_records(session.prepare(spark), base_dir), year)
+
+
 # --- request messages -----------------------------------------------------------
 
 def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,6 +310,25 @@ def error_spike_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.error_spikes(_events(spark, base_dir))
 
 
+def traffic_forecast(
+    spark: SparkSession, base_dir: str, learn_from: str = "2026-03-02", learn_until: str = "2026-03-23", days: int = 7
+) -> DataFrame:
+    """Expected and actual requests per service and hour of the week after the learning span."""
+    return forecast_traffic(_events(spark, base_dir), learn_from, learn_until, days)
+
+
+def correct_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed daily totals corrected for requests that arrived after midnight; the corrections."""
+    session.prepare(spark)
+    location = session.new_job_dir(spark, "daily-totals")
+    name = os.path.basename(location).replace("-", "_")
+    table = DailyTable(spark, name, location, C.TOTALS_DDL)
+    try:
+        return C.restate(table, T.read_request_messages(spark, base_dir))
+    finally:
+        table.drop()
+
+
 # --- incidents -------------------------------------------------------------------
 
 def incident_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,6 +358,11 @@ def incident_prediction(
     )
 
 
+def incident_log_changes(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Kinds of log message that became more common in each incident."""
+    return I.incident_log_changes(T.read_incidents(session.prepare(spark), base_dir), TP.typed_lines(_logs(spark, base_dir), year))
+
+
 # --- metric archive and host files ---------------------------------------------------
 
 def compact_metric_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,3 +388,13 @@ def host_log_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_shipping_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag between the last event and the modification time of newest file versions, per host and day."""
     return FL.file_shipping_lag(FL.latest_file_lines(T.read_log_file_lines(session.prepare(spark), base_dir)))
+
+
+def assemble_log_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log events of host files, each with its stack trace."""
+    return TR.assemble_events(T.read_log_file_lines(session.prepare(spark), base_dir))
+
+
+def stack_trace_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Functions by the number of stack traces they appear in and start."""
+    return TR.trace_hotspots(assemble_log_events(spark, base_dir))

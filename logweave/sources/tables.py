@@ -36,6 +36,7 @@ TABLE_SCHEMAS = {
     "log_file_lines": LOG_FILE_LINE_DDL,
     "metric_updates": METRIC_ROW_DDL,
     "incidents": INCIDENT_DDL,
+    "auth_records": TOPIC_RECORD_DDL,
 }
 
 
@@ -74,6 +75,11 @@ def read_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "incidents")
 
 
+def read_auth_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch scan of ``auth_records``."""
+    return read_table(spark, base_dir, "auth_records")
+
+
 def stream_files(
     spark: SparkSession,
     location: str,
