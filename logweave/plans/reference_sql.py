@@ -730,3 +730,101 @@ SELECT timezone('UTC', arrival) AS kafka_timestamp, "partition", "offset",
 FROM pieces
 WHERE len(p) = 6 AND regexp_full_match(p[1], '[0-9]{1,2}') AND regexp_full_match(p[3], '[0-9]{4}')
 """
+
+DAILY_CORRECTIONS_SQL = f"""
+WITH {_REQUEST_EVENTS},
+dated AS (
+    SELECT *, CAST(event_time AS DATE) AS event_date,
+           timezone('UTC', arrival) < CAST(event_time AS DATE) + INTERVAL 1 DAY AS in_time
+    FROM events WHERE event_time IS NOT NULL
+)
+SELECT event_date, service,
+       CAST(count(*) FILTER (WHERE in_time) AS BIGINT) AS requests_closed,
+       CAST(count(*) AS BIGINT) AS requests_corrected,
+       CAST(count(*) FILTER (WHERE in_time AND category = 'CRITICAL') AS BIGINT) AS errors_closed,
+       CAST(count(*) FILTER (WHERE category = 'CRITICAL') AS BIGINT) AS errors_corrected,
+       avg(response_time) FILTER (WHERE in_time) AS avg_response_time_closed,
+       avg(response_time) AS avg_response_time_corrected
+FROM dated GROUP BY ALL HAVING count(*) FILTER (WHERE NOT in_time) > 0
+"""
+
+DELIVERY_GAPS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS arrived FROM log_records
+    UNION ALL SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") FROM request_messages
+    UNION ALL SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") FROM auth_records
+),
+following AS (
+    SELECT *, lead("offset") OVER near AS next_offset, lead(arrived) OVER near AS next_arrived
+    FROM landed WINDOW near AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset" + 1 AS first_missing, next_offset - 1 AS last_missing,
+       next_offset - "offset" - 1 AS missing, arrived AS before_time, next_arrived AS after_time
+FROM following WHERE next_offset > "offset" + 1
+"""
+
+# Host file lines grouped into events: a stack frame belongs to the line before it.
+_LOG_EVENTS = rf"""
+latest AS ({LATEST_FILE_LINES_SQL}),
+written AS (
+    SELECT host, path, line_no, rtrim(line, chr(13)) AS line, starts_with(line, chr(9) || 'at ') AS frame
+    FROM latest WHERE rtrim(line, chr(13)) <> ''
+),
+grouped AS (
+    SELECT *, count(*) FILTER (WHERE NOT frame) OVER (PARTITION BY host, path ORDER BY line_no) AS event FROM written
+),
+log_events AS (
+    SELECT host, path, event, min(line_no) AS first_line, max(line_no) AS last_line,
+           CAST(count(*) FILTER (WHERE frame) AS BIGINT) AS frames, string_agg(line, chr(10) ORDER BY line_no) AS text
+    FROM grouped GROUP BY host, path, event
+)"""
+
+LOG_EVENTS_SQL = f"WITH {_LOG_EVENTS} SELECT * EXCLUDE (event) FROM log_events"
+
+TRACE_HOTSPOTS_SQL = f"""
+WITH {_LOG_EVENTS},
+frames AS (
+    SELECT host, path, event, split_part(substr(line, 5), '(', 1) AS "function",
+           row_number() OVER (PARTITION BY host, path, event ORDER BY line_no) = 1 AS first
+    FROM grouped WHERE frame
+)
+SELECT "function", CAST(count(DISTINCT (host, path, event)) AS BIGINT) AS traces,
+       CAST(count(*) FILTER (WHERE first) AS BIGINT) AS first_frames, CAST(count(DISTINCT host) AS BIGINT) AS hosts
+FROM frames GROUP BY ALL
+"""
+
+# Sign-ins and failed checks of the authentication topic, each distinct message once.
+_SIGN_INS = _LOG_PIECES.replace("FROM log_records", "FROM (SELECT DISTINCT ON (value) * FROM auth_records)")
+
+ACCOUNT_TAKEOVERS_SQL = f"""
+WITH {_SIGN_INS}, {_AUTH},
+signed_in AS (SELECT DISTINCT "user", address, event_time FROM auth WHERE kind = 'sign_in')
+SELECT s."user", s.address, s.event_time AS signed_in_at, CAST(count(*) AS BIGINT) AS failures,
+       CAST(count(DISTINCT f."user") AS BIGINT) AS users_tried,
+       CAST(count(*) FILTER (WHERE f."user" = s."user") AS BIGINT) AS own_failures
+FROM signed_in s JOIN auth f ON f.kind = 'failure' AND f.address = s.address
+ AND f.event_time < s.event_time AND f.event_time >= s.event_time - INTERVAL 10 MINUTE
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+INCIDENT_LOG_CHANGES_SQL = f"""
+WITH {_LOG_PIECES},
+lines AS (SELECT component, event_id, event_time FROM timed WHERE n >= 10 AND event_time IS NOT NULL),
+register AS (
+    SELECT incident_id, service, timezone('UTC', opened_at) AS opened, timezone('UTC', resolved_at) AS resolved FROM incidents
+),
+counts AS (
+    SELECT incident_id, service, event_id,
+           CAST(count(*) FILTER (WHERE event_time >= opened) AS BIGINT) AS lines_during,
+           CAST(count(*) FILTER (WHERE event_time < opened) AS BIGINT) AS lines_before
+    FROM register JOIN lines ON component = service
+     AND event_time >= opened - INTERVAL 1 DAY AND (event_time < opened OR resolved IS NULL OR event_time < resolved)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, lines_during / nullif(sum(lines_during) OVER (PARTITION BY incident_id), 0) AS share_during,
+           lines_before / nullif(sum(lines_before) OVER (PARTITION BY incident_id), 0) AS share_before
+    FROM counts
+)
+SELECT *, share_during / nullif(share_before, 0) AS lift FROM shares
+"""

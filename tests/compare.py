@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_records", "request_messages", "log_file_lines", "metric_updates", "incidents")
+TABLES = ("log_records", "request_messages", "log_file_lines", "metric_updates", "incidents", "auth_records")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -45,6 +45,12 @@ CASES = [
     (B.file_shipping_lag, S.FILE_SHIPPING_LAG_SQL),
     (B.parse_syslog, S.SYSLOG_RECORDS_SQL),
     (B.parse_six_field_lines, S.SIX_FIELD_RECORDS_SQL),
+    (B.correct_daily_metrics, S.DAILY_CORRECTIONS_SQL),
+    (B.delivery_gaps, S.DELIVERY_GAPS_SQL),
+    (B.assemble_log_events, S.LOG_EVENTS_SQL),
+    (B.stack_trace_hotspots, S.TRACE_HOTSPOTS_SQL),
+    (B.account_takeovers, S.ACCOUNT_TAKEOVERS_SQL),
+    (B.incident_log_changes, S.INCIDENT_LOG_CHANGES_SQL),
 ]
 
 STREAM_CASES = [
