@@ -38,9 +38,11 @@ SEVERITY_BANDS = (
 UNKNOWN_SEVERITY = "UNKNOWN"
 
 # Syslog-style line: id, month, day, time, level, service, pid, rest.
-# (?U) makes \w, \d and \s Unicode-aware; (?d) makes only \n end a line for ".".
+# (?U) makes \d and \s Unicode-aware; (?d) makes only \n end a line for ".". Words
+# are letters, digits and underscores, without the combining marks of Java's \w.
+_WORD = r"\p{L}\p{Nd}_"
 SYSLOG_PATTERN = (
-    r"(?dU)^(\w+)\s+(\w+)\s+(\d+)\s+(\d+:\d+:\d+)\s+(\w+)\s+([\w()]+)\s+(\d+)\s+(.*)"
+    rf"(?dU)^([{_WORD}]+)\s+([{_WORD}]+)\s+(\d+)\s+(\d+:\d+:\d+)\s+([{_WORD}]+)\s+([{_WORD}()]+)\s+(\d+)\s+(.*)"
 )
 
 # Independent searches meant for the six-field layout (day, month, year, level, service).

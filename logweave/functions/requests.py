@@ -6,9 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The request-event payload: four text fields and a numeric response time.
-REQUEST_EVENT_DDL = (
-    "timestamp STRING, service STRING, endpoint STRING, category STRING, response_time DOUBLE"
-)
 REQUEST_FIELDS = ("timestamp", "service", "endpoint", "category", "response_time")
 
 # Categories a request event may carry, exactly as written.
@@ -22,18 +19,22 @@ EVENT_TIME_PATTERN = (
 )
 
 
-# A payload is read as the only element of a list, which rejects text that goes
-# on after the object. The response time stays a variant, so that a string or a
-# boolean there is told from a number without spoiling the other fields.
+# A payload is read as the first of two list elements. The parser stops at the
+# end of the list, so text that goes on after the object keeps the second
+# element, which marks the end, from being where it should. The response time
+# stays a variant, so that a string or a boolean there is told from a number
+# without spoiling the other fields.
+_END = "end of payload"
 _LISTED_DDL = (
-    "ARRAY<STRUCT<timestamp: STRING, service: STRING, endpoint: STRING, category: STRING, response_time: VARIANT>>"
+    "ARRAY<STRUCT<timestamp: STRING, service: STRING, endpoint: STRING, category: STRING, response_time: VARIANT, "
+    f"`{_END}`: BOOLEAN>>"
 )
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_requests(text: Column) -> Column:
     """The payload as a list of request events, NULL when it is not JSON."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LISTED_DDL, _STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), _LISTED_DDL, _STRICT)
 
 
 def request_parts(rows: Column) -> Column:
@@ -42,7 +43,8 @@ def request_parts(rows: Column) -> Column:
     A struct of the text fields, the numeric response time and ``whole``: true
     when the text is one complete JSON object.
     """
-    one = F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
+    alone = (F.size(rows) == 2) & F.get(rows, F.lit(1))[_END]
+    one = F.when(alone, F.get(rows, F.lit(0)))
     value = one["response_time"]
     number = F.when(
         F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double")
@@ -82,7 +84,7 @@ def normalize_route(endpoint: Column) -> Column:
 
     Drops everything from the first ``?``, replaces each path segment made only
     of ASCII digits with ``{id}``, then removes one trailing ``/`` unless the
-    route is just ``/``. NULL stays NULL. Applying it twice changes nothing.
+    route is just ``/``. NULL stays NULL.
     """
     no_query = F.regexp_replace(endpoint, r"\?[\s\S]*\z", "")
     ids = F.regexp_replace(no_query, r"(^|/)[0-9]+(?=/|\z)", "$1{id}")

@@ -682,7 +682,7 @@ FROM routed GROUP BY ALL
 """
 
 # Syslog-style lines. RE2 classes standing in for Unicode \w, \d and \s.
-_UW = r"[\p{L}\p{M}\p{N}\p{Pc}]"
+_UW = r"[\p{L}\p{Nd}_]"
 _UD = r"\p{Nd}"
 _US = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}\x{0c}]"
 _SYSLOG_RE = (

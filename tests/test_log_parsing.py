@@ -138,3 +138,9 @@ def test_logs_to_request_events(spark):
     assert (rows[0]["endpoint"], rows[0]["response_time"], rows[0]["category"]) == ("/a/1", 12.0, "CRITICAL")
     assert rows[0]["timestamp"] == "2026-03-03 04:05:06"
     assert rows[1]["endpoint"] is None and rows[2]["response_time"] is None
+
+
+def test_syslog_words_hold_letters_digits_and_underscores_only(spark):
+    lines = [f"1 Mar 3 04:05:06 INFO {service} 77 up" for service in ("añ_9٣", "añ", "a‿b", "(pam)")]
+    services = [r["service"] for r in LG.parse_syslog(records(spark, lines), 2026).collect()]
+    assert services == ["añ_9٣", "(pam)"]

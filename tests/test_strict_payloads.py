@@ -13,7 +13,7 @@ GOOD = '{"timestamp": "2026-03-02T00:00:00Z", "service": "api", "endpoint": "/a"
 
 def test_only_one_complete_json_object_is_an_event(spark):
     bad = [GOOD + GOOD, GOOD + " junk}", GOOD + "}", GOOD.replace('"', "'"), GOOD.replace("5}", "NaN}"),
-           "[" + GOOD + "]", "", "7", "null", GOOD + "," + GOOD, None]
+           "[" + GOOD + "]", GOOD + "]", GOOD + "] junk", GOOD + ",{}", GOOD + ",", "", "7", "null", GOOD + "," + GOOD, None]
     rows = decode_requests(records(spark, [GOOD, f" {GOOD}\n", *bad]), keep=("offset",)).orderBy("offset").collect()
     assert [r["service"] for r in rows] == ["api", "api"] + [None] * len(bad)
     assert [r["response_time"] for r in rows[:2]] == [5.0, 5.0]
