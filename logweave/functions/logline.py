@@ -79,10 +79,6 @@ def tab_fields(line: Column, names=LOG_FIELDS) -> list[Column]:
     return [F.get(parts, i).alias(name) for i, name in enumerate(names)]
 
 
-def piece_count(line: Column) -> Column:
-    """Number of tab-separated pieces; NULL for a NULL line."""
-    return F.size(split_tabs(line))
-
 
 def month_number(month: Column) -> Column:
     """1-12 for an English three-letter abbreviation in any case, else NULL."""
@@ -186,13 +182,8 @@ def extract_search(line: Column, field: str) -> Column:
     return F.regexp_extract(line, pattern, group)
 
 
-def is_six_field_line(line: Column) -> Column:
-    """Exactly six tab pieces: 1-2 digit day first and a 4-digit year third."""
-    return six_field_pieces(split_tabs(line))
-
-
 def six_field_pieces(parts: Column) -> Column:
-    """``is_six_field_line`` on a line already split at tabs."""
+    """True when a line's tab-separated pieces fit the six-field layout; never NULL."""
     return F.coalesce(
         (F.size(parts) == 6)
         & F.get(parts, 0).rlike(r"^[0-9]{1,2}\z")

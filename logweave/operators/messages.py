@@ -37,13 +37,3 @@ def encode_keyed(extracted: DataFrame) -> DataFrame:
 def encode_metrics(metrics: DataFrame) -> DataFrame:
     """Each metric row as one JSON message, every measure under its own key."""
     return metrics.select(F.to_json(F.struct(*METRIC_COLUMNS), JSON_OPTIONS).alias("value"))
-
-
-def decode_metrics(text_col: str = "value"):
-    """Schema-driven decoder for metric messages (the inverse of ``encode_metrics``)."""
-    ddl = (
-        "window_start TIMESTAMP, window_end TIMESTAMP, service STRING, endpoint STRING, "
-        "errors BIGINT, requests BIGINT, avg_response_time DOUBLE, hits BIGINT, "
-        "metric_type STRING, date STRING"
-    )
-    return F.from_json(F.col(text_col), ddl, JSON_OPTIONS)

@@ -41,7 +41,7 @@ METRIC_DDL = (
     "errors BIGINT, requests BIGINT, avg_response_time DOUBLE, hits BIGINT, "
     "metric_type STRING, date STRING"
 )
-MESSAGE_DDL = "topic STRING, key STRING, value STRING, batch_id BIGINT"
+MESSAGE_DDL = "topic STRING, key STRING, value STRING"
 METRIC_KEYS = ["metric_type", "window_start", "service", "endpoint"]
 
 
@@ -76,7 +76,7 @@ def parse_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "parse")
     topic = MessageSink("parsed-logs", folder=out + "-messages")
     _run(J.parse_job(_source(spark, base_dir, "log_records"), out, ckpt, topic, trigger=None))
-    return _read(spark, out, PARSED_DDL + ", batch_id BIGINT").drop("batch_id")
+    return _read(spark, out, PARSED_DDL)
 
 
 def classify_raw_logs(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -86,7 +86,7 @@ def classify_raw_logs(spark: SparkSession, base_dir: str, year: int = LOG_YEAR)
     topic = MessageSink("parsed-logs", folder=out + "-messages")
     records = _source(spark, base_dir, "log_records")
     _run(J.classify_job(records, out, ckpt, year, topic, trigger=None))
-    return _read(spark, out, CLASSIFIED_DDL + ", batch_id BIGINT").drop("batch_id")
+    return _read(spark, out, CLASSIFIED_DDL)
 
 
 def stream_fanout(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_fanout(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> D
     topic = MessageSink("parsed-logs", folder=out + "-messages")
     records = _source(spark, base_dir, "log_records")
     _run(J.classify_job(records, out, ckpt, year, topic, trigger=None, console=True))
-    return _read(spark, out, CLASSIFIED_DDL + ", batch_id BIGINT").drop("batch_id")
+    return _read(spark, out, CLASSIFIED_DDL)
 
 
 def parse_syslog_by_level(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -106,8 +106,7 @@ def parse_syslog_by_level(spark: SparkSession, base_dir: str, year: int = LOG_YE
     topic = MessageSink("parsed-logs", folder=out + "-messages")
     records = _source(spark, base_dir, "log_records")
     _run(J.syslog_job(records, out, ckpt, year, topic, trigger=None))
-    rows = _read(spark, out, SYSLOG_DDL + ", batch_id BIGINT")
-    return rows.select("timestamp", "level", "service", "pid", "message")
+    return _read(spark, out, SYSLOG_DDL).select("timestamp", "level", "service", "pid", "message")
 
 
 def replay_extract_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def replay_extract_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = MessageSink("parsed-logs", folder=out + "-messages")
     records = _source(spark, base_dir, "log_records")
     _run(J.replay_job(records, out, ckpt, topic, trigger=None))
-    return _read(spark, out, EXTRACTED_DDL + ", batch_id BIGINT").drop("batch_id")
+    return _read(spark, out, EXTRACTED_DDL)
 
 
 def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,7 +308,7 @@ def _run_clean_logs_job(spark: SparkSession, base_dir: str, year: int):
     session.prepare(spark)
     out, ckpt = _dirs(spark, "clean-logs")
     table = J.BatchTable(
-        spark, _table_name(out, "clean_logs"), out + "-table", J.CLEAN_LOG_DDL, ("event_date",), ("offset",)
+        spark, _table_name(out, "clean_logs"), out + "-table", J.CLEAN_LOG_DDL, ("event_date",)
     )
     rejected = out + "-rejected"
     _run(J.clean_logs_job(_source(spark, base_dir, "log_records"), year, table, rejected, ckpt, trigger=None))
@@ -337,7 +336,7 @@ def validate_request_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "validate")
     table = J.BatchTable(
         spark, _table_name(out, "request_events"), out + "-table", J.REQUEST_EVENT_TABLE_DDL,
-        ("event_date",), ("offset",),
+        ("event_date",),
     )
     quarantine = out + "-quarantine"
     _run(J.quarantine_job(_source(spark, base_dir, "request_messages"), table, quarantine, ckpt, trigger=None))

@@ -2,11 +2,11 @@
 
 Each job takes a streaming DataFrame of topic records (from a broker or a
 landed folder), output locations and a checkpoint folder, and returns the
-started ``StreamingQuery``. Work that several outputs share is done once per
-micro-batch: the batch is persisted inside ``foreachBatch`` and every output
-reads the same rows, so all of them carry the same processing stamp. A job
-stops as a whole when any of its writes fails, because the failure surfaces
-from ``foreachBatch`` and ends the query.
+started ``StreamingQuery``. Work that several outputs share is done once: rows
+are stored first, and messages and console output are made from the stored
+rows (``logweave.streaming.chains``), so all of them carry the same processing
+stamp. Running totals are small; their batches go to several outputs inside
+``foreachBatch``. A job stops as a whole when any of its writes fails.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from logweave.operators import logs as LG
 from logweave.operators import messages as MS
 from logweave.operators import metrics as M
 from logweave.operators import requests as RQ
+from logweave.streaming.chains import Chain, chained, stored_rows
 from logweave.streaming.sinks import (
     MessageSink,
     console_sink,
+    console_writer,
     file_stream_writer,
     state_partitions,
     with_trigger,
@@ -86,6 +88,26 @@ def _to_console(enabled: bool):
     return write
 
 
+def _stored_job(
+    rows: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: str | None,
+    messages: MessageSink | None = None,
+    encode: Callable[[DataFrame], DataFrame] = MS.encode_rows,
+    partition_by: list[str] | None = None,
+    console: bool = False,
+) -> StreamingQuery | Chain:
+    """Stores a stream of rows once; messages and console output follow from what is stored."""
+    spark = rows.sparkSession
+    starts = [lambda: with_trigger(file_stream_writer(rows, output, checkpoint, partition_by=partition_by), trigger).start()]
+    if messages is not None:
+        starts.append(lambda: messages.start(encode(stored_rows(spark, output, rows)), f"{checkpoint}-messages", trigger))
+    if console:
+        starts.append(lambda: with_trigger(console_writer(stored_rows(spark, output, rows), rows=5), trigger).start())
+    return chained(starts, trigger)
+
+
 def parse_job(
     records: DataFrame,
     output: str,
@@ -93,15 +115,9 @@ def parse_job(
     messages: MessageSink | None = None,
     trigger: str | None = EVENT_TRIGGER,
     console: bool = False,
-) -> StreamingQuery:
+) -> StreamingQuery | Chain:
     """Raw records -> ten fields + processing time -> Parquet and JSON messages."""
-    parsed = LG.parse_delimited(records)
-    return _fan_out(
-        parsed,
-        checkpoint,
-        [_to_folder(output), _to_topic(messages, MS.encode_rows), _to_console(console)],
-        trigger,
-    )
+    return _stored_job(LG.parse_delimited(records), output, checkpoint, trigger, messages, console=console)
 
 
 def classify_job(
@@ -112,19 +128,10 @@ def classify_job(
     messages: MessageSink | None = None,
     trigger: str | None = EVENT_TRIGGER,
     console: bool = False,
-) -> StreamingQuery:
+) -> StreamingQuery | Chain:
     """Parse + severity + event date -> Parquet by event date, JSON messages, console."""
     classified = LG.classify_records(records, year)
-    return _fan_out(
-        classified,
-        checkpoint,
-        [
-            _to_folder(output, ("event_date",)),
-            _to_topic(messages, MS.encode_rows),
-            _to_console(console),
-        ],
-        trigger,
-    )
+    return _stored_job(classified, output, checkpoint, trigger, messages, partition_by=["event_date"], console=console)
 
 
 def request_event_job(
@@ -136,7 +143,7 @@ def request_event_job(
 ) -> StreamingQuery:
     """Raw log records -> request events as JSON messages, which the metric jobs read."""
     events = LG.logs_to_request_events(records, year).select(*REQUEST_FIELDS)
-    return _fan_out(events, checkpoint, [_to_topic(messages, MS.encode_rows)], trigger)
+    return messages.start(MS.encode_rows(events), checkpoint, trigger)
 
 
 def syslog_job(
@@ -146,15 +153,9 @@ def syslog_job(
     year: int,
     messages: MessageSink | None = None,
     trigger: str | None = EVENT_TRIGGER,
-) -> StreamingQuery:
+) -> StreamingQuery | Chain:
     """Syslog-style lines -> Parquet partitioned by level (as written) and JSON messages."""
-    parsed = LG.parse_syslog(records, year)
-    return _fan_out(
-        parsed,
-        checkpoint,
-        [_to_folder(output, ("level",)), _to_topic(messages, MS.encode_rows)],
-        trigger,
-    )
+    return _stored_job(LG.parse_syslog(records, year), output, checkpoint, trigger, messages, partition_by=["level"])
 
 
 def replay_job(
@@ -163,17 +164,10 @@ def replay_job(
     checkpoint: str,
     messages: MessageSink | None = None,
     trigger: str | None = EVENT_TRIGGER,
-) -> StreamingQuery:
+) -> StreamingQuery | Chain:
     """Six-field extraction with provenance -> Parquet and messages keyed by service."""
-    extracted = LG.filter_parsed(LG.extract_fields(records)).withColumn(
-        "processed_at", F.current_timestamp()
-    )
-    return _fan_out(
-        extracted,
-        checkpoint,
-        [_to_folder(output), _to_topic(messages, MS.encode_keyed)],
-        trigger,
-    )
+    extracted = LG.filter_parsed(LG.extract_fields(records)).withColumn("processed_at", F.current_timestamp())
+    return _stored_job(extracted, output, checkpoint, trigger, messages, MS.encode_keyed)
 
 
 def file_sink_job(
@@ -372,13 +366,17 @@ def quarantine_job(
     return _fan_out(checked, checkpoint, [good, bad], trigger)
 
 
-def earlier_batches(spark, folder: str, ddl: str, batch_id: int) -> DataFrame | None:
-    """What batches before ``batch_id`` wrote to a folder; None before the first write."""
+def earlier_batches(spark, folder: str, ddl: str, batch_id: int, hosts: list | None = None) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to a folder; None before the first write.
+
+    With ``hosts``, only the folders of these hosts are read.
+    """
     try:
         rows = spark.read.schema(f"{ddl}, batch_id BIGINT").parquet(folder)
     except AnalysisException:
         return None
-    return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
+    mine = F.lit(True) if hosts is None else F.col("host").isin(hosts)
+    return rows.where((F.col("batch_id") < batch_id) & mine).drop("batch_id")
 
 
 def file_version_ingest_job(
@@ -402,19 +400,22 @@ def file_version_ingest_job(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = latest_file_lines(batch)
-        seen = earlier_batches(spark, taken, "host STRING, path STRING, mtime TIMESTAMP", batch_id)
+        # One value per machine that shipped files; both folders are laid out by host.
+        hosts = [r[0] for r in batch.select("host").distinct().collect()]
+        seen = earlier_batches(spark, taken, "path STRING, mtime TIMESTAMP, host STRING", batch_id, hosts)
         if seen is not None:
             known = seen.groupBy("host", "path").agg(F.max("mtime").alias("_taken"))
             fresh = fresh.join(known, ["host", "path"], "left").where("_taken IS NULL OR mtime >= _taken").drop("_taken")
-        kept = earlier_batches(spark, archive, "host STRING, path STRING, mtime TIMESTAMP, line_no BIGINT", batch_id)
+        kept = earlier_batches(spark, archive, "path STRING, mtime TIMESTAMP, line_no BIGINT, host STRING", batch_id, hosts)
         if kept is not None:
             fresh = fresh.join(kept, ["host", "path", "mtime", "line_no"], "left_anti")
         fresh.persist()
         try:
-            write_batch_partition(fresh, batch_id, archive, partition_by=("host",))
+            by_file = fresh.sortWithinPartitions("host", "path", "line_no")
+            write_batch_partition(by_file, batch_id, archive, partition_by=("host",))
             if messages is not None:
                 messages.publish(as_raw_records(fresh), batch_id)
-            write_batch_partition(fresh.select("host", "path", "mtime").distinct(), batch_id, taken)
+            write_batch_partition(fresh.select("host", "path", "mtime").distinct(), batch_id, taken, partition_by=("host",))
         finally:
             fresh.unpersist()
 

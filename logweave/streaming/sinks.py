@@ -13,8 +13,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from logweave.sources.kafka import write_kafka_batch
+from logweave.sources.kafka import kafka_topic_writer, write_kafka_batch
 
 
 def file_stream_writer(
@@ -91,11 +92,14 @@ def write_batch_partition(
 
 
 class MessageSink:
-    """Publishes JSON messages of a batch to a topic.
+    """Publishes JSON messages to a topic.
 
     With ``bootstrap_servers`` the messages go to the broker (at least once).
-    Without it they land in ``folder`` as a topic table, one partition per
-    batch id, which replays idempotently and can itself be read as a stream.
+    Without it they land in ``folder`` as a topic table. ``start`` publishes a
+    whole stream: a landed folder then holds each message once, also for
+    streams that read it, whatever stops and restarts come between.
+    ``publish`` is for single batches of running totals, which ``start`` can't
+    take; it replaces the batch's earlier attempt.
     """
 
     def __init__(self, topic: str, folder: str | None = None, bootstrap_servers: str | None = None):
@@ -105,14 +109,22 @@ class MessageSink:
         self.folder = folder
         self.bootstrap_servers = bootstrap_servers
 
+    def start(self, messages: DataFrame, checkpoint: str, trigger: str | None) -> StreamingQuery:
+        """Starts a query that publishes every message of a stream."""
+        if self.bootstrap_servers:
+            writer = kafka_topic_writer(messages, self.bootstrap_servers, self.topic, checkpoint)
+        else:
+            writer = file_stream_writer(self.landed(messages), self.folder, checkpoint)
+        return with_trigger(writer, trigger).start()
+
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         if self.bootstrap_servers:
             write_kafka_batch(messages, self.bootstrap_servers, self.topic)
-            return
-        cols = [c for c in ("key", "value") if c in messages.columns]
-        write_batch_partition(
-            messages.select(F.lit(self.topic).alias("topic"), *cols), batch_id, self.folder
-        )
+        else:
+            write_batch_partition(self.landed(messages), batch_id, self.folder)
+
+    def landed(self, messages: DataFrame) -> DataFrame:
+        return messages.select(F.lit(self.topic).alias("topic"), *[c for c in ("key", "value") if c in messages.columns])
 
 
 def console_sink(batch: DataFrame, rows: int = 5) -> None:
