@@ -10,6 +10,10 @@ from logweave.llm import contamination, html_text, licenses, privacy, quality
 DOCS = "doc_id long, text string, kept string, n_words int"  # with names the operators use themselves
 PROSE = "the cat sat on the mat and looked at the moon over the old town while rain fell on warm roofs"
 
+# Invented sentences in languages without stop words in the list.
+RUSSIAN = "Старый город стоял на холме над рекой, и каждое утро туман медленно поднимался к его стенам."
+CHINESE = "老城坐落在河边的小山上，每天早晨雾气都会慢慢升到城墙边，然后在阳光下散去。"
+
 
 def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 7) for i, t in enumerate(texts)], DOCS)
@@ -120,6 +124,14 @@ def test_disclosing_terms_are_marked_in_the_whole_document(spark):
     (f"<html><head><title>T</title><meta charset=utf-8><body><p>{PROSE}</p></body></html>", PROSE),
     (f"<head><title>T</title><script>x()</script><div>{PROSE}</div>", PROSE),
     (f"<head><title>T</title>\n{PROSE}", PROSE),
+    *[(f"<{tag}><article><p>{PROSE}</article></{tag.split()[0]}><footer>{PROSE}</footer>", PROSE)
+      for tag in ("div class='layout with-sidebar'", "div class=no-sidebar", "div class='page sidebar'", "form action=x")],
+    *[(f"<article class='{name}'><p>{PROSE}<div class='comments'><p>{PROSE}</div></article>", PROSE)
+      for name in ("post has-related", "post comments-open", "post related")],
+    (f"<form><div class=main-nav><a href=x>Home</a></div><p>{PROSE}<p>{PROSE}</form>", f"{PROSE}\n{PROSE}"),
+    (f"<ul class=menu><li><a href=x>Главная</a></ul><p>{RUSSIAN}<p>Да.<footer>{RUSSIAN}</footer>", f"{RUSSIAN}\nДа."),
+    (f"<ul><li><a href=x>{CHINESE}</a></ul><p>{CHINESE}<div class=ad>{CHINESE}</div>", CHINESE),
+    ("<div class=ad>" * 20_000 + PROSE, PROSE),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
