@@ -6,14 +6,14 @@ are compared place by place. All instances of a template share its fixed
 tokens, so these are more frequent at their places than what fills its variable
 fields, however large the corpus is. A line's template is therefore the wanted
 share of its tokens, the most frequent ones. A template that recurs across
-documents is dropped from all of them but the first, so no passage vanishes
-altogether.
+documents is dropped from all of them but the first.
 
-A long line can't be the same in two documents by chance. It recurs from the
-second one on, if its text is repeated exactly. Lines of few tokens have no
-template and recur by their exact text as well: short ones from more documents
-on, others, such as paragraphs in scripts without spaces, like a template. Lines
-without a letter, such as rules and brackets, are left alone there.
+Only several words in common make lines instances of one template. Sums, rows of
+numbers and short sentences, which differ in what they say though they are built
+alike, have none. Such lines recur by their exact text alone: short ones from
+more documents on, others, such as paragraphs in scripts without spaces, like a
+template. Lines without a letter are left alone. A long line can't be the same in
+two documents by chance and recurs from the second one on.
 
 A leaf is never gathered anywhere: its places are counted one by one, and lines
 travel as hashes.
@@ -28,8 +28,8 @@ from logweave.session import materialize
 
 # Leading tokens on the way to a leaf.
 DEPTH = 3
-# Tokens of a line that can have a template.
-MIN_TOKENS = 5
+# Fixed words, tokens with a letter, that a template has at least.
+MIN_WORDS = 8
 # Documents that make a template a recurring one.
 MIN_DOCS = 3
 # Share of a line's tokens that belong to the template at least.
@@ -56,6 +56,15 @@ def line_tokens(lines: Column) -> Column:
     )
 
 
+def is_word(token: Column) -> Column:
+    return token.rlike(r"\p{L}")
+
+
+def templated(tokens: Column) -> Column:
+    """Whether a line has words enough for a template."""
+    return (F.size(tokens) >= MIN_WORDS) & (F.size(F.filter(tokens, is_word)) >= MIN_WORDS)
+
+
 def leaf(tokens: Column) -> Column:
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))
 
@@ -70,11 +79,11 @@ def exact(line: Column) -> Column:
 
 
 def docs_for_exact(line: Column, tokens: Column) -> Column:
-    """Documents that make a line's exact text recur, null where only its template counts."""
+    """Documents that make a line's exact text recur, null where it doesn't count."""
     n_chars = F.length(bare(line))
     return (
         F.when((F.size(tokens) >= LONG_TOKENS) | (n_chars >= LONG_CHARS), LONG_DOCS)
-        .when((F.size(tokens) >= MIN_TOKENS) | ~line.rlike(r"\p{L}"), None)
+        .when(templated(tokens) | ~is_word(line), None)
         .when(n_chars >= MIN_CHARS, MIN_DOCS)
         .otherwise(SHORT_DOCS)
     )
@@ -93,7 +102,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         n_tokens, needed = F.size(tokens), docs_for_exact(line, tokens)
         return F.array(
             F.when(
-                n_tokens >= MIN_TOKENS,
+                templated(tokens),
                 F.struct(leaf(tokens).alias("leaf"), F.xxhash64(tokens).alias("line"), n_tokens.alias("n_tokens"), F.lit(None).cast("int").alias("needed")),
             ),
             F.when(
@@ -107,13 +116,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = counted.where("needed IS NULL").drop("needed")
     repeated = counted.where("needed IS NOT NULL").select("doc_id", "line", "needed")
 
-    crowded = lines.groupBy("leaf").agg(F.countDistinct("doc_id").alias("n")).where(F.col("n") >= MIN_DOCS).select("leaf")
-    distinct = materialize(
-        lines.join(crowded, "leaf")
-        .groupBy("leaf", "line")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")),
+    # Copies are counted first, so that a frequent line is one row when its leaf comes together.
+    once = materialize(
+        lines.groupBy("leaf", "line").agg(
+            F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")
+        ),
         "lines",
     )
+    crowded = once.groupBy("leaf").agg(F.sum("n_docs").alias("n")).where(F.col("n") >= MIN_DOCS).select("leaf")
+    distinct = once.join(crowded, "leaf")
     # The tokens of a line are read again from the first document that has it.
     wanted = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("line", "n_docs")).alias("wanted"))
     counts = F.map_from_entries("wanted")
@@ -125,7 +136,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .select(leaf(F.col("tokens")).alias("leaf"), "line", F.try_element_at("counts", "line").alias("n_docs"), "tokens")
         .where("n_docs IS NOT NULL")
         .select("leaf", "line", "n_docs", F.posexplode("tokens").alias("place", "token"))
-        .select("leaf", "line", "n_docs", "place", F.xxhash64("token").alias("token"))
+        .select("leaf", "line", "n_docs", "place", F.xxhash64("token").alias("token"), is_word(F.col("token")).alias("word"))
     )
     tokens = materialize(tokens, "tokens")
     # A token in fewer documents than a template needs can't belong to one.
@@ -136,11 +147,13 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     templates = (
         tokens.join(frequent, ["leaf", "place", "token"])
         .groupBy("leaf", "line")
-        .agg(F.collect_list(F.struct("seen", F.xxhash64("place", "token").alias("token"))).alias("ranked"))
+        .agg(F.collect_list(F.struct("seen", F.xxhash64("place", "token").alias("token"), "word")).alias("ranked"))
         .join(distinct, ["leaf", "line"])
         .where(F.size("ranked") >= n_fixed)
         .withColumn("ranked", F.sort_array("ranked", asc=False))
-        .select("leaf", "line", "n_docs", "doc_id", F.xxhash64(F.transform(fixed, lambda x: x["token"])).alias("template"))
+        .withColumn("fixed", fixed)
+        .where(F.size(F.filter("fixed", lambda x: x["word"])) >= MIN_WORDS)
+        .select("leaf", "line", "n_docs", "doc_id", F.xxhash64(F.transform("fixed", lambda x: x["token"])).alias("template"))
     )
     first = (
         templates.groupBy("leaf", "template")
@@ -164,6 +177,8 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """Each input row as struct ``doc``, its ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
     Rows that nothing is dropped from keep their text as it is, null included.
+    Rows without an id keep all lines. Rows that share an id count as one
+    document and lose the same lines. An empty table gives no rows.
     """
     found = recurring_lines(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
     lines = F.split("doc.text", "\n")

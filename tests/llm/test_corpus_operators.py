@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import random
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -189,3 +191,70 @@ def test_lines_of_few_tokens_recur_by_their_text(spark):
     texts = [f"{own[k]}\nAll rights reserved.\n}}\n{other[k]}" + f"\n{same}\nSee also" * (k < 3) for k in range(12)]
     got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
     assert got == {0: texts[0], **{k: f"{own[k]}\n}}\n{other[k]}" + "\nSee also" * (k < 3) for k in range(1, 12)}}
+
+
+def plain_recurring(texts):
+    """Lines that each document loses, by the rule restated without Spark."""
+    leaves, exact = defaultdict(lambda: defaultdict(set)), defaultdict(set)
+    for i, text in enumerate(texts):
+        for line in text.split("\n"):
+            tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in line.split())
+            words = sum(t.isalpha() for t in tokens)
+            if words >= 8:
+                leaves[len(tokens), tokens[:3]][tokens].add(i)
+            elif words:
+                exact[line].add(i)
+    drop = defaultdict(set)
+    for lines in leaves.values():
+        seen = Counter()
+        for tokens, where in lines.items():
+            seen.update({place: len(where) for place in enumerate(tokens)})
+        templates = defaultdict(list)
+        for tokens in lines:
+            counts = sorted((seen[place] for place in enumerate(tokens)), reverse=True)
+            least = counts[math.ceil(0.8 * len(tokens)) - 1]
+            fixed = frozenset(place for place in enumerate(tokens) if seen[place] >= least)
+            if least >= 3 and sum(t.isalpha() for _, t in fixed) >= 8:
+                templates[fixed].append(tokens)
+        for members in templates.values():
+            if sum(len(lines[t]) for t in members) >= 3:
+                first = min(min(lines[t]) for t in members)
+                for tokens in members:
+                    for i in lines[tokens] - {first}:
+                        drop[i].add(tokens)
+    for line, where in exact.items():
+        if len(where) >= (3 if len(line) >= 30 else 10):
+            for i in where - {min(where)}:
+                drop[i].add(line)
+    return drop
+
+
+def test_dropped_lines_follow_the_rule(spark):
+    rng = random.Random(11)
+    names, patterns = WORDS[:6], ["He was born in {}", "{} + {} = {}", "0.{} 1.{} {}", "The old {} of the town was built by {} for its people", "Posted by {} on day {} in the news of our town today", "All of it {}"]
+    texts = []
+    for _ in range(60):
+        filled = [rng.choice(patterns).replace("{}", "%s") for _ in range(4)]
+        texts.append("\n".join(line % tuple(rng.choice([*names, str(rng.randint(1, 99))]) for _ in range(line.count("%s"))) for line in filled))
+    drop, lost = plain_recurring(texts), 0
+    for r in line_templates.without_recurring_lines(docs(spark, texts)).select("doc.doc_id", "text").collect():
+        kept = []
+        for line in texts[r["doc_id"]].split("\n"):
+            tokens = tuple("<*>" if re.search("[0-9]", t) else t for t in line.split())
+            kept += [line] * (tokens not in drop[r["doc_id"]] and line not in drop[r["doc_id"]])
+        assert r["text"] == "\n".join(kept)
+        lost += len(texts[r["doc_id"]].split("\n")) - len(kept)
+    assert lost > 30
+
+
+def test_lines_built_alike_that_say_different_things_stay(spark):
+    rng = random.Random(12)
+    cities = rng.sample(WORDS, 20)
+    # Made-up exercises, tables and sentences, one of each kind in every document.
+    texts = [
+        f"{k + 3} + {k + 8} = {2 * k + 11}\n0.{k} 1.{k} 2.{k} 3.{k} 4.{k}\nHe was born in {cities[k]}\n{cities[k]} {k} km {k + 1} km\n"
+        f"Written by the staff of our daily news desk in {cities[-k]}"
+        for k in range(20)
+    ]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], **{k: texts[k].rpartition("\n")[0] for k in range(1, 20)}}
