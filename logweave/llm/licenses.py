@@ -8,6 +8,10 @@ of the template's rarest words (prefix), hold enough template words at all
 (length), and still be able to reach the overlap from the first shared word on
 (position).
 
+The words of a short template can meet in a block by chance. A match is therefore
+taken for a notice only if it keeps the wording: most words that are next to each
+other in the template are so in the block.
+
 Only the fixed template table is ever broadcast. Everything runs as DataFrame
 functions inside the JVM.
 """
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 
 # Words of a template that a block must contain, as a share.
 MIN_CONTAINMENT = 0.9
+# Neighbouring words of a template that are neighbours in a notice, as a share.
+MIN_WORDING = 0.6
 # Words per block, and words from one block to the next. Any passage of up to
 # BLOCK_WORDS - BLOCK_STEP words lies whole in some block. Both are doubled for
 # longer templates until that holds for them.
@@ -74,14 +80,21 @@ def by_rarity(docs: DataFrame, words: list[str]) -> list[str]:
     return sorted(words, key=lambda w: (seen.get(w, 0), w))
 
 
+def pair(first, second):
+    """One number for two word numbers in a row."""
+    return first * 100_000 + second
+
+
 def template_index(order: list[str], templates: list[tuple[str, str]], min_containment: float) -> list[tuple]:
-    """A row per template and prefix word: the word's number, its position and what a match needs."""
+    """A row per template and prefix word: the word's number, its position, what a match needs, and pairs of words."""
     rank = {w: i for i, w in enumerate(order, 1)}
     rows = []
     for label, text in templates:
         words = sorted(rank[w] for w in template_words(text))
         needed = math.ceil(min_containment * len(words) - 1e-9)
-        rows += [(w, i, label, words, needed) for i, w in enumerate(words[: len(words) - needed + 1])]
+        written = [rank[w] for w in re.findall(r"[0-9a-z]+", text.lower())]
+        pairs = sorted({pair(a, b) for a, b in zip(written, written[1:])})
+        rows += [(w, i, label, words, needed, pairs) for i, w in enumerate(words[: len(words) - needed + 1])]
     return rows
 
 
@@ -104,8 +117,9 @@ def notice_matches(
 ) -> DataFrame:
     """Every block of every document that contains a template.
 
-    Columns: ``doc_id``, ``first_word`` (of the block, from 0), ``label`` and
-    ``containment``. Null texts have no blocks. Short templates are never looked
+    Columns: ``doc_id``, ``first_word`` (of the block, from 0), ``label``,
+    ``containment`` and ``wording``, the share of the template's neighbouring
+    words that are neighbours in the block. Null texts have no blocks. Short templates are never looked
     for in the long blocks of others, which could hold their words by chance.
     """
     scales = sorted({block_scale(text) for _, text in templates}) or [1]
@@ -121,13 +135,12 @@ def scaled_matches(docs: DataFrame, templates: list[tuple[str, str]], min_contai
     index = template_index(order, templates, min_containment)
     prefix_words = [order[i - 1] for i in sorted({row[0] for row in index})]
     table = spark.createDataFrame(
-        index, "number INT, template_at INT, label STRING, template ARRAY<INT>, needed INT"
+        index, "number INT, template_at INT, label STRING, template ARRAY<INT>, needed INT, pairs ARRAY<INT>"
     )
     known = F.split(F.lit(" ".join(order)), " ")
 
     def numbers(words: Column) -> Column:
-        ranks = F.transform(words, lambda w: F.array_position(known, w).cast("int"))
-        return F.array_sort(F.array_distinct(F.filter(ranks, lambda r: r > 0)))
+        return F.transform(words, lambda w: F.array_position(known, w).cast("int"))
 
     words = F.regexp_extract_all("text", F.lit(f"{WORD}+"), F.lit(0))
     blocks = (
@@ -143,10 +156,13 @@ def scaled_matches(docs: DataFrame, templates: list[tuple[str, str]], min_contai
         .select(
             "doc_id",
             "first_word",
-            numbers(F.transform(F.slice("words", F.col("first_word") + 1, block_words), F.lower)).alias("block"),
+            numbers(F.transform(F.slice("words", F.col("first_word") + 1, block_words), F.lower)).alias("written"),
         )
+        .withColumn("block", F.array_sort(F.array_distinct(F.filter("written", lambda r: r > 0))))
     )
     overlap = F.size(F.array_intersect("block", "template"))
+    neighbours = F.zip_with("written", F.slice("written", 2, block_words), lambda a, b: pair(a, F.coalesce(b, F.lit(0))))
+    wording = F.when(F.size("pairs") > 0, F.size(F.array_intersect(neighbours, "pairs")) / F.size("pairs")).otherwise(1.0)
     return (
         blocks.select("*", F.posexplode("block").alias("block_at", "number"))
         .join(F.broadcast(table), "number")
@@ -156,7 +172,7 @@ def scaled_matches(docs: DataFrame, templates: list[tuple[str, str]], min_contai
         )
         .where(overlap >= F.col("needed"))
         .groupBy("doc_id", "first_word", "label")
-        .agg(F.max(overlap / F.size("template")).alias("containment"))
+        .agg(F.max(overlap / F.size("template")).alias("containment"), F.max(wording).alias("wording"))
     )
 
 
@@ -194,7 +210,7 @@ def license_report(docs: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>"))
         .alias("named"),
     )
-    noticed = notice_matches(docs).groupBy("doc_id").agg(
+    noticed = notice_matches(docs).where(F.col("wording") >= MIN_WORDING).groupBy("doc_id").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("score")
     )
     joined = measured.alias("m").join(noticed.alias("n"), F.col("m.doc_id").eqNullSafe(F.col("n.doc_id")), "left")

@@ -2,9 +2,10 @@
 
 Documents are encoded where they lie; only the lengths of their pieces travel.
 Randomly formed groups of documents are packed on their own by first-fit
-decreasing, so no task ever sees more than one group and the groups grow in
-number, not in size. Inside a group a tournament tree over the free space of
-all sequences finds the first one that a piece fits in logarithmic time.
+decreasing. A document brings one piece that is shorter than a sequence, so a
+group is as large as its number of documents; full pieces fill a sequence each
+and need no place. Inside a group a tournament tree over the free space of all
+sequences finds the first one that a piece fits in logarithmic time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,32 +93,43 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_LENGTH, group_doc
     rows are packed once each. An empty table gives no rows.
     """
     groups = max(1, -(-docs.count() // group_docs))
-    pieces = (
+    measured = (
         docs.select("doc_id", piece_measurer(tokenizer, size)(F.col("text")).alias("cut"))
-        .select("doc_id", "cut.doc_tokens", F.explode("cut.pieces").alias("piece"))
-        .select("doc_id", "piece.*", "doc_tokens")
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+        # Rows are dealt by their place in the input, so equal documents spread as well.
+        .select("doc_id", "cut.*", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("group"))
     )
 
     def place(group: pa.Table) -> pa.Table:
         # The order of equal lengths follows the ids, so a repeated run packs alike.
-        group = group.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
-        lengths = group["length"].to_pylist()
-        placed = first_fit_decreasing(lengths, size)
-        filled: dict[int, int] = {}
-        for (at, _), length in zip(placed, lengths, strict=True):
-            filled[at] = filled.get(at, 0) + length
-        first = group["group"][0].as_py() << 32
-        pad = {at: 0 if n & (n - 1) == 0 else size - n for at, n in filled.items()}
-        return (
-            group.drop_columns(["group"])
-            .append_column("sequence_id", pa.array([first + at for at, _ in placed], pa.int64()))
-            .append_column("offset", pa.array([offset for _, offset in placed], pa.int64()))
-            .append_column("padding", pa.array([pad[at] for at, _ in placed], pa.int64()))
+        group = group.sort_by([("doc_id", "ascending"), ("doc_tokens", "ascending")])
+        tokens = group["doc_tokens"].to_numpy()
+        full, rest = tokens // size, tokens % size
+        short = np.flatnonzero(rest)
+        placed = np.array(first_fit_decreasing(rest[short].tolist(), size), np.int64).reshape(-1, 2)
+        filled = np.bincount(placed[:, 0], rest[short]).astype(np.int64)
+        last = np.zeros((len(tokens), 3), np.int64)  # sequence, offset and padding of the short piece
+        last[short, :2] = placed
+        last[short, 2] = np.where(filled & (filled - 1), size - filled, 0)[placed[:, 0]]
+        # Full pieces are numbered after the shared sequences.
+        own = len(filled) + np.cumsum(full) - full
+        first = group["group"][0].as_py() << 40
+        columns = {"shared": first + last[:, 0], "at": last[:, 1], "padding": last[:, 2], "own": first + own}
+        group = group.drop_columns(["group"])
+        for name, values in columns.items():
+            group = group.append_column(name, pa.array(values, pa.int64()))
+        return group
+
+    short = F.col("piece.length") < size
+    return (
+        measured.groupBy("group")
+        .applyInArrow(place, f"doc_id BIGINT, {PIECES_DDL}, shared BIGINT, at BIGINT, padding BIGINT, own BIGINT")
+        .select("*", F.posexplode("pieces").alias("n", "piece"))
+        .select(
+            "doc_id",
+            "piece.*",
+            "doc_tokens",
+            F.when(short, F.col("shared")).otherwise(F.col("own") + F.col("n")).alias("sequence_id"),
+            F.when(short, F.col("at")).otherwise(0).alias("offset"),
+            F.when(short, F.col("padding")).otherwise(0).alias("padding"),
         )
-
-    return pieces.groupBy("group").applyInArrow(
-        place,
-        "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, "
-        "sequence_id BIGINT, offset BIGINT, padding BIGINT",
     )

@@ -147,3 +147,15 @@ def test_long_notices_are_found_wherever_they_lie(spark):
     texts = [f"{'x ' * k}{notice}{' y' * 200}" for k in (0, 50, 131, 255)] + [f"released {'x ' * 100} under the mit license"]
     found = licenses.notice_matches(docs(spark, texts), [("long", notice), ("mit", "Released under the MIT License")])
     assert {(r["doc_id"], r["label"]) for r in found.where("containment = 1").collect()} == {(k, "long") for k in range(4)}
+
+
+def test_words_of_a_notice_in_another_wording_are_none(spark):
+    # Invented sentences that hold all words of a notice.
+    texts = [
+        "The team at MIT released a new dataset today, which is available under the terms of a proprietary license",
+        "This work is not licensed under the GPL; a creative person at the commons wants 4.0 percent attribution in an international license",
+        "Released under the MIT License",
+        "Code (c) someone. This work is licensed under a Creative Commons Attribution 4.0 International Licence",
+    ]
+    labels = {r["doc_id"]: r["labels"] for r in licenses.license_report(docs(spark, texts)).collect()}
+    assert labels == {0: "", 1: "", 2: "mit", 3: "cc-by"}
