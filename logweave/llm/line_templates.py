@@ -144,6 +144,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     n_fixed = F.ceil(MIN_CONSTANT * F.col("n_tokens")).cast("int")
     # Equally frequent tokens are taken or left together, so that their order doesn't matter.
     fixed = F.filter("ranked", lambda x: x["seen"] >= F.get("ranked", n_fixed - 1)["seen"])
+    template = F.struct(
+        F.xxhash64(F.transform("fixed", lambda x: x["token"])).alias("template"),
+        F.size(F.filter("fixed", lambda x: x["word"])).alias("words"),
+    )
     templates = (
         tokens.join(frequent, ["leaf", "place", "token"])
         .groupBy("leaf", "line")
@@ -151,9 +155,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .join(distinct, ["leaf", "line"])
         .where(F.size("ranked") >= n_fixed)
         .withColumn("ranked", F.sort_array("ranked", asc=False))
-        .withColumn("fixed", fixed)
-        .where(F.size(F.filter("fixed", lambda x: x["word"])) >= MIN_WORDS)
-        .select("leaf", "line", "n_docs", "doc_id", F.xxhash64(F.transform("fixed", lambda x: x["token"])).alias("template"))
+        .select("leaf", "line", "n_docs", "doc_id", fixed.alias("fixed"))
+        # A plain filter would be moved below the sorting and sort anew for every token.
+        .select("leaf", "line", "n_docs", "doc_id", F.explode(F.filter(F.array(template), lambda x: x["words"] >= MIN_WORDS)).alias("found"))
+        .select("leaf", "line", "n_docs", "doc_id", "found.template")
     )
     first = (
         templates.groupBy("leaf", "template")
