@@ -49,20 +49,26 @@ FIELD = "<*>"
 NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
+def masked(line: Column) -> Column:
+    return F.regexp_replace(line, NUMBERED, FIELD)
+
+
+def split_tokens(masked_line: Column) -> Column:
+    return F.regexp_extract_all(masked_line, F.lit(r"\S+"), F.lit(0))
+
+
 def line_tokens(lines: Column) -> Column:
     """Tokens of each line, numbered words masked."""
-    return F.transform(
-        lines, lambda x: F.regexp_extract_all(F.regexp_replace(x, NUMBERED, FIELD), F.lit(r"\S+"), F.lit(0))
-    )
+    return F.transform(lines, lambda x: split_tokens(masked(x)))
 
 
 def is_word(token: Column) -> Column:
     return token.rlike(r"\p{L}")
 
 
-def templated(tokens: Column) -> Column:
-    """Whether a line has words enough for a template."""
-    return (F.size(tokens) >= MIN_WORDS) & (F.size(F.filter(tokens, is_word)) >= MIN_WORDS)
+def templated(masked_line: Column) -> Column:
+    """Whether a line has words enough for a template; reads no further than these."""
+    return masked_line.rlike(rf"^(?:\P{{L}}*+\p{{L}}\S*+){{{MIN_WORDS}}}")
 
 
 def leaf(tokens: Column) -> Column:
@@ -78,12 +84,12 @@ def exact(line: Column) -> Column:
     return F.xxhash64(bare(line), F.lit("text"))
 
 
-def docs_for_exact(line: Column, tokens: Column) -> Column:
+def docs_for_exact(line: Column, tokens: Column, has_template: Column) -> Column:
     """Documents that make a line's exact text recur, null where it doesn't count."""
     n_chars = F.length(bare(line))
     return (
         F.when((F.size(tokens) >= LONG_TOKENS) | (n_chars >= LONG_CHARS), LONG_DOCS)
-        .when(templated(tokens) | ~is_word(line), None)
+        .when(has_template | ~is_word(line), None)
         .when(n_chars >= MIN_CHARS, MIN_DOCS)
         .otherwise(SHORT_DOCS)
     )
@@ -97,12 +103,16 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
 
-    def keys(line: Column, tokens: Column) -> Column:
+    def parsed(x: Column) -> Column:
+        return F.struct(x["line"].alias("line"), split_tokens(x["masked"]).alias("tokens"), templated(x["masked"]).alias("templated"))
+
+    def keys(x: Column) -> Column:
         """What a line is counted by: its leaf and tokens, its exact text, or both."""
-        n_tokens, needed = F.size(tokens), docs_for_exact(line, tokens)
+        line, tokens = x["line"], x["tokens"]
+        n_tokens, needed = F.size(tokens), docs_for_exact(line, tokens, x["templated"])
         return F.array(
             F.when(
-                templated(tokens),
+                x["templated"],
                 F.struct(leaf(tokens).alias("leaf"), F.xxhash64(tokens).alias("line"), n_tokens.alias("n_tokens"), F.lit(None).cast("int").alias("needed")),
             ),
             F.when(
@@ -111,7 +121,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    placed = F.array_compact(F.flatten(F.zip_with("lines", line_tokens(F.col("lines")), keys)))
+    # Step by step, so that each line is masked and split once.
+    lined = F.transform("lines", lambda x: F.struct(x.alias("line"), masked(x).alias("masked")))
+    placed = F.array_compact(F.flatten(F.transform(F.transform(lined, parsed), keys)))
     counted = materialize(texts.select("doc_id", F.explode(F.array_distinct(placed)).alias("x")).select("doc_id", "x.*"), "lines")
     lines = counted.where("needed IS NULL").drop("needed")
     repeated = counted.where("needed IS NOT NULL").select("doc_id", "line", "needed")
