@@ -293,11 +293,8 @@ def topic_sink(spark: SparkSession, base_dir: str, year: int = LOG_YEAR) -> Data
     _run(J.classify_job(logs, out + "-events", ckpt + "-events", year, parsed, trigger=None))
     requests = _source(spark, base_dir, "request_messages")
     _run(J.metrics_update_job(requests, ckpt + "-metrics", topic=metrics, partitions=_state(spark)))
-    return (
-        _read(spark, out + "-parsed", MESSAGE_DDL)
-        .unionByName(_read(spark, out + "-metrics", MESSAGE_DDL))
-        .select("topic", "value")
-    )
+    events, totals = (_read(spark, out + kind, MESSAGE_DDL).select("topic", "value") for kind in ("-parsed", "-metrics"))
+    return events.unionByName(totals)
 
 
 def _table_name(out: str, prefix: str) -> str:
