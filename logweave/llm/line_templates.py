@@ -21,8 +21,17 @@ travel as hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pandas as pd
+import pyarrow as pa
+import regex
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.session import materialize
 
@@ -46,53 +55,94 @@ SHORT_DOCS = 10
 
 FIELD = "<*>"
 # Words with a digit are variable fields from the start.
-NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+LETTER = regex.compile(r"\p{L}")
+# Reads no further than the words that a template needs.
+WORDS_ENOUGH = regex.compile(rf"(?:\P{{L}}*+\p{{L}}[^ ]*+){{{MIN_WORDS}}}")
 
+LINE_DDL = "leaf BIGINT, line BIGINT, n_tokens INT, needed INT"
+TOKEN_DDL = "leaf BIGINT, line BIGINT, n_docs BIGINT, place INT, token BIGINT, word BOOLEAN"
 
-def masked(line: Column) -> Column:
-    return F.regexp_replace(line, NUMBERED, FIELD)
 
+def digest(text: str) -> int:
+    """A hash that is never negative, so that it fits a signed column."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
 
-def split_tokens(masked_line: Column) -> Column:
-    return F.regexp_extract_all(masked_line, F.lit(r"\S+"), F.lit(0))
 
+def exact(bare: str) -> int:
+    """Hash of a line's text, never that of its tokens."""
+    return digest(f"text\n{bare}")
 
-def line_tokens(lines: Column) -> Column:
-    """Tokens of each line, numbered words masked."""
-    return F.transform(lines, lambda x: split_tokens(masked(x)))
 
+def leaf(tokens: list[str]) -> int:
+    return digest(f"{len(tokens)} {' '.join(tokens[:DEPTH])}")
 
-def is_word(token: Column) -> Column:
-    return token.rlike(r"\p{L}")
 
+def token_lines(text: str) -> Iterator[tuple[str, list[str], str]]:
+    """Each line without surrounding blanks, its tokens with numbered words masked, and these as text."""
+    for line, masked in zip(text.split("\n"), NUMBERED.sub(FIELD, text).split("\n"), strict=True):
+        tokens = masked.split()
+        yield line.strip(" \t\r"), tokens, " ".join(tokens)
 
-def templated(masked_line: Column) -> Column:
-    """Whether a line has words enough for a template; reads no further than these."""
-    return masked_line.rlike(rf"^(?:\P{{L}}*+\p{{L}}\S*+){{{MIN_WORDS}}}")
 
+def docs_for_exact(bare: str, n_tokens: int, templated: bool) -> int:
+    """Documents that make a line's exact text recur, 0 where it doesn't count."""
+    if n_tokens >= LONG_TOKENS or len(bare) >= LONG_CHARS:
+        return LONG_DOCS
+    if templated or not LETTER.search(bare):
+        return 0
+    return MIN_DOCS if len(bare) >= MIN_CHARS else SHORT_DOCS
 
-def leaf(tokens: Column) -> Column:
-    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))
 
+def counted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each document's lines are counted by, once per document.
 
-def bare(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    A line with words enough for a template gives its leaf and tokens
+    (``needed`` 0), one whose exact text can recur gives that.
+    """
+    for batch in batches:
+        rows, found = [], []
+        for row, text in enumerate(batch.column("text")):
+            keys = set()
+            for bare, tokens, joined in token_lines(text.as_py()):
+                if not tokens:
+                    continue
+                templated = WORDS_ENOUGH.match(joined) is not None
+                if templated:
+                    keys.add((leaf(tokens), digest(joined), len(tokens), 0))
+                if needed := docs_for_exact(bare, len(tokens), templated):
+                    keys.add((0, exact(bare), len(tokens), needed))
+            found.extend(keys)
+            rows.extend([row] * len(keys))
+        columns = list(zip(*found)) or [[]] * 4
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, columns, types)],
+            ["doc_id", "leaf", "line", "n_tokens", "needed"],
+        )
 
 
-def exact(line: Column) -> Column:
-    """Hash of a line's text, never that of its tokens."""
-    return F.xxhash64(bare(line), F.lit("text"))
+@lru_cache(100_000)
+def token_key(token: str) -> tuple[int, bool]:
+    return digest(token), LETTER.search(token) is not None
 
 
-def docs_for_exact(line: Column, tokens: Column, has_template: Column) -> Column:
-    """Documents that make a line's exact text recur, null where it doesn't count."""
-    n_chars = F.length(bare(line))
-    return (
-        F.when((F.size(tokens) >= LONG_TOKENS) | (n_chars >= LONG_CHARS), LONG_DOCS)
-        .when(has_template | ~is_word(line), None)
-        .when(n_chars >= MIN_CHARS, MIN_DOCS)
-        .otherwise(SHORT_DOCS)
-    )
+def placed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of the wanted lines of each text, one row per place."""
+    schema = pa.schema([
+        ("leaf", pa.int64()), ("line", pa.int64()), ("n_docs", pa.int64()), ("place", pa.int32()), ("token", pa.int64()), ("word", pa.bool_())
+    ])
+    for batch in batches:
+        found = []
+        for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True):
+            counts = {x["line"]: x["n_docs"] for x in wanted.as_py()}
+            for _, tokens, joined in token_lines(text.as_py()):
+                line = digest(joined)
+                if n_docs := counts.pop(line, None):
+                    at = leaf(tokens)
+                    found.extend((at, line, n_docs, place, *token_key(token)) for place, token in enumerate(tokens))
+        columns = list(zip(*found)) or [[]] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -101,37 +151,16 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     Rows without an id or text take no part. Rows that share an id count as one
     document.
     """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
-
-    def parsed(x: Column) -> Column:
-        return F.struct(x["line"].alias("line"), split_tokens(x["masked"]).alias("tokens"), templated(x["masked"]).alias("templated"))
-
-    def keys(x: Column) -> Column:
-        """What a line is counted by: its leaf and tokens, its exact text, or both."""
-        line, tokens = x["line"], x["tokens"]
-        n_tokens, needed = F.size(tokens), docs_for_exact(line, tokens, x["templated"])
-        return F.array(
-            F.when(
-                x["templated"],
-                F.struct(leaf(tokens).alias("leaf"), F.xxhash64(tokens).alias("line"), n_tokens.alias("n_tokens"), F.lit(None).cast("int").alias("needed")),
-            ),
-            F.when(
-                needed.isNotNull(),
-                F.struct(F.lit(None).cast("bigint").alias("leaf"), exact(line).alias("line"), n_tokens.alias("n_tokens"), needed.alias("needed")),
-            ),
-        )
-
-    # Step by step, so that each line is masked and split once.
-    lined = F.transform("lines", lambda x: F.struct(x.alias("line"), masked(x).alias("masked")))
-    placed = F.array_compact(F.flatten(F.transform(F.transform(lined, parsed), keys)))
-    counted = materialize(texts.select("doc_id", F.explode(F.array_distinct(placed)).alias("x")).select("doc_id", "x.*"), "lines")
-    lines = counted.where("needed IS NULL").drop("needed")
-    repeated = counted.where("needed IS NOT NULL").select("doc_id", "line", "needed")
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(LINE_DDL)])
+    counted = materialize(texts.mapInArrow(counted_lines, schema), "lines")
+    lines = counted.where("needed = 0").drop("needed")
+    repeated = counted.where("needed > 0").select("doc_id", "line", "needed")
 
     # Copies are counted first, so that a frequent line is one row when its leaf comes together.
     once = materialize(
         lines.groupBy("leaf", "line").agg(
-            F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")
+            F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens")
         ),
         "lines",
     )
@@ -139,18 +168,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     distinct = once.join(crowded, "leaf")
     # The tokens of a line are read again from the first document that has it.
     wanted = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("line", "n_docs")).alias("wanted"))
-    counts = F.map_from_entries("wanted")
-    tokens = (
-        texts.dropDuplicates(["doc_id"])
-        .join(wanted, "doc_id")
-        .select(counts.alias("counts"), F.explode(F.array_distinct(line_tokens(F.col("lines")))).alias("tokens"))
-        .select("tokens", F.xxhash64("tokens").alias("line"), "counts")
-        .select(leaf(F.col("tokens")).alias("leaf"), "line", F.try_element_at("counts", "line").alias("n_docs"), "tokens")
-        .where("n_docs IS NOT NULL")
-        .select("leaf", "line", "n_docs", F.posexplode("tokens").alias("place", "token"))
-        .select("leaf", "line", "n_docs", "place", F.xxhash64("token").alias("token"), is_word(F.col("token")).alias("word"))
-    )
-    tokens = materialize(tokens, "tokens")
+    # Rows that share an id are numbered in the order the join leaves them in, without a sort of their own.
+    copies = Window.partitionBy("doc_id").orderBy("doc_id")
+    first_rows = texts.join(wanted, "doc_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    tokens = materialize(first_rows.select("text", "wanted").mapInArrow(placed_tokens, TOKEN_DDL), "tokens")
     # A token in fewer documents than a template needs can't belong to one.
     frequent = tokens.groupBy("leaf", "place", "token").agg(F.sum("n_docs").alias("seen")).where(F.col("seen") >= MIN_DOCS)
     n_fixed = F.ceil(MIN_CONSTANT * F.col("n_tokens")).cast("int")
@@ -181,7 +202,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     recurring = templates.select("leaf", "line", "template").join(first, ["leaf", "template"])
     first_exact = (
         repeated.groupBy("line", "needed")
-        .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
+        .agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first_doc"))
         .where(F.col("n_docs") >= F.col("needed"))
         .select("line", "first_doc")
     )
@@ -190,6 +211,25 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     return later[0].union(later[1]).groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
 
 
+@F.pandas_udf(StructType().add("text", "string").add("n_dropped", "long"))
+def cut(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+    """Texts without the lines to drop; null where there are none to drop."""
+    rows = []
+    for text, drop in zip(texts, drops, strict=True):
+        if drop is None:
+            rows.append((None, 0))
+            continue
+        gone = set(drop.tolist())
+        lines = text.split("\n")
+        kept = [
+            line
+            for line, (bare, _, joined) in zip(lines, token_lines(text), strict=True)
+            if digest(joined) not in gone and exact(bare) not in gone
+        ]
+        rows.append(("\n".join(kept), len(lines) - len(kept)))
+    return pd.DataFrame(rows, columns=["text", "n_dropped"])
+
+
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """Each input row as struct ``doc``, its ``text`` without recurring lines, ``n_lines`` and ``n_dropped``.
 
@@ -198,29 +238,16 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     document and lose the same lines. An empty table gives no rows.
     """
     found = recurring_lines(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "id")
-    lines = F.split("doc.text", "\n")
-    hashes = F.when(F.col("drop").isNotNull(), F.transform(line_tokens(lines), lambda t: F.xxhash64(t)))
-    texts = F.when(F.col("drop").isNotNull(), F.transform(lines, exact))
     joined = docs.select(F.struct(*docs.columns).alias("doc")).join(found, F.col("doc.doc_id") == F.col("id"), "left")
-    split = joined.select("doc", "drop", lines.alias("line"), hashes.alias("hash"), texts.alias("exact"))
-    # The pairs are built once per document, not once per line.
-    kept = F.transform(
-        F.filter(
-            F.arrays_zip("line", "hash", "exact"),
-            lambda x: ~F.array_contains("drop", x["hash"]) & ~F.array_contains("drop", x["exact"]),
-        ),
-        lambda x: x["line"],
-    )
-    cut = split.select(
-        "doc",
-        F.greatest(F.size("line"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.when(F.col("drop").isNotNull(), kept).alias("kept"),
-    )
-    return cut.select(
+    # Only texts that lose lines are sent to Python.
+    drop = F.when(F.col("doc.text").isNotNull(), F.col("drop"))
+    text = F.when(drop.isNotNull(), F.col("doc.text"))
+    breaks = F.length("doc.text") - F.length(F.replace("doc.text", F.lit("\n"), F.lit("")))
+    return joined.select("doc", cut(text, drop).alias("cut")).select(
         "doc",
-        F.coalesce(F.array_join("kept", "\n"), "doc.text").alias("text"),
-        "n_lines",
-        F.when(F.col("kept").isNotNull(), F.col("n_lines") - F.size("kept")).otherwise(0).cast("bigint").alias("n_dropped"),
+        F.coalesce("cut.text", "doc.text").alias("text"),
+        F.coalesce(breaks + 1, F.lit(0)).cast("bigint").alias("n_lines"),
+        F.col("cut.n_dropped").alias("n_dropped"),
     )
 
 
