@@ -259,3 +259,14 @@ def test_metric_table_replay_leaves_the_table_as_written_once(spark, tmp_path):
     assert after == before
     latest = {(r["metric_type"], r["window_start"].strftime("%H:%M"), r["service"]): r for r in table.latest().collect()}
     assert latest[("requests_per_service", "00:00", "api")]["requests"] == 3
+
+
+def test_console_computes_only_the_printed_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logweave.streaming.sinks import console_writer, with_trigger
+
+    spark.range(0, 1000, 1, 1).write.parquet(str(tmp_path / "rows"))
+    unprinted = F.raise_error(F.lit("a row that is not printed")).cast("bigint")
+    rows = stream_files(spark, str(tmp_path / "rows"), "id BIGINT").select(F.when(F.col("id") < 500, F.col("id")).otherwise(unprinted))
+    with_trigger(console_writer(rows, rows=5), None).start().awaitTermination()
