@@ -23,12 +23,41 @@ def resolution_times(incidents: DataFrame) -> DataFrame:
     )
 
 
+def traffic_totals(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Events summed up as far as no interval of their service tells them apart.
+
+    A minute in which no interval starts or ends lies wholly inside or outside
+    each of them, so it becomes one row at its start; in the other minutes
+    events are summed per instant. The rows therefore follow the minutes and
+    the intervals, not the number of events.
+    """
+    cuts = (
+        intervals.select("service", F.explode(F.array("_start", "_end")).alias("_cut"))
+        .where(F.col("_cut").isNotNull())
+        .select("service", F.date_trunc("minute", "_cut").alias("_minute"))
+        .distinct()
+        .withColumn("_is_cut", F.lit(True))
+    )
+    at = F.when(F.col("_is_cut"), F.col("event_time")).otherwise(F.col("_minute"))
+    return (
+        events.withColumn("_minute", F.date_trunc("minute", "event_time"))
+        .join(cuts, ["service", "_minute"], "left")
+        .groupBy("service", at.alias("event_time"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("category") == CRITICAL).alias("criticals"),
+            F.sum("response_time").alias("rt_sum"),
+            F.count("response_time").alias("rt_count"),
+        )
+    )
+
+
 def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
     """Traffic, CRITICAL count and mean response time during each incident and the hour before.
 
     An open incident lasts to the newest event time seen, inclusive, so it
     takes every later event of its service. Both phases are intervals joined
-    to events by service and hour bucket.
+    to totals of the service's traffic by service and hour bucket.
     """
     timed = events.where(F.col("event_time").isNotNull() & F.col("service").isNotNull())
     attributed = incidents.where(F.col("service").isNotNull())
@@ -41,23 +70,20 @@ def incident_impact(incidents: DataFrame, events: DataFrame) -> DataFrame:
         (F.col("opened_at") - F.expr("INTERVAL 1 HOUR")).alias("_start"),
         F.col("opened_at").alias("_end"),
     )
-    matched = interval_join(
-        timed.select("service", "event_time", "category", "response_time"),
-        during.unionByName(before),
-        "service", "event_time", "_start", "_end",
-    )
+    phases = during.unionByName(before)
+    totals = materialize(traffic_totals(timed, phases), "incident-traffic")  # the join reads its points twice
+    matched = interval_join(totals, phases, "service", "event_time", "_start", "_end")
     per_phase = matched.groupBy("incident_id").agg(
         *[
             agg
             for phase in ("during", "before")
             for agg in (
-                F.count_if(F.col("phase") == phase).alias(f"requests_{phase}"),
-                F.count_if((F.col("phase") == phase) & (F.col("category") == CRITICAL)).alias(
-                    f"criticals_{phase}"
-                ),
-                F.avg(F.when(F.col("phase") == phase, F.col("response_time"))).alias(
-                    f"avg_rt_{phase}"
-                ),
+                F.sum(F.when(F.col("phase") == phase, F.col("requests"))).alias(f"requests_{phase}"),
+                F.sum(F.when(F.col("phase") == phase, F.col("criticals"))).alias(f"criticals_{phase}"),
+                F.try_divide(
+                    F.sum(F.when(F.col("phase") == phase, F.col("rt_sum"))),
+                    F.sum(F.when(F.col("phase") == phase, F.col("rt_count"))),
+                ).alias(f"avg_rt_{phase}"),
             )
         ]
     )

@@ -49,4 +49,5 @@ def interval_join(
     contains = (F.col(point_time) >= F.col(start)) & (
         F.col(end).isNull() | (F.col(point_time) < F.col(end))
     )
-    return located.join(spread.unionByName(open_), [key, "_bucket"]).where(contains).drop("_bucket")
+    # Sizes of rows parsed from text are badly underestimated, so a plain join could broadcast all points.
+    return located.hint("merge").join(spread.unionByName(open_), [key, "_bucket"]).where(contains).drop("_bucket")

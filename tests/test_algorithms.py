@@ -185,3 +185,29 @@ def test_compacted_table_rewrites_only_touched_dates(spark, tmp_path):
         for b in order:
             table.merge(spark.createDataFrame([r for r in rows if r[0] in (b * 2, b * 3)], cols))
         assert sorted((tuple(r) for r in table.current().collect()), key=repr) == once
+
+
+def test_interval_join_never_broadcasts_its_points(spark):
+    p = spark.range(10).selectExpr("string(id % 2) AS service", "timestamp_seconds(id) AS t")
+    s = spark.range(10).selectExpr("string(id % 2) AS service", "timestamp_seconds(id) AS start", "timestamp_seconds(id + 5) AS stop")
+    plan = interval_join(p, s, "service", "t", "start", "stop")._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [service" in line and "_bucket" in line.split("]")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_requests_are_summed_up_where_no_incident_starts_or_ends(spark):
+    from logweave.operators.incidents import incident_impact, traffic_totals
+
+    events = spark.range(1200).selectExpr(
+        "'api' AS service", "timestamp_seconds(id / 10) AS event_time", "'CRITICAL' AS category", "double(id) AS response_time"
+    )
+    phases = spark.sql("SELECT 'api' AS service, timestamp_seconds(90.05D) AS _start, CAST(NULL AS TIMESTAMP) AS _end")
+    totals = traffic_totals(events, phases)
+    assert totals.where("event_time < timestamp_seconds(60)").collect() == [
+        ("api", dt.datetime(1970, 1, 1), 600, 600, float(sum(range(600))), 600)
+    ]
+    assert totals.count() == 1 + 600
+    incidents = phases.selectExpr("7L AS incident_id", "service", "_start AS opened_at", "_end AS resolved_at")
+    assert [tuple(r) for r in incident_impact(incidents, events).collect()] == [
+        (7, "api", 299, 299, 1050.0, 901, 901, 450.0)
+    ]
