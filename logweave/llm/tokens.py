@@ -26,7 +26,10 @@ MARKS = ".,;:!?"
 # Pieces remembered per Python worker, at about 200 bytes each.
 REMEMBERED = 1_000_000
 # Text bytes encoded at a time, which bounds a worker's memory.
-PART_BYTES = 6 << 20
+PART_BYTES = 2 << 20
+# Characters and texts given to the tokenizer in one call.
+CODED_CHARS = 1 << 18
+CODED_TEXTS = 4096
 
 END_OF_TEXT = 1
 
@@ -56,8 +59,16 @@ class Encoder:
         self.known: dict[str, bytes] = {}  # pieces that follow a space
 
     def encode(self, texts: list[str] | str) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (c.ids for c in coded)]
+        out: list[bytes] = []
+        start = chars = 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text)
+            # The tokenizer's results take many times the memory of the text, so few are kept at once.
+            if end == len(texts) or chars >= CODED_CHARS or end - start >= CODED_TEXTS:
+                coded = self.tokenizer.encode_batch_fast(list(texts[start:end]), add_special_tokens=False)
+                out += [struct.pack(f"<{len(ids)}I", *ids) for ids in (c.ids for c in coded)]
+                start, chars = end, 0
+        return out
 
     def encode_all(self, texts: pa.Array, end_id: int = END_OF_TEXT) -> Iterator[bytes]:
         """Ids of each text followed by ``end_id``; null is an empty text.

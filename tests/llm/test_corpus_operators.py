@@ -258,3 +258,22 @@ def test_lines_built_alike_that_say_different_things_stay(spark):
     ]
     got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs(spark, texts)).collect()}
     assert got == {0: texts[0], **{k: texts[k].rpartition("\n")[0] for k in range(1, 20)}}
+
+
+def test_few_results_of_the_tokenizer_are_kept_at_once(monkeypatch):
+    from logweave.llm import tokens
+
+    encoder = tokens.Encoder(tokenizer_path("byte_bpe_50k.json"))
+    texts = ["one two", "", "three " * 50, "four", "five six"]
+    whole = encoder.encode(texts)
+    sizes = []
+
+    class Watched:
+        def encode_batch_fast(self, batch, add_special_tokens):
+            sizes.append(len(batch))
+            return inner.encode_batch_fast(batch, add_special_tokens=add_special_tokens)
+
+    inner, encoder.tokenizer = encoder.tokenizer, Watched()
+    monkeypatch.setattr(tokens, "CODED_CHARS", 100)
+    assert encoder.encode(texts) == whole
+    assert sizes == [3, 2]
