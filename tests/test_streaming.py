@@ -270,3 +270,20 @@ def test_console_computes_only_the_printed_rows(spark, tmp_path):
     unprinted = F.raise_error(F.lit("a row that is not printed")).cast("bigint")
     rows = stream_files(spark, str(tmp_path / "rows"), "id BIGINT").select(F.when(F.col("id") < 500, F.col("id")).otherwise(unprinted))
     with_trigger(console_writer(rows, rows=5), None).start().awaitTermination()
+
+
+def test_open_sessions_take_little_memory(spark, tmp_path):
+    from tests.helpers import log_line
+
+    from logweave.functions.logline import SIGN_IN_CODE
+
+    users = [f"user{i}" for i in range(200)]  # made-up users and addresses
+    lines = [log_line(content=f"user {u} signed in from 10.0.0.{i}", code=SIGN_IN_CODE) for i, u in enumerate(users)]
+    _write_batches(str(tmp_path / "in"), [lines])
+    query = J.login_session_job(
+        stream_files(spark, str(tmp_path / "in"), TOPIC_RECORD_DDL), 2026, str(tmp_path / "out"), str(tmp_path / "ckpt"), partitions=1
+    )
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == len(users)
+    assert state["memoryUsedBytes"] < 4_000 * len(users)
