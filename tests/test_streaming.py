@@ -272,6 +272,19 @@ def test_console_computes_only_the_printed_rows(spark, tmp_path):
     with_trigger(console_writer(rows, rows=5), None).start().awaitTermination()
 
 
+def test_many_small_log_files_come_in_one_batch(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for i in range(60):
+        (tmp_path / "logs" / f"app-{i}.log").write_text(f"line {i}\n")
+    archive = str(tmp_path / "archive")
+    J.file_ingest_job(
+        spark, str(tmp_path / "logs"), archive, str(tmp_path / "ckpt"), max_bytes_per_trigger=1 << 20
+    ).awaitTermination()
+    rows = spark.read.parquet(archive).collect()
+    assert sorted(r["line"] for r in rows) == sorted(f"line {i}" for i in range(60))
+    assert {r["batch_id"] for r in rows} == {0}
+
+
 def test_open_sessions_take_little_memory(spark, tmp_path):
     from tests.helpers import log_line
 
