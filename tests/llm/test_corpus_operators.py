@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -277,3 +278,28 @@ def test_few_results_of_the_tokenizer_are_kept_at_once(monkeypatch):
     monkeypatch.setattr(tokens, "CODED_CHARS", 100)
     assert encoder.encode(texts) == whole
     assert sizes == [3, 2]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_and_as_in_their_text(monkeypatch, name):
+    from logweave.llm import tokens
+
+    # Made up: every letter of the plain alphabets, alone and in words, beside other scripts and composing marks.
+    letters = [chr(c) for c in range(0x400) if chr(c).isalpha()]
+    texts = [
+        " ".join(letters),
+        " ".join(f"na{c}Ve, x{c}{c}" for c in letters),
+        "a <|endoftext|> b<|endoftext|>c it's e\u0301te\u0301 \u1100\u1161 I\u0307; 12a \u4f60\u597d. a.\nb \n c  d ",
+        "", " ", ",", " ,", "a , b",
+    ] + [f"w{'xyz'[k % 3] * (k % 7)} word{chr(97 + k % 26)}! again" for k in range(300)]
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    monkeypatch.setattr(tokens, "PART_BYTES", 500)
+    encoder = tokens.Encoder(tokenizer_path(name))
+    plain = [np.array([*c.ids, 1], "<u4").tobytes() for c in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert list(encoder.encode_all(pa.array(texts))) == plain
+
+    given = []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda some: given.extend(some) or encode(some))
+    list(encoder.encode_all(pa.array(["first some plain words, no more"])))
+    assert given == ["first"]  # words of letters don't pass through the tokenizer's slower steps
