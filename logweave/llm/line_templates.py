@@ -60,6 +60,9 @@ LETTER = regex.compile(r"\p{L}")
 # Reads no further than the words that a template needs.
 WORDS_ENOUGH = regex.compile(rf"(?:\P{{L}}*+\p{{L}}[^ ]*+){{{MIN_WORDS}}}")
 
+# Tokens from which a batch of them is passed on, at about 200 bytes each while it is built.
+PLACED_TOKENS = 50_000
+
 LINE_DDL = "leaf BIGINT, line BIGINT, n_tokens INT, needed INT"
 TOKEN_DDL = "leaf BIGINT, line BIGINT, n_docs BIGINT, place INT, token BIGINT, word BOOLEAN"
 
@@ -128,12 +131,20 @@ def token_key(token: str) -> tuple[int, bool]:
 
 
 def placed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens of the wanted lines of each text, one row per place."""
+    """The tokens of the wanted lines of each text, one row per place.
+
+    A batch of texts has hundreds of tokens a text, so these leave in batches of their own.
+    """
     schema = pa.schema([
         ("leaf", pa.int64()), ("line", pa.int64()), ("n_docs", pa.int64()), ("place", pa.int32()), ("token", pa.int64()), ("word", pa.bool_())
     ])
+
+    def as_batch(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [[]] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    found = []
     for batch in batches:
-        found = []
         for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True):
             counts = {x["line"]: x["n_docs"] for x in wanted.as_py()}
             for _, tokens, joined in token_lines(text.as_py()):
@@ -141,8 +152,10 @@ def placed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if n_docs := counts.pop(line, None):
                     at = leaf(tokens)
                     found.extend((at, line, n_docs, place, *token_key(token)) for place, token in enumerate(tokens))
-        columns = list(zip(*found)) or [[]] * len(schema)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+                    if len(found) >= PLACED_TOKENS:
+                        yield as_batch(found)
+                        found = []
+    yield as_batch(found)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:

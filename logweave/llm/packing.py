@@ -14,7 +14,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,25 +25,27 @@ SEQUENCE_LENGTH = 2048
 GROUP_DOCS = 8192
 
 PIECES_DDL = "doc_tokens BIGINT, pieces ARRAY<STRUCT<start: BIGINT, length: BIGINT, ids_crc32: BIGINT>>"
+PIECE_TYPE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+PIECES_TYPE = pa.struct([("doc_tokens", pa.int64()), ("pieces", pa.list_(PIECE_TYPE))])
 
 
 def piece_measurer(tokenizer: str, size: int):
     """Column function that encodes a text and cuts its ids every ``size``."""
 
-    @F.pandas_udf(PIECES_DDL)
-    def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(PIECES_DDL)
+    def measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(tokenizer)
         for batch in texts:
             rows = []
-            for ids in encoder.encode_all(pa.array(batch, pa.string())):
-                rows.append((
-                    len(ids) // 4,
-                    [
+            for ids in encoder.encode_all(batch):
+                rows.append({
+                    "doc_tokens": len(ids) // 4,
+                    "pieces": [
                         {"start": a // 4, "length": len(ids[a : a + 4 * size]) // 4, "ids_crc32": zlib.crc32(ids[a : a + 4 * size])}
                         for a in range(0, len(ids), 4 * size)
                     ],
-                ))
-            yield pd.DataFrame(rows, columns=["doc_tokens", "pieces"])
+                })
+            yield pa.array(rows, PIECES_TYPE)
 
     return measure
 

@@ -28,9 +28,9 @@ LETTERS = [chr(c) for c in range(0x300) if chr(c).isalpha()]
 # Marks that are tokens of their own after a word of letters.
 MARKS = ".,;:!?"
 # Pieces remembered per Python worker, at about 40 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Text bytes encoded at a time, which bounds a worker's memory.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 # Characters and texts given to the tokenizer in one call.
 CODED_CHARS = 1 << 18
 CODED_TEXTS = 4096
@@ -101,19 +101,25 @@ class Encoder:
         """
         end = struct.pack("<I", end_id)
         for part in parts_of(texts.cast(pa.large_string()).fill_null("")):
-            pieces = pc.split_pattern(part, " ")
-            ends = pieces.offsets.to_numpy()
-            numbered = pieces.flatten().dictionary_encode()
-            by_piece = self.after_space(numbered.dictionary).take(numbered.indices)
-            at = 4 * by_piece.offsets.to_numpy()
-            ids = memoryview(by_piece.flatten().to_numpy()).cast("B")
-            alone = pc.match_substring_regex(part, f"[{SPACES}] ").to_pylist()
-            # Only the first piece of a text has no space before it.
-            heads = self.encode([
-                text if whole else text.partition(" ")[0] for text, whole in zip(part.to_pylist(), alone, strict=True)
-            ])
-            for i, head in enumerate(heads):
-                yield head + end if alone[i] else b"".join((head, ids[at[ends[i] + 1] : at[ends[i + 1]]], end))
+            yield from self.encode_part(part, end)
+        # A worker outlives its task and would keep what it no longer uses from others.
+        pa.default_memory_pool().release_unused()
+
+    def encode_part(self, part: pa.Array, end: bytes) -> Iterator[bytes]:
+        """Ids of each text of one part, followed by ``end``."""
+        pieces = pc.split_pattern(part, " ")
+        ends = pieces.offsets.to_numpy()
+        numbered = pieces.flatten().dictionary_encode()
+        by_piece = self.after_space(numbered.dictionary).take(numbered.indices)
+        at = 4 * by_piece.offsets.to_numpy()
+        ids = memoryview(by_piece.flatten().to_numpy()).cast("B")
+        alone = pc.match_substring_regex(part, f"[{SPACES}] ").to_pylist()
+        # Only the first piece of a text has no space before it.
+        heads = self.encode([
+            text if whole else text.partition(" ")[0] for text, whole in zip(part.to_pylist(), alone, strict=True)
+        ])
+        for i, head in enumerate(heads):
+            yield head + end if alone[i] else b"".join((head, ids[at[ends[i] + 1] : at[ends[i + 1]]], end))
 
     def after_space(self, pieces: pa.Array) -> pa.LargeListArray:
         """Ids of each piece with a space before it."""

@@ -280,6 +280,17 @@ def test_few_results_of_the_tokenizer_are_kept_at_once(monkeypatch):
     assert sizes == [3, 2]
 
 
+def test_tokens_of_lines_are_passed_on_in_small_batches():
+    # Made up: every line differs from the others in its first word.
+    texts = [" ".join([f"{'abcdefgh'[t]}{'xyzw'[k % 4] * (1 + k // 4)}", *["some", "plain", "words"] * 333]) for t in range(8) for k in range(40)]
+    rows = ["\n".join(texts[t * 40 : t * 40 + 40]) for t in range(8)]
+    wanted = [[{"line": line_templates.digest(line), "n_docs": 1} for line in row.split("\n")] for row in rows]
+    batch = pa.RecordBatch.from_pydict({"text": rows, "wanted": wanted})
+    sizes = [b.num_rows for b in line_templates.placed_tokens(iter([batch]))]
+    assert sum(sizes) == 8 * 40 * 1000
+    assert max(sizes) <= 51_000  # one line more at most
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_are_encoded_once_and_as_in_their_text(monkeypatch, name):
     from logweave.llm import tokens
